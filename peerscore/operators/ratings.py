@@ -114,7 +114,13 @@ def era_normalize(stats: DataFrame, players: DataFrame) -> DataFrame:
         (F.col("rushing_yards") / F.col("games")).alias("rate"),
     )
     stats_by = rated.groupBy("era", "position_group").agg(F.avg("rate").alias("_m"), F.stddev_pop("rate").alias("_sd"))
-    return rated.join(stats_by, ["era", "position_group"], "left").select(
+    # A biography without a position forms its own (NULL) group.
+    joined = rated.join(
+        stats_by.withColumnsRenamed({"era": "_era", "position_group": "_grp"}),
+        (F.col("era") == F.col("_era")) & F.col("position_group").eqNullSafe(F.col("_grp")),
+        "left",
+    )
+    return joined.select(
         "player_id", "season", "recent_team", "era", "position_group", "rate",
         F.when(F.col("_sd") > 0, (F.col("rate") - F.col("_m")) / F.col("_sd")).alias("z"),
     )

@@ -24,7 +24,7 @@ def position_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_size_gate_job(spark: SparkSession, base_dir: str, min_size: int = MIN_COHORT) -> DataFrame:
     players = read_table(spark, base_dir, "players").select("gsis_id", position_group("position").alias("position_group"))
-    return sc.cohort_size_gate(players, "position_group", min_size)
+    return sc.cohort_size_gate(players, "position_group", min_size).select("gsis_id", "position_group")
 
 
 def min_games_filter_job(spark: SparkSession, base_dir: str, min_games: int = MIN_GAMES) -> DataFrame:

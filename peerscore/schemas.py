@@ -8,9 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+_SIMPLE_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
 def ddl(spec: str) -> T.StructType:
-    """Parse a DDL column list into a StructType."""
-    return T._parse_datatype_string(spec)
+    """A StructType from a flat column list such as ``"id STRING, n BIGINT"`` (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.strip().rsplit(" ", 1)
+        fields.append(T.StructField(name.strip("`"), _SIMPLE_TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 PLAYERS = ddl(
     "gsis_id STRING, pfr_id STRING, display_name STRING, position STRING, college_name STRING, "

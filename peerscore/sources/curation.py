@@ -80,6 +80,9 @@ def parse_curation_files(curation_files: DataFrame, name_pattern: str = LEGEND_F
     unparsable and non-mapping files keep a row with their status so they can be
     reported; the run continues.
     """
+    from ..session import ship_package
+
+    ship_package(curation_files.sparkSession)
     files = curation_files.where(F.col("file_name").rlike(name_pattern)).select("file_name", "modified_at", "content")
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import FULL_SEASONS
+from ..schemas import ddl
 from ..operators.quality import STAT_KEY, is_late, latest_per_key
 
 
@@ -95,7 +96,7 @@ def run_to_completion(query) -> None:
     query.stop()
 
 
-CAREER_TOTALS = T._parse_datatype_string(
+CAREER_TOTALS = ddl(
     "player_id STRING, games BIGINT, passing_yards DOUBLE, rushing_yards DOUBLE, receiving_yards DOUBLE, "
     "passing_tds BIGINT, rushing_tds BIGINT, receiving_tds BIGINT, first_season INT, last_season INT, season_rows BIGINT"
 )
@@ -127,7 +128,7 @@ def career_totals_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-LATE_DELIVERIES = T._parse_datatype_string("season INT, rows BIGINT, late BIGINT, latest TIMESTAMP")
+LATE_DELIVERIES = ddl("season INT, rows BIGINT, late BIGINT, latest TIMESTAMP")
 
 
 def late_deliveries_stream(feed: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def late_deliveries_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-LATEST_GRADES = T._parse_datatype_string("player_id STRING, attribute_key STRING, grader STRING, rating INT, graded_at TIMESTAMP")
+LATEST_GRADES = ddl("player_id STRING, attribute_key STRING, grader STRING, rating INT, graded_at TIMESTAMP")
 
 
 def latest_grades_stream(feed: DataFrame) -> DataFrame:
@@ -162,6 +163,15 @@ def run_upsert_stream(result: DataFrame, table_dir: str, checkpoint_dir: str, ke
     run_to_completion(query)
 
 
+def merge_schema() -> T.StructType:
+    """The keyed statistics table: the key columns first, then the delivered values."""
+    from ..schemas import SEASON_STATS
+
+    rest = [f for f in SEASON_STATS.fields if f.name not in STAT_KEY]
+    key = [next(f for f in SEASON_STATS.fields if f.name == k) for k in STAT_KEY]
+    return T.StructType(key + rest)
+
+
 def merge_stream(feed: DataFrame, table_dir: str, checkpoint_dir: str, schema: T.StructType) -> None:
     """Merge statistic deliveries into a table keyed by player, season, type and team (latest delivery wins)."""
     deliveries = feed.where(F.col("season_type").isin("REG", "POST")).select(*[f.name for f in schema.fields])
