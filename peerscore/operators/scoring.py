@@ -138,7 +138,21 @@ def weighted_scores(
         return F.array_contains(F.element_at(attrs_map, profile_of(cohort_col, weights)), attribute)
 
     long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=keep)
-    long = long.where(keep(F.col(cohort), F.col("attribute")))
+    return combine_points(long.where(keep(F.col(cohort), F.col("attribute"))), cohort, weights, cap, carry)
+
+
+def combine_points(
+    long: DataFrame,
+    cohort: str = "position",
+    weights: dict[str, dict[str, float]] = POSITION_WEIGHTS,
+    cap: int = SCORE_CAP,
+    carry: tuple[str, ...] = ("player_id", "full_name"),
+) -> DataFrame:
+    """Weighted scores from long-form points (``_row``, carry, cohort, attribute, points, cohort_n).
+
+    A profile attribute without a row counts the neutral score; repeated rows
+    sharing ``_row`` keep one score each.
+    """
     profile = profile_of(F.col(cohort), weights)
     weight = F.element_at(_profile_weight_map(weights), F.concat(profile, F.lit("|"), F.col("attribute")))
     agg = long.groupBy("_row", cohort).agg(
@@ -146,17 +160,18 @@ def weighted_scores(
         F.sum(weight * F.col("points")).alias("_wp"),
         F.sum(weight).alias("_w_seen"),
         F.count(F.lit(1)).alias("_rows"),
+        # At most one entry per attribute, so this set stays small.
+        F.size(F.collect_set("attribute")).cast("bigint").alias("_attrs"),
         F.first("cohort_n").alias("_n"),
     )
     prof = profile_of(F.col(cohort), weights)
     total_w = F.element_at(_profile_total_map(weights), prof).cast("bigint")
-    n_attrs = F.size(F.element_at(attrs_map, prof)).cast("bigint")
     staged = agg.select(
         *carry,
         cohort,
         prof.alias("profile"),
         F.expr("_rows div 1").alias("_rows"),
-        n_attrs.alias("_attrs"),
+        "_attrs",
         total_w.alias("_total_w"),
         "_wp",
         "_w_seen",
