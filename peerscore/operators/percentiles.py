@@ -49,10 +49,6 @@ class Metric:
         v = F.nanvl(v, F.lit(None).cast("double"))
         return F.coalesce(v, F.lit(float(self.fill))) if self.fill is not None else v
 
-    def fixed_map(self) -> Column:
-        if not self.fixed:
-            return F.create_map().cast("map<double,bigint>")
-        return F.create_map(*[F.lit(x) for pair in self.fixed for x in (float(pair[0]), int(pair[1]))]).cast("map<double,bigint>")
 
 
 def _unpivot(df: DataFrame, keys: list[str], cohort: Column, metrics: list[Metric]) -> DataFrame:
@@ -61,7 +57,6 @@ def _unpivot(df: DataFrame, keys: list[str], cohort: Column, metrics: list[Metri
             F.lit(m.name).alias("attribute"),
             m.value().alias("value"),
             (m.value() if m.higher_better else -m.value()).alias("_v"),
-            m.fixed_map().alias("_fixed"),
         )
         for m in metrics
     ]
@@ -132,7 +127,15 @@ def cohort_percentiles(
         scored = long.join(worse.select(*join_keys, "worse"), join_keys, "left").join(sizes, "_cohort")
 
     n = F.col("cohort_n")
-    fixed_score = F.try_element_at(F.col("_fixed"), F.col("value"))
+    # Fixed scores as one CASE over (attribute, value) pairs: no per-row lookup structure.
+    fixed_score = F.lit(None).cast("bigint")
+    fixed_cases = [(m.name, float(v), int(sc)) for m in metrics for v, sc in m.fixed]
+    if fixed_cases:
+        expr = None
+        for name, v, sc in fixed_cases:
+            cond = (F.col("attribute") == name) & (F.col("value") == v)
+            expr = F.when(cond, F.lit(sc)) if expr is None else expr.when(cond, F.lit(sc))
+        fixed_score = expr
     points = (
         F.when(F.col("value").isNull(), F.lit(neutral) * n)
         .when(fixed_score.isNotNull(), fixed_score * n)

@@ -105,13 +105,6 @@ def _profile_attributes_map(weights) -> Column:
     )
 
 
-def _profile_weight_map(weights) -> Column:
-    hund = weight_hundredths(weights)
-    return F.create_map(
-        *chain.from_iterable((F.lit(f"{p}|{a}"), F.lit(w)) for p, attrs in hund.items() for a, w in attrs.items())
-    )
-
-
 def _profile_total_map(weights) -> Column:
     hund = weight_hundredths(weights)
     return F.create_map(*chain.from_iterable((F.lit(p), F.lit(sum(attrs.values()))) for p, attrs in hund.items()))
@@ -132,13 +125,14 @@ def weighted_scores(
     """
     cols = [c for c in cohorted.columns if c != cohort]
     keyed = cohorted.withColumn("_row", row_key(cols))
-    attrs_map = _profile_attributes_map(weights)
+    pairs = [f"{p}|{a}" for p, attrs in weight_hundredths(weights).items() for a in attrs]
 
     def keep(cohort_col: Column, attribute: Column) -> Column:
-        return F.array_contains(F.element_at(attrs_map, profile_of(cohort_col, weights)), attribute)
+        # A hashed set lookup (InSet) on "profile|attribute".
+        return F.concat(profile_of(cohort_col, weights), F.lit("|"), attribute).isin(pairs)
 
     long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=keep)
-    return combine_points(long.where(keep(F.col(cohort), F.col("attribute"))), cohort, weights, cap, carry)
+    return combine_points(long, cohort, weights, cap, carry)
 
 
 def combine_points(
@@ -153,9 +147,14 @@ def combine_points(
     A profile attribute without a row counts the neutral score; repeated rows
     sharing ``_row`` keep one score each.
     """
-    profile = profile_of(F.col(cohort), weights)
-    weight = F.element_at(_profile_weight_map(weights), F.concat(profile, F.lit("|"), F.col("attribute")))
-    agg = long.groupBy("_row", cohort).agg(
+    spark = long.sparkSession
+    # The weight table is a small fixed table: a broadcast hash join attaches each
+    # row's weight and drops attributes its profile does not weigh.
+    weighted = long.withColumn("profile", profile_of(F.col(cohort), weights)).join(
+        F.broadcast(weights_frame(spark, weights)), ["profile", "attribute"]
+    )
+    weight = F.col("weight")
+    agg = weighted.groupBy("_row", cohort).agg(
         *[F.first(c).alias(c) for c in carry],
         F.sum(weight * F.col("points")).alias("_wp"),
         F.sum(weight).alias("_w_seen"),

@@ -29,12 +29,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/peerscore/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame into the shared checkpoint folder and return the reloaded copy."""
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a DataFrame as a Parquet table under the shared root and return the table read back.
+
+    Later stages start from the files, so a lost executor never forces the
+    upstream plan to be recomputed, and the columnar files are cheaper to
+    write and rescan than serialized RDD checkpoints.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    path = f"{new_run_dir(spark, 'stages')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
