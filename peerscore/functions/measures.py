@@ -1,4 +1,8 @@
-"""Measurement parsing: delivered height text to inches."""
+"""Measurement parsing: delivered height text to inches.
+
+Each function has a SQL-text form (``*_sql``, taking a SQL expression) for wide
+projections, and a Column form taking a column name.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..config import HEIGHT_RANGE
+from .sqltext import ident, text
 
 # Height text forms: feet-inches with a dash, feet'inches" with quote marks, or bare inches.
 _DASH = r"^(\d+)-(\d+(?:\.\d+)?)$"
@@ -13,27 +18,35 @@ _QUOTES = r"^(\d+)'\s*(\d+(?:\.\d+)?)\"$"
 _INCHES = r"^(\d+(?:\.\d+)?)$"
 
 
-def parsed_height(ht: Column | str) -> Column:
+def parsed_height_sql(ht: str) -> str:
     """Inches from height text, or NULL when the text has none of the accepted forms."""
-    h = F.trim(F.col(ht) if isinstance(ht, str) else ht)
-    dash = F.regexp_extract(h, _DASH, 1).cast("double") * 12 + F.regexp_extract(h, _DASH, 2).cast("double")
-    quotes = F.regexp_extract(h, _QUOTES, 1).cast("double") * 12 + F.regexp_extract(h, _QUOTES, 2).cast("double")
-    bare = F.regexp_extract(h, _INCHES, 1).cast("double")
+    h = f"trim({ht})"
+
+    def part(pattern: str, group: int) -> str:
+        return f"CAST(regexp_extract({h}, {text(pattern)}, {group}) AS DOUBLE)"
+
     return (
-        F.when(h.rlike(_DASH), dash)
-        .when(h.rlike(_QUOTES), quotes)
-        .when(h.rlike(_INCHES), bare)
+        f"CASE WHEN {h} RLIKE {text(_DASH)} THEN {part(_DASH, 1)} * 12 + {part(_DASH, 2)} "
+        f"WHEN {h} RLIKE {text(_QUOTES)} THEN {part(_QUOTES, 1)} * 12 + {part(_QUOTES, 2)} "
+        f"WHEN {h} RLIKE {text(_INCHES)} THEN {part(_INCHES, 1)} END"
     )
 
 
-def height_inches(ht: Column | str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> Column:
+def height_inches_sql(ht: str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> str:
     """Inches within [lo, hi], else NULL."""
-    v = parsed_height(ht)
-    return F.when(v.between(lo, hi), v)
+    v = parsed_height_sql(ht)
+    return f"CASE WHEN ({v}) BETWEEN {lo!r}D AND {hi!r}D THEN ({v}) END"
 
 
-def height_status(ht: Column | str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> Column:
+def height_status_sql(ht: str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> str:
     """'missing' for NULL text, 'ok' for a height in range, else 'rejected'."""
-    raw = F.col(ht) if isinstance(ht, str) else ht
-    v = parsed_height(raw)
-    return F.when(raw.isNull(), "missing").when(v.between(lo, hi), "ok").otherwise("rejected")
+    v = parsed_height_sql(ht)
+    return f"CASE WHEN {ht} IS NULL THEN 'missing' WHEN ({v}) BETWEEN {lo!r}D AND {hi!r}D THEN 'ok' ELSE 'rejected' END"
+
+
+def height_inches(column: str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> Column:
+    return F.expr(height_inches_sql(ident(column), lo, hi))
+
+
+def height_status(column: str, lo: float = HEIGHT_RANGE[0], hi: float = HEIGHT_RANGE[1]) -> Column:
+    return F.expr(height_status_sql(ident(column), lo, hi))

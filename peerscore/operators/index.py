@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import FULL_COMBINE_SEASONS, FULL_SEASONS, SAMPLE_COMBINE_SEASONS, SAMPLE_SIZE, UNDRAFTED_PICK
-from ..functions.measures import height_inches
+from ..functions.measures import height_inches_sql
+from ..functions.sqltext import ident, select_sql
 from ..schemas import PLAYER_INDEX
 from .rollups import career_rollup, playoff_rollup, scoped_seasons
 
@@ -45,7 +46,7 @@ COMBINE_COLUMNS = ("pfr_id", "row_ord", "season", "ht", "wt", "forty", "bench",
 
 def draft_projection(draft: DataFrame) -> DataFrame:
     """Draft and honors columns the index reads, with non-clashing names."""
-    return draft.select(*[F.col(f"`{src}`").alias(dst) for src, dst in DRAFT_COLUMNS.items()])
+    return select_sql(draft, [f"{ident(src)} AS {ident(dst)}" for src, dst in DRAFT_COLUMNS.items()])
 
 
 def combine_first_per_key(combine: DataFrame, key: str = "pfr_id", order: str = "row_ord") -> DataFrame:
@@ -60,7 +61,7 @@ def combine_first_per_key(combine: DataFrame, key: str = "pfr_id", order: str =
         .groupBy(key)
         .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_first"))
     )
-    return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+    return select_sql(first, [ident(key), *[f"_first.{ident(c)} AS {ident(c)}" for c in cols]])
 
 
 def scoped_combine(combine: DataFrame, mode: str = "full") -> DataFrame:
@@ -93,74 +94,68 @@ def merge_sources(players: DataFrame, career: DataFrame, playoff: DataFrame, dra
         .join(playoff.withColumnRenamed("player_id", "gsis_id"), "gsis_id", "left")
         .join(draft, "gsis_id", "left")
     )
-    comb = combine_first.select(
-        F.col("pfr_id").alias("_pfr_key"),
-        *[F.col(c).alias(f"combine_{c}") for c in combine_first.columns if c != "pfr_id"],
+    comb = select_sql(
+        combine_first,
+        ["pfr_id AS _pfr_key", *[f"{ident(c)} AS {ident('combine_' + c)}" for c in combine_first.columns if c != "pfr_id"]],
     )
     return wide.join(comb, _null_safe_key("pfr_id", "gsis_id") == comb["_pfr_key"], "left").drop("_pfr_key")
 
 
-def _first(*cols) -> F.Column:
-    return F.coalesce(*[F.col(c) if isinstance(c, str) else c for c in cols])
+def _first(*cols: str) -> str:
+    return f"coalesce({', '.join(cols)})"
 
 
-def _draft_tds() -> F.Column:
-    return (
-        F.coalesce(F.col("draft_pass_tds"), F.lit(0))
-        + F.coalesce(F.col("draft_rush_tds"), F.lit(0))
-        + F.coalesce(F.col("draft_rec_tds"), F.lit(0))
-    )
+_DRAFT_TDS = "coalesce(draft_pass_tds, 0) + coalesce(draft_rush_tds, 0) + coalesce(draft_rec_tds, 0)"
 
 
-def index_columns() -> dict[str, F.Column]:
-    """The 39 index columns as expressions over the merged sources, in output order."""
-    z = F.lit(0)
+def index_columns() -> dict[str, str]:
+    """The 39 index columns as SQL expressions over the merged sources, in output order."""
     return {
-        "player_id": F.col("gsis_id"),
-        "full_name": F.col("display_name"),
-        "primary_pos": F.col("position"),
-        "college": F.col("college_name"),
-        "birth_date": F.col("birth_date"),
+        "player_id": "gsis_id",
+        "full_name": "display_name",
+        "primary_pos": "position",
+        "college": "college_name",
+        "birth_date": "birth_date",
         "first_year": _first("rookie_season", "first_year", "draft_season"),
         "last_year": _first("last_season", "last_year", "draft_to"),
-        "career_seasons": _first("career_seasons", "draft_seasons_started", z),
-        "total_career_games": _first("career_games", "draft_games", z),
-        "career_passing_yards": _first("career_passing_yards", F.col("draft_pass_yards").cast("bigint"), z),
-        "career_rushing_yards": _first("career_rushing_yards", F.col("draft_rush_yards").cast("bigint"), z),
-        "career_receiving_yards": _first("career_receiving_yards", F.col("draft_rec_yards").cast("bigint"), z),
-        "career_passing_tds": _first("career_passing_tds", "draft_pass_tds", z),
-        "career_rushing_tds": _first("career_rushing_tds", "draft_rush_tds", z),
-        "career_receiving_tds": _first("career_receiving_tds", "draft_rec_tds", z),
-        "career_tds": _first("career_tds", _draft_tds()),
-        "playoff_games": _first("playoff_games", z),
-        "playoff_passing_yards": _first("playoff_passing_yards", z),
-        "playoff_rushing_yards": _first("playoff_rushing_yards", z),
-        "playoff_receiving_yards": _first("playoff_receiving_yards", z),
-        "playoff_passing_tds": _first("playoff_passing_tds", z),
-        "playoff_rushing_tds": _first("playoff_rushing_tds", z),
-        "playoff_receiving_tds": _first("playoff_receiving_tds", z),
-        "playoff_tds": _first("playoff_tds", z),
-        "def_solo_tackles": _first("draft_def_solo_tackles", z),
-        "def_sacks": _first("draft_def_sacks", F.lit(0.0)),
-        "def_ints": _first("draft_def_ints", z),
-        "draft_pick": _first("draft_pick", F.lit(UNDRAFTED_PICK)),
-        "pro_bowls": _first("draft_probowls", z),
-        "all_pros": _first("draft_allpro", z),
-        "hof_flag": _first("draft_hof", F.lit(False)),
-        "height_in": _first("height", height_inches(F.col("combine_ht"))),
+        "career_seasons": _first("career_seasons", "draft_seasons_started", "0"),
+        "total_career_games": _first("career_games", "draft_games", "0"),
+        "career_passing_yards": _first("career_passing_yards", "CAST(draft_pass_yards AS BIGINT)", "0"),
+        "career_rushing_yards": _first("career_rushing_yards", "CAST(draft_rush_yards AS BIGINT)", "0"),
+        "career_receiving_yards": _first("career_receiving_yards", "CAST(draft_rec_yards AS BIGINT)", "0"),
+        "career_passing_tds": _first("career_passing_tds", "draft_pass_tds", "0"),
+        "career_rushing_tds": _first("career_rushing_tds", "draft_rush_tds", "0"),
+        "career_receiving_tds": _first("career_receiving_tds", "draft_rec_tds", "0"),
+        "career_tds": _first("career_tds", _DRAFT_TDS),
+        "playoff_games": _first("playoff_games", "0"),
+        "playoff_passing_yards": _first("playoff_passing_yards", "0"),
+        "playoff_rushing_yards": _first("playoff_rushing_yards", "0"),
+        "playoff_receiving_yards": _first("playoff_receiving_yards", "0"),
+        "playoff_passing_tds": _first("playoff_passing_tds", "0"),
+        "playoff_rushing_tds": _first("playoff_rushing_tds", "0"),
+        "playoff_receiving_tds": _first("playoff_receiving_tds", "0"),
+        "playoff_tds": _first("playoff_tds", "0"),
+        "def_solo_tackles": _first("draft_def_solo_tackles", "0"),
+        "def_sacks": _first("draft_def_sacks", "0.0D"),
+        "def_ints": _first("draft_def_ints", "0"),
+        "draft_pick": _first("draft_pick", str(UNDRAFTED_PICK)),
+        "pro_bowls": _first("draft_probowls", "0"),
+        "all_pros": _first("draft_allpro", "0"),
+        "hof_flag": _first("draft_hof", "false"),
+        "height_in": _first("height", height_inches_sql("combine_ht")),
         "weight_lb": _first("weight", "combine_wt"),
-        "forty_time": F.col("combine_forty"),
-        "bench_press": F.col("combine_bench"),
-        "vertical_jump": F.col("combine_vertical"),
-        "broad_jump": F.col("combine_broad_jump"),
-        "three_cone": F.col("combine_cone"),
-        "twenty_shuttle": F.col("combine_shuttle"),
+        "forty_time": "combine_forty",
+        "bench_press": "combine_bench",
+        "vertical_jump": "combine_vertical",
+        "broad_jump": "combine_broad_jump",
+        "three_cone": "combine_cone",
+        "twenty_shuttle": "combine_shuttle",
     }
 
 
-def _typed_index_columns() -> list[F.Column]:
+def _typed_index_columns() -> list[str]:
     exprs = index_columns()
-    return [exprs[f.name].cast(f.dataType).alias(f.name) for f in PLAYER_INDEX.fields]
+    return [f"CAST({exprs[f.name]} AS {f.dataType.simpleString()}) AS {ident(f.name)}" for f in PLAYER_INDEX.fields]
 
 
 INCLUSION_HELPERS = (
@@ -169,30 +164,34 @@ INCLUSION_HELPERS = (
 )
 
 
-def inclusion_predicate(max_pick: int = 300) -> F.Column:
+def inclusion_predicate_sql(max_pick: int = 300) -> str:
     """Any one of thirteen criteria keeps a player; NULL compares false."""
     positive = [
         "total_career_games", "career_seasons", "pro_bowls", "all_pros",
         "career_passing_yards", "career_rushing_yards", "career_receiving_yards",
         "def_solo_tackles", "def_sacks", "def_ints",
     ]
-    draft_activity = reduce(or_, [F.col(c) > 0 for c in INCLUSION_HELPERS[1:]])
-    preds = [F.col(c) > 0 for c in positive] + [
-        F.col("hof_flag"),
-        F.col("draft_pick") <= max_pick,
-        (F.col("draft_games") > 0) & draft_activity,
+    draft_activity = " OR ".join(f"{c} > 0" for c in INCLUSION_HELPERS[1:])
+    preds = [f"{c} > 0" for c in positive] + [
+        "hof_flag",
+        f"draft_pick <= {max_pick}",
+        f"(draft_games > 0 AND ({draft_activity}))",
     ]
-    return F.coalesce(reduce(or_, preds), F.lit(False))
+    return f"coalesce({' OR '.join(preds)}, false)"
+
+
+def inclusion_predicate(max_pick: int = 300) -> F.Column:
+    return F.expr(inclusion_predicate_sql(max_pick))
 
 
 def project_with_helpers(merged: DataFrame) -> DataFrame:
     """The 39 index columns plus the draft helper columns the inclusion filter reads."""
-    return merged.select(*_typed_index_columns(), *[F.col(c) for c in INCLUSION_HELPERS])
+    return select_sql(merged, [*_typed_index_columns(), *INCLUSION_HELPERS])
 
 
 def inclusion_filter(projected: DataFrame) -> DataFrame:
     """Keep players meeting any inclusion criterion, then drop the helper columns."""
-    return projected.where(inclusion_predicate()).drop(*INCLUSION_HELPERS)
+    return select_sql(projected, [ident(f.name) for f in PLAYER_INDEX.fields], where=inclusion_predicate_sql())
 
 
 def sample_limit(df: DataFrame, key: str, n: int = SAMPLE_SIZE) -> DataFrame:
@@ -222,12 +221,15 @@ def career_games_fallback(players: DataFrame, season_stats: DataFrame, draft_pic
     draft = draft_projection(draft_picks)
     merged = players.join(career, "gsis_id", "left").join(draft, "gsis_id", "left")
     cols = index_columns()
-    return merged.select(
-        F.col("gsis_id").alias("player_id"),
-        cols["first_year"].cast("int").alias("first_year"),
-        cols["last_year"].cast("int").alias("last_year"),
-        cols["career_seasons"].cast("bigint").alias("career_seasons"),
-        cols["total_career_games"].cast("bigint").alias("total_career_games"),
+    return select_sql(
+        merged,
+        [
+            "gsis_id AS player_id",
+            f"CAST({cols['first_year']} AS INT) AS first_year",
+            f"CAST({cols['last_year']} AS INT) AS last_year",
+            f"CAST({cols['career_seasons']} AS BIGINT) AS career_seasons",
+            f"CAST({cols['total_career_games']} AS BIGINT) AS total_career_games",
+        ],
     )
 
 

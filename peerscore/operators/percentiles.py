@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import NEUTRAL_SCORE
+from ..functions.sqltext import ident, select_sql, text
 
 
 @dataclass(frozen=True)
@@ -44,23 +45,26 @@ class Metric:
     fill: float | None = None
     fixed: tuple[tuple[float, int], ...] = ()
 
-    def value(self) -> Column:
-        v = F.col(f"`{self.column}`").cast("double")
-        v = F.nanvl(v, F.lit(None).cast("double"))
-        return F.coalesce(v, F.lit(float(self.fill))) if self.fill is not None else v
-
-
+    def value_sql(self) -> str:
+        """The ranked value as SQL: a double, NaN read as NULL, then the fill."""
+        v = f"nanvl(CAST({ident(self.column)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+        return f"coalesce({v}, CAST({float(self.fill)!r} AS DOUBLE))" if self.fill is not None else v
 
-def _unpivot(df: DataFrame, keys: list[str], cohort: Column, metrics: list[Metric]) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(m.name).alias("attribute"),
-            m.value().alias("value"),
-            (m.value() if m.higher_better else -m.value()).alias("_v"),
-        )
-        for m in metrics
-    ]
-    return df.select(*keys, cohort.alias("_cohort"), F.inline(F.array(*entries)))
+    def value(self) -> Column:
+        return F.expr(self.value_sql())
+
+
+def _unpivot(df: DataFrame, keys: list[str], cohort: str, metrics: list[Metric]) -> DataFrame:
+    """One row per input row and metric: (keys, _cohort, attribute, value, _v) with _v oriented so higher is better."""
+    entries = []
+    for m in metrics:
+        v = m.value_sql()
+        oriented = v if m.higher_better else f"-({v})"
+        entries.append(f"named_struct('attribute', {text(m.name)}, 'value', {v}, '_v', {oriented})")
+    return select_sql(
+        df,
+        [*[ident(k) for k in keys], f"{ident(cohort)} AS _cohort", f"inline(array({', '.join(entries)}))"],
+    )
 
 
 def _adaptive_skew_join(df: DataFrame) -> bool:
@@ -87,14 +91,20 @@ def cohort_percentiles(
 
     Columns: ``keys``, ``cohort``, ``attribute``, ``value``, ``worse`` (strictly
     worse peers, NULL without a value), ``cohort_n``, ``points`` (the exact
-    integer ``pct * cohort_n``) and ``pct``. ``long_filter(cohort, attribute)``
-    may drop (cohort, attribute) pairs that need no ranking before any work.
+    integer ``pct * cohort_n``) and ``pct``. ``long_filter``, a SQL predicate
+    over ``_cohort`` and ``attribute``, may drop (cohort, attribute) pairs that
+    need no ranking before any work.
     """
-    cohort_col = F.col(cohort) if isinstance(cohort, str) else cohort
+    if isinstance(cohort, str):
+        cohort_name = cohort
+    else:
+        cohort_name = "_cohort_in"
+        df = df.withColumn(cohort_name, cohort)
+    cohort_col = F.col(ident(cohort_name))
     base = df.where(cohort_col.isNotNull())
-    long = _unpivot(base, keys, cohort_col, metrics)
+    long = _unpivot(base, keys, cohort_name, metrics)
     if long_filter is not None:
-        long = long.where(long_filter(F.col("_cohort"), F.col("attribute")))
+        long = long.where(long_filter)
     sizes = base.groupBy(cohort_col.alias("_cohort")).agg(F.count(F.lit(1)).alias("cohort_n"))
 
     hist = long.where(F.col("_v").isNotNull()).groupBy("_cohort", "attribute", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -126,31 +136,29 @@ def cohort_percentiles(
         # (skew join); the count side has one row per value.
         scored = long.join(worse.select(*join_keys, "worse"), join_keys, "left").join(sizes, "_cohort")
 
-    n = F.col("cohort_n")
     # Fixed scores as one CASE over (attribute, value) pairs: no per-row lookup structure.
-    fixed_score = F.lit(None).cast("bigint")
-    fixed_cases = [(m.name, float(v), int(sc)) for m in metrics for v, sc in m.fixed]
-    if fixed_cases:
-        expr = None
-        for name, v, sc in fixed_cases:
-            cond = (F.col("attribute") == name) & (F.col("value") == v)
-            expr = F.when(cond, F.lit(sc)) if expr is None else expr.when(cond, F.lit(sc))
-        fixed_score = expr
+    fixed_cases = [
+        f"WHEN attribute = {text(m.name)} AND value = {float(v)!r} THEN {int(sc)}" for m in metrics for v, sc in m.fixed
+    ]
+    fixed_score = f"CASE {' '.join(fixed_cases)} END" if fixed_cases else "CAST(NULL AS BIGINT)"
     points = (
-        F.when(F.col("value").isNull(), F.lit(neutral) * n)
-        .when(fixed_score.isNotNull(), fixed_score * n)
-        .otherwise(F.col("worse") * 100)
+        f"CASE WHEN value IS NULL THEN {int(neutral)} * cohort_n "
+        f"WHEN ({fixed_score}) IS NOT NULL THEN ({fixed_score}) * cohort_n "
+        "ELSE worse * 100 END"
     )
     out_cohort = cohort if isinstance(cohort, str) else "cohort"
-    return scored.select(
-        *keys,
-        F.col("_cohort").alias(out_cohort),
-        "attribute",
-        "value",
-        "worse",
-        "cohort_n",
-        points.cast("bigint").alias("points"),
-        (points.cast("double") / n).alias("pct"),
+    return select_sql(
+        scored,
+        [
+            *[ident(k) for k in keys],
+            f"_cohort AS {ident(out_cohort)}",
+            "attribute",
+            "value",
+            "worse",
+            "cohort_n",
+            f"CAST({points} AS BIGINT) AS points",
+            f"CAST({points} AS DOUBLE) / cohort_n AS pct",
+        ],
     )
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..config import FULL_SEASONS, SAMPLE_SEASONS
+from ..functions.sqltext import aggregate_sql, text
 
 YARDS = ("passing_yards", "rushing_yards", "receiving_yards")
 TDS = ("passing_tds", "rushing_tds", "receiving_tds")
@@ -22,12 +22,20 @@ def season_scope(mode: str) -> tuple[int, int]:
 def scoped_seasons(season_stats: DataFrame, mode: str = "full", season_type: str = "REG") -> DataFrame:
     """Rows of one season type within the build's season range; both filters reach the scan."""
     lo, hi = season_scope(mode)
-    return season_stats.where((F.col("season_type") == season_type) & F.col("season").between(lo, hi))
+    return season_stats.where(f"season_type = {text(season_type)} AND season BETWEEN {int(lo)} AND {int(hi)}")
 
 
-def _zero_sum(c: str) -> F.Column:
+def _zero_sum(c: str) -> str:
     # A sum over only NULL (or NaN) values is 0 here, never NULL.
-    return F.coalesce(F.sum(F.nanvl(F.col(c), F.lit(None).cast("double")) if c in YARDS else F.col(c)), F.lit(0))
+    v = f"nanvl({c}, CAST(NULL AS DOUBLE))" if c in YARDS else c
+    return f"coalesce(sum({v}), 0)"
+
+
+def _totals(prefix: str) -> list[str]:
+    sums = [f"CAST({_zero_sum('games')} AS BIGINT) AS {prefix}_games"]
+    sums += [f"CAST({_zero_sum(c)} AS BIGINT) AS {prefix}_{c}" for c in (*YARDS, *TDS)]
+    tds = " + ".join(f"CAST({_zero_sum(c)} AS BIGINT)" for c in TDS)
+    return sums + [f"{tds} AS {prefix}_tds"]
 
 
 def career_rollup(regular: DataFrame, key: str = "player_id") -> DataFrame:
@@ -36,26 +44,20 @@ def career_rollup(regular: DataFrame, key: str = "player_id") -> DataFrame:
     Partial aggregation runs before the shuffle, so a player holding a large share
     of the rows (the placeholder id) costs one combined row per map task.
     """
-    agg = regular.groupBy(key).agg(
-        F.count("season").alias("career_seasons"),
-        _zero_sum("games").cast("bigint").alias("career_games"),
-        F.min("season").alias("first_year"),
-        F.max("season").alias("last_year"),
-        *[_zero_sum(c).cast("bigint").alias(f"career_{c}") for c in YARDS],
-        *[_zero_sum(c).cast("bigint").alias(f"career_{c}") for c in TDS],
-    )
-    return agg.withColumn(
-        "career_tds", F.col("career_passing_tds") + F.col("career_rushing_tds") + F.col("career_receiving_tds")
+    return aggregate_sql(
+        regular,
+        [key],
+        [
+            "count(season) AS career_seasons",
+            f"CAST({_zero_sum('games')} AS BIGINT) AS career_games",
+            "min(season) AS first_year",
+            "max(season) AS last_year",
+            *[f"CAST({_zero_sum(c)} AS BIGINT) AS career_{c}" for c in (*YARDS, *TDS)],
+            " + ".join(f"CAST({_zero_sum(c)} AS BIGINT)" for c in TDS) + " AS career_tds",
+        ],
     )
 
 
 def playoff_rollup(playoffs: DataFrame, key: str = "player_id") -> DataFrame:
     """One playoff line per player from post-season rows."""
-    agg = playoffs.groupBy(key).agg(
-        _zero_sum("games").cast("bigint").alias("playoff_games"),
-        *[_zero_sum(c).cast("bigint").alias(f"playoff_{c}") for c in YARDS],
-        *[_zero_sum(c).cast("bigint").alias(f"playoff_{c}") for c in TDS],
-    )
-    return agg.withColumn(
-        "playoff_tds", F.col("playoff_passing_tds") + F.col("playoff_rushing_tds") + F.col("playoff_receiving_tds")
-    )
+    return aggregate_sql(playoffs, [key], _totals("playoff"))

@@ -9,7 +9,6 @@ depend on summation order or partitioning.
 
 from __future__ import annotations
 
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from ..config import (
     UNDRAFTED_SCORE,
 )
 from ..functions.positions import position_group
+from ..functions.sqltext import aggregate_sql, ident, select_sql, text
 from ..schemas import PLAYER_INDEX
 from .percentiles import Metric, cohort_percentiles
 
@@ -52,9 +52,16 @@ def weight_hundredths(weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -
     return {p: {a: int(round(w * 100)) for a, w in attrs.items()} for p, attrs in weights.items()}
 
 
-def profile_of(cohort: Column, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> Column:
+def profile_of(cohort: Column | str, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> Column:
     """The weight profile of a cohort: its own when it has one, else the fallback profile."""
-    return F.when(cohort.isin(list(weights)), cohort).otherwise(F.lit(FALLBACK_PROFILE))
+    return F.expr(profile_sql(ident(cohort), weights)) if isinstance(cohort, str) else F.when(
+        cohort.isin(list(weights)), cohort
+    ).otherwise(F.lit(FALLBACK_PROFILE))
+
+
+def profile_sql(cohort: str, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> str:
+    known = ", ".join(text(p) for p in weights)
+    return f"CASE WHEN {cohort} IN ({known}) THEN {cohort} ELSE {text(FALLBACK_PROFILE)} END"
 
 
 def weights_frame(spark, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> DataFrame:
@@ -81,12 +88,12 @@ def cohort_size_gate(df: DataFrame, cohort: str, min_size: int = MIN_COHORT) ->
 
 
 def with_cohort(index: DataFrame, position_col: str = "primary_pos", cohort: str = "position") -> DataFrame:
-    return index.withColumn(cohort, position_group(F.col(position_col)))
+    return index.withColumn(cohort, position_group(position_col))
 
 
 def row_key(columns: list[str]) -> Column:
     """A deterministic key of a whole row; identical rows share it (and always score alike)."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+    return F.expr(f"xxhash64({', '.join(ident(c) for c in columns)})")
 
 
 def attribute_scores(cohorted: DataFrame, keys: list[str], cohort: str = "position", **kwargs) -> DataFrame:
@@ -98,16 +105,9 @@ def attribute_scores(cohorted: DataFrame, keys: list[str], cohort: str = "positi
     return cohort_percentiles(cohorted, keys, cohort, attribute_metrics() + [hof_metric()], **kwargs)
 
 
-def _profile_attributes_map(weights) -> Column:
+def _profile_total_map_sql(weights) -> str:
     hund = weight_hundredths(weights)
-    return F.create_map(
-        *chain.from_iterable((F.lit(p), F.array(*[F.lit(a) for a in attrs])) for p, attrs in hund.items())
-    )
-
-
-def _profile_total_map(weights) -> Column:
-    hund = weight_hundredths(weights)
-    return F.create_map(*chain.from_iterable((F.lit(p), F.lit(sum(attrs.values()))) for p, attrs in hund.items()))
+    return "map(" + ", ".join(f"{text(p)}, {sum(attrs.values())}" for p, attrs in hund.items()) + ")"
 
 
 def weighted_scores(
@@ -125,12 +125,9 @@ def weighted_scores(
     """
     cols = [c for c in cohorted.columns if c != cohort]
     keyed = cohorted.withColumn("_row", row_key(cols))
-    pairs = [f"{p}|{a}" for p, attrs in weight_hundredths(weights).items() for a in attrs]
-
-    def keep(cohort_col: Column, attribute: Column) -> Column:
-        # A hashed set lookup (InSet) on "profile|attribute".
-        return F.concat(profile_of(cohort_col, weights), F.lit("|"), attribute).isin(pairs)
-
+    pairs = ", ".join(text(f"{p}|{a}") for p, attrs in weight_hundredths(weights).items() for a in attrs)
+    # A hashed set lookup (InSet) on "profile|attribute".
+    keep = f"concat({profile_sql('_cohort', weights)}, '|', attribute) IN ({pairs})"
     long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=keep)
     return combine_points(long, cohort, weights, cap, carry)
 
@@ -150,40 +147,41 @@ def combine_points(
     spark = long.sparkSession
     # The weight table is a small fixed table: a broadcast hash join attaches each
     # row's weight and drops attributes its profile does not weigh.
-    weighted = long.withColumn("profile", profile_of(F.col(cohort), weights)).join(
+    weighted = long.withColumn("profile", profile_of(cohort, weights)).join(
         F.broadcast(weights_frame(spark, weights)), ["profile", "attribute"]
     )
-    weight = F.col("weight")
-    agg = weighted.groupBy("_row", cohort).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.sum(weight * F.col("points")).alias("_wp"),
-        F.sum(weight).alias("_w_seen"),
-        F.count(F.lit(1)).alias("_rows"),
-        # At most one entry per attribute, so this set stays small.
-        F.size(F.collect_set("attribute")).cast("bigint").alias("_attrs"),
-        F.first("cohort_n").alias("_n"),
+    c = ident(cohort)
+    agg = aggregate_sql(
+        weighted,
+        ["_row", cohort],
+        [
+            *[f"first({ident(x)}) AS {ident(x)}" for x in carry],
+            "sum(weight * points) AS _wp",
+            "sum(weight) AS _w_seen",
+            "count(1) AS _rows",
+            # At most one entry per attribute, so this set stays small.
+            "CAST(size(collect_set(attribute)) AS BIGINT) AS _attrs",
+            "first(cohort_n) AS _n",
+        ],
     )
-    prof = profile_of(F.col(cohort), weights)
-    total_w = F.element_at(_profile_total_map(weights), prof).cast("bigint")
-    staged = agg.select(
-        *carry,
-        cohort,
-        prof.alias("profile"),
-        F.expr("_rows div 1").alias("_rows"),
-        "_attrs",
-        total_w.alias("_total_w"),
-        "_wp",
-        "_w_seen",
-        "_n",
-    ).withColumn("_copies", F.expr("_rows div _attrs"))
     # Repeated rows share a key: their summed points divide exactly by the copy count.
     # Profile attributes without a ranked row count the neutral score.
-    staged = staged.withColumn(
-        "_num", F.expr(f"(_wp div _copies) + (_total_w - (_w_seen div _copies)) * {NEUTRAL_SCORE} * _n")
-    ).withColumn("_den", F.col("_n") * F.col("_total_w"))
-    cents = F.expr(f"CASE WHEN _den = 0 THEN {NEUTRAL_SCORE * 100} ELSE least((200 * _num + _den) div (2 * _den), {cap * 100}) END")
-    scored = staged.select(*carry, cohort, "profile", (cents / 100.0).alias("legend_score"), "_copies")
-    return scored.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).drop("_copy", "_copies")
+    total_w = f"CAST(element_at({_profile_total_map_sql(weights)}, {profile_sql(c, weights)}) AS BIGINT)"
+    copies = "(_rows div _attrs)"
+    num = f"((_wp div {copies}) + ({total_w} - (_w_seen div {copies})) * {NEUTRAL_SCORE} * _n)"
+    den = f"(_n * {total_w})"
+    cents = f"CASE WHEN {den} = 0 THEN {NEUTRAL_SCORE * 100} ELSE least((200 * {num} + {den}) div (2 * {den}), {cap * 100}) END"
+    return select_sql(
+        agg,
+        [
+            *[ident(x) for x in carry],
+            c,
+            f"{profile_sql(c, weights)} AS profile",
+            f"{cents} / 100.0D AS legend_score",
+        ],
+        # One output row per copy of a repeated input row.
+        lateral=f"explode(sequence(1L, {copies})) _copies AS _copy",
+    )
 
 
 def scoring_input(index: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LEGEND_SCORE_RANGE, POSITION_TARGETS, TIER_RANGE
+from ..functions.sqltext import select_sql, text
 from ..sources.curation import DOCUMENT_KEYS, ENTRY_KEYS
 from .joins import broadcast_if_small
 
@@ -123,27 +124,26 @@ def unreadable_files(docs: DataFrame) -> DataFrame:
     return docs.where(~F.col("readable")).select(F.col("file_name").alias("file"), "status", "error")
 
 
-def _violation(df: DataFrame, rule: str, file=None, entry_idx=None, player_id=None, message=None) -> DataFrame:
-    def c(x, t):
-        if x is None:
-            return F.lit(None).cast(t)
-        return (F.col(x) if isinstance(x, str) else x).cast(t)
-
-    return df.select(
-        F.lit(rule).alias("rule"),
-        c(file, "string").alias("file"),
-        c(entry_idx, "int").alias("entry_idx"),
-        c(player_id, "string").alias("player_id"),
-        c(message, "string").alias("message"),
+def _violation(df: DataFrame, rule: str, file="NULL", entry_idx="NULL", player_id="NULL", message="NULL") -> DataFrame:
+    """Rows of one rule in the violation layout; the arguments are SQL expressions over ``df``."""
+    return select_sql(
+        df,
+        [
+            f"{text(rule)} AS rule",
+            f"CAST({file} AS STRING) AS file",
+            f"CAST({entry_idx} AS INT) AS entry_idx",
+            f"CAST({player_id} AS STRING) AS player_id",
+            f"CAST({message} AS STRING) AS message",
+        ],
     )
 
 
 def all_violations(docs: DataFrame, ents: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Every violation of every rule as (rule, file, entry_idx, player_id, message), repeats kept."""
     doc_fields = check_document_fields(docs)
-    entry_fields = ents.select(
-        "file_name", "entry_idx", "player_id",
-        F.explode(F.array_except(_required(ENTRY_KEYS), F.col("entry_keys"))).alias("field"),
+    required = "array(" + ", ".join(text(k) for k in ENTRY_KEYS) + ")"
+    entry_fields = select_sql(
+        ents, ["file_name", "entry_idx", "player_id", f"explode(array_except({required}, entry_keys)) AS field"]
     )
     ranges = check_entry_ranges(ents)
     unknown = check_unknown_ids(ents, known_ids)
@@ -152,22 +152,20 @@ def all_violations(docs: DataFrame, ents: DataFrame, known_ids: DataFrame) -> Da
     count = check_entry_count(docs)
     bad = unreadable_files(docs)
     parts = [
-        _violation(bad, "unreadable", file="file", message=F.concat_ws(": ", F.col("status"), F.col("error"))),
-        _violation(doc_fields, "missing_field", file="file", message=F.concat(F.lit("missing document key "), F.col("field"))),
+        _violation(bad, "unreadable", file="file", message="concat_ws(': ', status, error)"),
+        _violation(doc_fields, "missing_field", file="file", message="concat('missing document key ', field)"),
         _violation(entry_fields, "missing_field", file="file_name", entry_idx="entry_idx", player_id="player_id",
-                   message=F.concat(F.lit("missing entry key "), F.col("field"))),
+                   message="concat('missing entry key ', field)"),
         _violation(ranges, "range", file="file", entry_idx="entry_idx", player_id="player_id",
-                   message=F.concat(F.col("field"), F.lit(" is not an integer in range"))),
+                   message="concat(field, ' is not an integer in range')"),
         _violation(unknown, "unknown_id", file="file", entry_idx="entry_idx", player_id="player_id",
-                   message=F.concat(F.lit("unknown player id '"), F.col("player_id"), F.lit("'"))),
+                   message="concat('unknown player id \\'', player_id, '\\'')"),
         _violation(dups, "duplicate_id", player_id="player_id",
-                   message=F.concat(F.lit("listed "), F.col("occurrences"), F.lit(" times at "),
-                                    F.to_json(F.col("locations")))),
+                   message="concat('listed ', occurrences, ' times at ', to_json(locations))"),
         _violation(target, "target", file="file",
-                   message=F.concat(F.lit("target_count "), F.coalesce(F.col("target_count").cast("string"), F.lit("missing")),
-                                    F.lit(" but "), F.col("position"), F.lit(" requires "), F.col("required"))),
-        _violation(count, "count", file="file",
-                   message=F.concat(F.col("entries"), F.lit(" entries against target_count "), F.col("target_count"))),
+                   message="concat('target_count ', coalesce(CAST(target_count AS STRING), 'missing'), ' but ', "
+                           "position, ' requires ', required)"),
+        _violation(count, "count", file="file", message="concat(entries, ' entries against target_count ', target_count)"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

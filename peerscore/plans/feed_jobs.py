@@ -159,7 +159,7 @@ def combine_height_inches(spark: SparkSession, base_dir: str, quarantine_dir: st
     from ..functions.measures import height_inches, height_status
 
     combine = read_table(spark, base_dir, "combine_results")
-    parsed = combine.select("row_ord", "ht", height_inches(F.col("ht")).alias("height_in"), height_status(F.col("ht")).alias("status"))
+    parsed = combine.select("row_ord", "ht", height_inches("ht").alias("height_in"), height_status("ht").alias("status"))
     target = quarantine_dir or f"{new_run_dir(spark, 'combine_height')}/quarantine"
     parsed.where(F.col("status") == "rejected").write.mode("overwrite").parquet(target)
     return parsed

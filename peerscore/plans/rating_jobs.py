@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.measures import height_inches
 from ..functions.positions import position_group
 from ..operators import ml
 from ..operators import ratings as rt

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import HISTORICAL_ID_PREFIX, MIN_COHORT, MIN_GAMES, UNDRAFTED_PICK, UNDRAFTED_SCORE
 from ..functions.positions import position_group
+from ..functions.sqltext import aggregate_sql, ident, select_sql
 from ..operators import overrides as ov
 from ..operators import scoring as sc
 from ..operators.percentiles import Metric, cohort_percentiles, probe_percentiles
@@ -68,8 +69,9 @@ def probe_percentile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def historical_index_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Historical players in index layout, one row per id (the latest delivered row wins)."""
     hist = read_table(spark, base_dir, "historical_players")
-    latest = hist.groupBy("player_id").agg(F.max_by(F.struct(*[f.name for f in PLAYER_INDEX.fields]), "row_ord").alias("r"))
-    return latest.select("r.*")
+    fields = ", ".join(ident(f.name) for f in PLAYER_INDEX.fields)
+    latest = aggregate_sql(hist, ["player_id"], [f"max_by(struct({fields}), row_ord) AS r"])
+    return select_sql(latest, ["r.*"])
 
 
 def scoring_index(spark: SparkSession, base_dir: str) -> DataFrame:

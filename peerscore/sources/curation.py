@@ -14,9 +14,11 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sqltext import select_sql
+
 LEGEND_FILES = r".*_legends\.yaml$"
 
 PARSED_SCHEMA = "file_name STRING, modified_at TIMESTAMP, status STRING, error STRING, doc_json STRING, entries_json ARRAY<STRING>"
@@ -88,24 +90,22 @@ def parse_curation_files(curation_files: DataFrame, name_pattern: str = LEGEND_F
 
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
+def _field_sql(v: str, key: str) -> str:
+    return f"try_variant_get({v}, '$.{key}', 'variant')"
 
 
-def text_value(v: Column, key: str) -> Column:
-    """The value as text when it is a string, else NULL."""
-    f = _field(v, key)
-    return F.when(F.schema_of_variant(f) == "STRING", F.try_variant_get(f, "$", "string"))
+def _text_sql(v: str, key: str) -> str:
+    f = _field_sql(v, key)
+    return f"CASE WHEN schema_of_variant({f}) = 'STRING' THEN try_variant_get({f}, '$', 'string') END"
 
 
-def integer_value(v: Column, key: str) -> Column:
-    """The value when it is an integer (not a boolean, decimal or text), else NULL."""
-    f = _field(v, key)
-    return F.when(F.schema_of_variant(f) == "BIGINT", F.try_variant_get(f, "$", "bigint"))
+def _integer_sql(v: str, key: str) -> str:
+    f = _field_sql(v, key)
+    return f"CASE WHEN schema_of_variant({f}) = 'BIGINT' THEN try_variant_get({f}, '$', 'bigint') END"
 
 
-def kind_of(v: Column, key: str) -> Column:
-    return F.schema_of_variant(_field(v, key))
+def _kind_sql(v: str, key: str) -> str:
+    return f"schema_of_variant({_field_sql(v, key)})"
 
 
 def documents(parsed: DataFrame) -> DataFrame:
@@ -115,19 +115,22 @@ def documents(parsed: DataFrame) -> DataFrame:
     ``readable`` is false for empty, unparsable and non-mapping files;
     ``entries`` counts list entries (0 for an absent or empty list).
     """
-    doc = F.parse_json("doc_json")
-    readable = F.col("status") == "ok"
-    return parsed.select(
-        "file_name",
-        "modified_at",
-        "status",
-        "error",
-        readable.alias("readable"),
-        F.when(readable, F.json_object_keys("doc_json")).alias("keys"),
-        F.when(readable, text_value(doc, "position")).alias("position"),
-        F.when(readable, integer_value(doc, "target_count")).alias("target_count"),
-        F.coalesce(F.size("entries_json"), F.lit(0)).cast("bigint").alias("entries"),
-        "entries_json",
+    doc = "parse_json(doc_json)"
+    readable = "status = 'ok'"
+    return select_sql(
+        parsed,
+        [
+            "file_name",
+            "modified_at",
+            "status",
+            "error",
+            f"{readable} AS readable",
+            f"CASE WHEN {readable} THEN json_object_keys(doc_json) END AS keys",
+            f"CASE WHEN {readable} THEN {_text_sql(doc, 'position')} END AS position",
+            f"CASE WHEN {readable} THEN {_integer_sql(doc, 'target_count')} END AS target_count",
+            "CAST(coalesce(size(entries_json), 0) AS BIGINT) AS entries",
+            "entries_json",
+        ],
     )
 
 
@@ -137,38 +140,37 @@ def entries(docs: DataFrame) -> DataFrame:
     Typed fields are NULL when absent or not of their type; ``keys`` lists the
     keys present and ``score_text`` is the stated score written as JSON text.
     """
-    exploded = docs.where("readable").select(
-        "file_name",
-        F.col("position").alias("file_position"),
-        "target_count",
-        "keys",
-        F.posexplode("entries_json").alias("entry_idx", "entry_json"),
+    exploded = select_sql(
+        docs,
+        ["file_name", "position AS file_position", "target_count", "keys", "posexplode(entries_json) AS (entry_idx, entry_json)"],
+        where="readable",
     )
-    e = F.parse_json("entry_json")
-    score = _field(e, "legend_score")
-    score_kind = F.schema_of_variant(score)
-    return exploded.select(
-        "file_name",
-        "file_position",
-        F.array_contains("keys", "position").alias("file_has_position"),
-        "target_count",
-        F.col("entry_idx").cast("int").alias("entry_idx"),
-        "entry_json",
-        F.coalesce(F.json_object_keys("entry_json"), F.array().cast("array<string>")).alias("entry_keys"),
-        text_value(e, "player_id").alias("player_id"),
-        text_value(e, "full_name").alias("full_name"),
-        integer_value(e, "legend_score").alias("legend_score"),
-        integer_value(e, "tier").alias("tier"),
-        text_value(e, "justification").alias("justification"),
-        score_kind.alias("score_kind"),
-        kind_of(e, "tier").alias("tier_kind"),
-        kind_of(e, "player_id").alias("player_id_kind"),
-        kind_of(e, "justification").alias("justification_kind"),
-        F.when(score_kind == "STRING", F.to_json(score))
-        .when(score_kind == "VOID", F.lit(None))
-        .otherwise(F.get_json_object("entry_json", "$.legend_score"))
-        .alias("score_text"),
-        F.get_json_object("entry_json", "$.player_id").alias("player_id_raw"),
+    e = "parse_json(entry_json)"
+    score = _field_sql(e, "legend_score")
+    score_kind = f"schema_of_variant({score})"
+    return select_sql(
+        exploded,
+        [
+            "file_name",
+            "file_position",
+            "array_contains(keys, 'position') AS file_has_position",
+            "target_count",
+            "CAST(entry_idx AS INT) AS entry_idx",
+            "entry_json",
+            "coalesce(json_object_keys(entry_json), CAST(array() AS ARRAY<STRING>)) AS entry_keys",
+            f"{_text_sql(e, 'player_id')} AS player_id",
+            f"{_text_sql(e, 'full_name')} AS full_name",
+            f"{_integer_sql(e, 'legend_score')} AS legend_score",
+            f"{_integer_sql(e, 'tier')} AS tier",
+            f"{_text_sql(e, 'justification')} AS justification",
+            f"{score_kind} AS score_kind",
+            f"{_kind_sql(e, 'tier')} AS tier_kind",
+            f"{_kind_sql(e, 'player_id')} AS player_id_kind",
+            f"{_kind_sql(e, 'justification')} AS justification_kind",
+            f"CASE WHEN {score_kind} = 'STRING' THEN to_json({score}) WHEN {score_kind} = 'VOID' THEN NULL "
+            "ELSE get_json_object(entry_json, '$.legend_score') END AS score_text",
+            "get_json_object(entry_json, '$.player_id') AS player_id_raw",
+        ],
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions.sqltext import ident, select_sql
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,7 +26,16 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     targets = [c for c in (columns or floats) if c in floats]
     if not targets:
         return df
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in targets})
+    wanted = set(targets)
+    return select_sql(
+        df,
+        [
+            f"nanvl({ident(f.name)}, CAST(NULL AS {f.dataType.simpleString()})) AS {ident(f.name)}"
+            if f.name in wanted
+            else ident(f.name)
+            for f in df.schema.fields
+        ],
+    )
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *, nan_to_null_values: bool = True) -> DataFrame:
