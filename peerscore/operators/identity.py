@@ -25,13 +25,17 @@ def identity_resolution(players: DataFrame) -> DataFrame:
     return joined.select("gsis_id", F.coalesce(F.col("canonical_id"), F.col("gsis_id")).alias("canonical_id"))
 
 
-def identity_clusters(players: DataFrame, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(players: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of players linked by (cleaned name, birth date) or by pfr_id.
 
     Players and match keys form a bipartite graph; labels (smallest id seen)
     alternate between key nodes and players until no label changes. Each round
     is two grouped aggregates; lineage is cut every round so long chains stay
     cheap, and the loop's only driver-side value is a count of changed labels.
+
+    The smallest label moves at least one hop per round, so the loop ends after
+    at most (longest chain + 1) rounds. ``max_rounds`` is a guard: reaching it
+    raises instead of returning clusters that are not yet complete.
     """
     links = players.select(
         "gsis_id",
@@ -49,7 +53,11 @@ def identity_clusters(players: DataFrame, max_rounds: int = 50) -> DataFrame:
     )
     links = cut_lineage(links)
     labels = cut_lineage(players.select("gsis_id", F.col("gsis_id").alias("label")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"identity clusters did not converge within {max_rounds} rounds")
         node_labels = links.join(labels, "gsis_id").groupBy("node").agg(F.min("label").alias("node_label"))
         proposed = links.join(node_labels, "node").groupBy("gsis_id").agg(F.min("node_label").alias("proposed"))
         updated = labels.join(proposed, "gsis_id", "left").select(

@@ -18,7 +18,7 @@ from ..config import FULL_COMBINE_SEASONS, FULL_SEASONS, SAMPLE_COMBINE_SEASONS,
 from ..functions.measures import height_inches_sql
 from ..functions.sqltext import ident, select_sql
 from ..schemas import PLAYER_INDEX
-from .rollups import career_rollup, playoff_rollup, scoped_seasons
+from .rollups import career_rollup, scoped_seasons, season_rollups
 
 # Draft columns kept for the index, renamed where they would clash with index names.
 DRAFT_COLUMNS = {
@@ -81,19 +81,14 @@ def _null_safe_key(key: str, fallback: str) -> F.Column:
     return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(fallback)))
 
 
-def merge_sources(players: DataFrame, career: DataFrame, playoff: DataFrame, draft: DataFrame, combine_first: DataFrame) -> DataFrame:
-    """Biographies left-joined to careers, playoffs, draft rows (repeats multiply) and first physical tests.
+def merge_sources(players: DataFrame, seasons: DataFrame, draft: DataFrame, combine_first: DataFrame) -> DataFrame:
+    """Biographies left-joined to season roll-ups, draft rows (repeats multiply) and first physical tests.
 
-    The three joins on the player id share one partitioning: the roll-ups come
-    out of their aggregation already hash-partitioned by id, so only the
-    biography and draft sides shuffle.
+    ``seasons`` holds the career and playoff lines (:func:`season_rollups`); it
+    comes out of its aggregation hash-partitioned by id, so only the biography
+    and draft sides shuffle for the id joins.
     """
-    bio = players
-    wide = (
-        bio.join(career.withColumnRenamed("player_id", "gsis_id"), "gsis_id", "left")
-        .join(playoff.withColumnRenamed("player_id", "gsis_id"), "gsis_id", "left")
-        .join(draft, "gsis_id", "left")
-    )
+    wide = players.join(seasons.withColumnRenamed("player_id", "gsis_id"), "gsis_id", "left").join(draft, "gsis_id", "left")
     comb = select_sql(
         combine_first,
         ["pfr_id AS _pfr_key", *[f"{ident(c)} AS {ident('combine_' + c)}" for c in combine_first.columns if c != "pfr_id"]],
@@ -207,11 +202,10 @@ def build_player_index(
     mode: str = "full",
 ) -> DataFrame:
     """Whole index build: scope, roll up, join, resolve sources, filter; sample builds keep 100 players."""
-    career = career_rollup(scoped_seasons(season_stats, mode, "REG"))
-    playoff = playoff_rollup(scoped_seasons(season_stats, mode, "POST"))
+    seasons = season_rollups(season_stats, mode)
     draft = draft_projection(scoped_draft(draft_picks, mode))
     combine = combine_first_per_key(scoped_combine(combine_results, mode))
-    index = inclusion_filter(project_with_helpers(merge_sources(players, career, playoff, draft, combine)))
+    index = inclusion_filter(project_with_helpers(merge_sources(players, seasons, draft, combine)))
     return sample_limit(index, "player_id") if mode == "sample" else index
 
 

@@ -61,3 +61,35 @@ def career_rollup(regular: DataFrame, key: str = "player_id") -> DataFrame:
 def playoff_rollup(playoffs: DataFrame, key: str = "player_id") -> DataFrame:
     """One playoff line per player from post-season rows."""
     return aggregate_sql(playoffs, [key], _totals("playoff"))
+
+
+
+def season_rollups(season_stats: DataFrame, mode: str = "full", key: str = "player_id") -> DataFrame:
+    """Career and playoff lines per player from one scan of the season table.
+
+    Equal to :func:`career_rollup` of the regular-season rows outer-joined with
+    :func:`playoff_rollup` of the post-season rows, but the fact table is read
+    and shuffled once: each aggregate is filtered to its season type. A player
+    without rows of a type has NULL in that type's columns, as a missing join
+    side would.
+    """
+    lo, hi = season_scope(mode)
+    scoped = season_stats.where(f"season_type IN ('REG', 'POST') AND season BETWEEN {int(lo)} AND {int(hi)}")
+
+    def columns(season_type: str, prefix: str) -> list[str]:
+        only = f"FILTER (WHERE season_type = {text(season_type)})"
+
+        def total(c: str) -> str:
+            v = f"nanvl({c}, CAST(NULL AS DOUBLE))" if c in YARDS else c
+            return f"CAST(coalesce(sum({v}) {only}, 0) AS BIGINT)"
+
+        cols = [(f"{prefix}_games", total("games"))]
+        if season_type == "REG":
+            cols = [(f"{prefix}_seasons", f"count(season) {only}"), *cols,
+                    ("first_year", f"min(season) {only}"), ("last_year", f"max(season) {only}")]
+        cols += [(f"{prefix}_{c}", total(c)) for c in (*YARDS, *TDS)]
+        cols.append((f"{prefix}_tds", " + ".join(total(c) for c in TDS)))
+        present = f"count(1) {only} > 0"
+        return [f"CASE WHEN {present} THEN {expr} END AS {alias}" for alias, expr in cols]
+
+    return aggregate_sql(scoped, [key], [*columns("REG", "career"), *columns("POST", "playoff")])

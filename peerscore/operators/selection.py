@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import HISTORICAL_ID_PREFIX
 from ..functions.positions import position_group
+from .joins import BROADCAST_ROW_LIMIT
 from .percentiles import Metric, cohort_percentiles
 
 HIST_GROUP = "HIST"
@@ -20,14 +21,30 @@ def quota_table(quotas: DataFrame, quota_set: str = "standard") -> DataFrame:
     )
 
 
-def with_quota_group(scores: DataFrame, quotas: DataFrame) -> DataFrame:
-    """A player's quota group is the position, or HIST for a historical player when the set has a HIST quota."""
-    hist_quota = quotas.where(F.col("quota_group") == HIST_GROUP).select(F.lit(True).alias("_hist_set"), F.lit(HIST_GROUP).alias("_hg"))
-    # The quota table is a small fixed table.
-    joined = scores.withColumn("_hg", F.lit(HIST_GROUP)).join(F.broadcast(hist_quota), "_hg", "left").drop("_hg")
-    hist_id = F.col("player_id").startswith(HISTORICAL_ID_PREFIX)
-    group = F.when(hist_id & F.col("_hist_set").isNotNull(), F.lit(HIST_GROUP)).otherwise(F.col("position"))
-    return joined.withColumn("quota_group", group).drop("_hist_set")
+def quota_facts(q: DataFrame) -> tuple[int, bool, int]:
+    """(largest quota, whether the set has a HIST quota, rows) of a quota table, as one aggregate row."""
+    row = q.agg(
+        F.max("quota").alias("largest"),
+        F.max(F.col("quota_group") == HIST_GROUP).alias("has_hist"),
+        F.count(F.lit(1)).alias("rows"),
+    ).first()
+    return int(row["largest"] or 0), bool(row["has_hist"]), int(row["rows"])
+
+
+def with_quota_group(scores: DataFrame, has_hist_quota: bool) -> DataFrame:
+    """A player's quota group is the position, or HIST for a historical player when the set has a HIST quota.
+
+    A column expression, not a join: no row moves to decide its group.
+    """
+    group = F.col("position")
+    if has_hist_quota:
+        group = F.when(F.col("player_id").startswith(HISTORICAL_ID_PREFIX), F.lit(HIST_GROUP)).otherwise(group)
+    return scores.withColumn("quota_group", group)
+
+
+def _quota_side(q: DataFrame, rows: int) -> DataFrame:
+    # Broadcast the quota table only when its counted size allows.
+    return F.broadcast(q) if rows <= BROADCAST_ROW_LIMIT else q
 
 
 def ranked_within_groups(df: DataFrame, group: str, max_rank: int) -> DataFrame:
@@ -44,11 +61,9 @@ def ranked_within_groups(df: DataFrame, group: str, max_rank: int) -> DataFrame:
 def quota_selection(scores: DataFrame, quotas: DataFrame, quota_set: str = "standard") -> DataFrame:
     """Top N per quota group (all when fewer); groups without a quota drop out."""
     q = quota_table(quotas, quota_set)
-    max_quota = q.agg(F.max("quota")).first()[0] or 0
-    grouped = with_quota_group(scores, q)
-    # The quota table is a small fixed table.
-    eligible = grouped.join(F.broadcast(q), "quota_group")
-    ranked = ranked_within_groups(eligible, "quota_group", int(max_quota))
+    max_quota, has_hist, rows = quota_facts(q)
+    eligible = with_quota_group(scores, has_hist).join(_quota_side(q, rows), "quota_group")
+    ranked = ranked_within_groups(eligible, "quota_group", max_quota)
     return ranked.where(F.col("rank") <= F.col("quota")).select(
         "player_id", "full_name", "position", "quota_group", "legend_score", "rank", "quota"
     )
@@ -62,7 +77,8 @@ def selection_manifest(scores: DataFrame, quotas: DataFrame, quota_set: str = "s
     Players of groups without a quota are 'missed'.
     """
     chosen = quota_selection(scores, quotas, quota_set).select("player_id", F.col("rank").alias("group_rank"), "quota")
-    base = with_quota_group(scores, quota_table(quotas, quota_set)).join(chosen, "player_id", "left")
+    _, has_hist, _ = quota_facts(quota_table(quotas, quota_set))
+    base = with_quota_group(scores, has_hist).join(chosen, "player_id", "left")
     pool = base.where(F.col("group_rank").isNull() & F.col("player_id").startswith(HISTORICAL_ID_PREFIX))
     flex = (
         pool.orderBy(F.col("legend_score").desc_nulls_last(), F.col("player_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import index as ix
-from ..operators.rollups import career_rollup, playoff_rollup, scoped_seasons
+from ..operators.rollups import career_rollup, playoff_rollup, scoped_seasons, season_rollups
 from ..sources.tables import read_table
 
 
@@ -84,11 +84,10 @@ def inclusion_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_projection_unfiltered(spark: SparkSession, base_dir: str) -> DataFrame:
     """All merged players with the 39 columns and the draft helper columns, before filtering."""
-    career = career_rollup(scoped_seasons(read_table(spark, base_dir, "season_stats"), "full", "REG"))
-    playoff = playoff_rollup(scoped_seasons(read_table(spark, base_dir, "season_stats"), "full", "POST"))
+    seasons = season_rollups(read_table(spark, base_dir, "season_stats"), "full")
     draft = ix.draft_projection(ix.scoped_draft(read_table(spark, base_dir, "draft_picks")))
     combine = ix.combine_first_per_key(ix.scoped_combine(read_table(spark, base_dir, "combine_results")))
-    return ix.project_with_helpers(ix.merge_sources(read_table(spark, base_dir, "players"), career, playoff, draft, combine))
+    return ix.project_with_helpers(ix.merge_sources(read_table(spark, base_dir, "players"), seasons, draft, combine))
 
 
 def inclusion_flags(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from peerscore.functions.measures import height_inches, height_status
 from peerscore.operators import index as ix
+from peerscore.operators.rollups import career_rollup, playoff_rollup, scoped_seasons, season_rollups
 from peerscore.schemas import COMBINE_RESULTS, DRAFT_PICKS, PLAYERS, SEASON_STATS
 from pyspark.sql import functions as F
 
@@ -36,8 +37,7 @@ def test_all_null_season_sum_is_zero_and_blocks_draft_fallback(spark):
     draft = _draft(spark, [_draft_row("a", rush_yards=500.0, games=10), _draft_row("b", rush_yards=500.0, games=10)])
     empty = _combine(spark, [])
     index = ix.project_with_helpers(
-        ix.merge_sources(players, ix.career_rollup(stats), ix.playoff_rollup(stats.where("false")), ix.draft_projection(draft),
-                         ix.combine_first_per_key(empty))
+        ix.merge_sources(players, season_rollups(stats), ix.draft_projection(draft), ix.combine_first_per_key(empty))
     )
     got = {r["player_id"]: r for r in index.collect()}
     assert got["a"]["career_rushing_yards"] == 0 and got["a"]["total_career_games"] == 5
@@ -47,7 +47,7 @@ def test_all_null_season_sum_is_zero_and_blocks_draft_fallback(spark):
 def test_two_rows_one_season_count_twice(spark):
     stats = _stats(spark, [("a", "REG", 2000, "T1", 3, 1.9, 2.9, None, 1, None, 0, TS),
                            ("a", "REG", 2000, "T2", 4, 1.9, -0.5, None, 1, 2, 0, TS)])
-    r = ix.career_rollup(stats).first()
+    r = career_rollup(stats).first()
     assert r["career_seasons"] == 2 and r["career_games"] == 7
     assert r["career_passing_yards"] == 3 and r["career_rushing_yards"] == 2 and r["career_tds"] == 4
 
@@ -93,3 +93,32 @@ def test_index_has_declared_layout(spark, sf001):
     df = player_index(spark, sf001)
     assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in PLAYER_INDEX.fields]
     assert df.where(F.col("player_id").isNull()).count() == 0
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_single_pass_rollups_equal_separate_rollups(spark, odd_dir, sf001):
+    from peerscore.sources.tables import read_table
+
+    for folder in (odd_dir, sf001):
+        stats = read_table(spark, folder, "season_stats")
+        # Types outside REG and POST, and players with only one of the two, must not change the result.
+        career = career_rollup(scoped_seasons(stats, "full", "REG"))
+        playoff = playoff_rollup(scoped_seasons(stats, "full", "POST"))
+        joined = career.join(playoff, "player_id", "full")
+        single = season_rollups(stats, "full")
+        assert single.columns == joined.columns
+        assert _rows(single) == _rows(joined)
+
+
+def test_single_pass_rollups_leave_missing_type_null(spark):
+    stats = _stats(spark, [("a", "POST", 2000, "T", 2, None, 10.0, None, 0, 1, 0, TS),
+                           ("b", "REG", 2001, "T", 3, None, None, None, 0, 0, 0, TS),
+                           ("c", "PRE", 2001, "T", 3, None, None, None, 0, 0, 0, TS)])
+    got = {r["player_id"]: r for r in season_rollups(stats).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["career_seasons"] is None and got["a"]["career_games"] is None and got["a"]["playoff_games"] == 2
+    assert got["a"]["playoff_rushing_yards"] == 10 and got["a"]["playoff_tds"] == 1
+    assert got["b"]["playoff_games"] is None and got["b"]["career_seasons"] == 1 and got["b"]["first_year"] == 2001
