@@ -75,7 +75,7 @@ def season_stats_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = feeds.merge_schema()
     feed = feeds.read_feed(spark, base_dir, "season_stats", SEASON_STATS)
     feeds.merge_stream(feed, f"{run}/table", f"{run}/checkpoint", schema)
-    return feeds.read_keyed_table(spark, f"{run}/table", schema)
+    return feeds.read_keyed_table(spark, f"{run}/table", schema, list(qa.STAT_KEY), combine=qa.latest_per_key)
 
 
 ERA_BUCKETS_SQL = """

@@ -11,8 +11,8 @@ from ..streaming import feeds
 
 def _run(spark: SparkSession, result: DataFrame, job: str, keys: list[str], schema, run_dir: str | None) -> DataFrame:
     run = run_dir or new_run_dir(spark, job)
-    feeds.run_upsert_stream(result, f"{run}/table", f"{run}/checkpoint", keys, schema)
-    return feeds.read_keyed_table(spark, f"{run}/table", schema)
+    feeds.run_upsert_stream(result, f"{run}/table", f"{run}/checkpoint", schema)
+    return feeds.read_keyed_table(spark, f"{run}/table", schema, keys)
 
 
 def stream_career_totals_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:

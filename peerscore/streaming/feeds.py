@@ -1,10 +1,11 @@
 """Streams over delivered tables: career totals, late deliveries, latest grades, keyed merges.
 
-Every stream is checkpointed; its results go to a keyed table that each
-micro-batch upserts (``foreachBatch``). A batch writes a new version of the
-table derived only from the previous version and the batch, under a folder
-named by the batch id, so a replayed batch rewrites the same version and a
-restart from the checkpoint neither loses nor double counts rows.
+Every stream is checkpointed; its results go to a keyed table. Each
+micro-batch (``foreachBatch``) writes only its own rows, under a folder named by
+the batch id, so a replayed batch rewrites the same folder and a restart from
+the checkpoint neither loses nor double counts rows. Reading the table reduces
+the committed batches to one row per key (latest batch, or the latest delivery
+for merged statistics).
 """
 
 from __future__ import annotations
@@ -30,65 +31,65 @@ def read_feed(spark: SparkSession, folder: str, table: str, schema: T.StructType
     )
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
+def _committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Batch folders of a keyed table whose write committed (they hold a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    versions = [
-        int(s.getPath().getName()[1:])
+        return []
+    return [
+        f"{table_dir}/{s.getPath().getName()}"
         for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        if s.isDirectory()
+        and s.getPath().getName().startswith("batch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     ]
-    return f"{table_dir}/v{max(versions)}" if versions else None
-
-
-def read_keyed_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The latest committed version of a keyed table (empty when none exists yet)."""
-    latest = _latest_version(spark, table_dir)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest)
 
 
-def upsert_writer(table_dir: str, keys: list[str], schema: T.StructType, combine: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function that upserts a batch of keyed rows into a versioned table.
+def batch_writer(table_dir: str, columns: list[str], reduce: Callable[[DataFrame], DataFrame] | None = None):
+    """A foreachBatch function writing each micro-batch's rows to the table's folder for that batch.
 
-    ``combine`` merges the previous table with the batch (default: batch rows
-    replace rows with the same key).
+    A replayed batch overwrites its own folder, so a restart neither loses nor
+    double counts rows, and a batch costs in proportion to the batch, not to the
+    table. ``reduce`` may shrink the batch first (for example to the latest row
+    per key).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _previous_version(spark, table_dir, batch_id)
-        old = spark.read.schema(schema).parquet(previous) if previous else spark.createDataFrame([], schema)
-        new = batch.select(*[f.name for f in schema.fields])
-        if combine is None:
-            batch_keys = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-            kept = old.join(batch_keys, [old[k].eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_anti")
-            merged = kept.unionByName(new)
-        else:
-            merged = combine(old.unionByName(new))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v{batch_id}")
+        rows = batch.select(*columns)
+        if reduce is not None:
+            rows = reduce(rows).select(*columns)
+        rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     return write
 
 
-def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [
-        int(s.getPath().getName()[1:])
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("v")
-        and int(s.getPath().getName()[1:]) < batch_id
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    return f"{table_dir}/v{max(versions)}" if versions else None
+def read_keyed_table(
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The keyed table over its committed batches (empty when none exists yet).
+
+    By default each key takes its row from the latest batch that holds it (the
+    batches of an update-mode aggregation carry whole new values). ``combine``
+    instead reduces all batch rows together. Either way it is one grouped
+    aggregate that combines map-side.
+    """
+    names = [f.name for f in schema.fields]
+    paths = _committed_batches(spark, table_dir)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(with_batch).option("basePath", table_dir).parquet(*paths)
+    if combine is not None:
+        return combine(rows.drop("batch")).select(*names)
+    rest = [c for c in names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_w"))
+    return latest.select(*keys, "_w.*").select(*names)
 
 
 def run_to_completion(query) -> None:
@@ -152,12 +153,12 @@ def latest_grades_stream(feed: DataFrame) -> DataFrame:
     ).select("player_id", "attribute_key", "grader", "g.rating", "g.graded_at")
 
 
-def run_upsert_stream(result: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str], schema: T.StructType) -> None:
-    """Run a streaming aggregation in update mode, upserting every batch into the keyed table."""
+def run_upsert_stream(result: DataFrame, table_dir: str, checkpoint_dir: str, schema: T.StructType) -> None:
+    """Run a streaming aggregation in update mode, writing every batch's changed keys to the keyed table."""
     query = (
         result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_writer(table_dir, keys, schema))
+        .foreachBatch(batch_writer(table_dir, [f.name for f in schema.fields]))
         .start()
     )
     run_to_completion(query)
@@ -177,7 +178,7 @@ def merge_stream(feed: DataFrame, table_dir: str, checkpoint_dir: str, schema: T
     deliveries = feed.where(F.col("season_type").isin("REG", "POST")).select(*[f.name for f in schema.fields])
     query = (
         deliveries.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_writer(table_dir, list(STAT_KEY), schema, combine=latest_per_key))
+        .foreachBatch(batch_writer(table_dir, [f.name for f in schema.fields], reduce=latest_per_key))
         .start()
     )
     run_to_completion(query)

@@ -53,3 +53,37 @@ def test_export_round_trip_and_a_tampered_copy(spark, odd_dir):
     assert sinks.reconcile(players, back, "gsis_id").count() == 0
     tampered = back.withColumn("weight", F.when(F.col("gsis_id") == players.first()["gsis_id"], F.lit(1.0)).otherwise(F.col("weight")))
     assert sorted(r["side"] for r in sinks.reconcile(players, tampered, "gsis_id").collect()) == ["extra", "missing"]
+
+
+def _split_feed(source_dir: str, parts: int = 3) -> tuple[str, str]:
+    """Two folders: the season table split into several files (the last repeating earlier rows), and it whole."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(source_dir, "season_stats.parquet"))
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    step = max(1, -(-table.num_rows // parts))
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(split, f"season_stats_{i}.parquet"))
+    # Redelivered rows arrive in a later batch.
+    pq.write_table(table.slice(0, min(step, table.num_rows)), os.path.join(split, f"season_stats_{parts}.parquet"))
+    pq.write_table(table, os.path.join(whole, "season_stats.parquet"))
+    return split, whole
+
+
+@pytest.mark.parametrize("source", ["odd_dir", "sf001"])
+def test_several_batches_equal_the_batch_result(spark, request, source):
+    from helpers import assert_matches_sql
+
+    from peerscore.plans import feed_jobs as fe
+
+    # The stream reads the split files one per batch; the SQL reads the whole table.
+    split, whole = _split_feed(request.getfixturevalue(source))
+    totals = st.stream_career_totals_job(spark, split)
+    assert_matches_sql(totals, st.STREAM_CAREER_TOTALS_SQL, whole)
+    late = st.stream_late_deliveries_job(spark, split)
+    # Every delivery counts, repeats included.
+    delivered = sum(spark.read.parquet(os.path.join(split, n)).count() for n in os.listdir(split))
+    assert sum(r["rows"] for r in late.collect()) == delivered
+    merged = fe.season_stats_merge_job(spark, split)
+    assert_matches_sql(merged, st.SEASON_STATS_MERGE_SQL, whole)
