@@ -28,6 +28,7 @@ from ..config import (
 from ..functions.positions import position_group
 from ..functions.sqltext import aggregate_sql, ident, select_sql, text
 from ..schemas import PLAYER_INDEX
+from ..session import cut_lineage
 from .percentiles import Metric, cohort_percentiles
 
 
@@ -110,6 +111,19 @@ def _profile_total_map_sql(weights) -> str:
     return "map(" + ", ".join(f"{text(p)}, {sum(attrs.values())}" for p, attrs in hund.items()) + ")"
 
 
+def _distinct_attributes_sql(weights: dict[str, dict[str, float]]) -> str:
+    """Aggregate counting the distinct attributes of a group.
+
+    Attribute names form a small fixed set, so each is one bit of a BIGINT and
+    the count is the number of bits set in their OR.
+    """
+    names = sorted({m.name for m in attribute_metrics()} | {"hof_flag"} | {a for attrs in weights.values() for a in attrs})
+    if len(names) > 63:
+        return "CAST(size(collect_set(attribute)) AS BIGINT)"
+    index = "map(" + ", ".join(f"{text(n)}, {i}" for i, n in enumerate(names)) + ")"
+    return f"CAST(bit_count(bit_or(shiftleft(1L, try_element_at({index}, attribute)))) AS BIGINT)"
+
+
 def weighted_scores(
     cohorted: DataFrame,
     cohort: str = "position",
@@ -151,17 +165,17 @@ def combine_points(
         F.broadcast(weights_frame(spark, weights)), ["profile", "attribute"]
     )
     c = ident(cohort)
+    # The carried columns are part of the row key's content, so grouping by them
+    # splits no group; every aggregate is fixed-width and runs in a hash aggregate.
     agg = aggregate_sql(
         weighted,
-        ["_row", cohort],
+        ["_row", cohort, *carry],
         [
-            *[f"first({ident(x)}) AS {ident(x)}" for x in carry],
             "sum(weight * points) AS _wp",
             "sum(weight) AS _w_seen",
             "count(1) AS _rows",
-            # At most one entry per attribute, so this set stays small.
-            "CAST(size(collect_set(attribute)) AS BIGINT) AS _attrs",
-            "first(cohort_n) AS _n",
+            f"{_distinct_attributes_sql(weights)} AS _attrs",
+            "max(cohort_n) AS _n",
         ],
     )
     # Repeated rows share a key: their summed points divide exactly by the copy count.
@@ -184,9 +198,18 @@ def combine_points(
     )
 
 
-def scoring_input(index: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT) -> DataFrame:
-    """Index rows that are scored: enough games, a cohort, and a cohort large enough."""
+def scoring_input(
+    index: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT, materialize: bool = False
+) -> DataFrame:
+    """Index rows that are scored: enough games, a cohort, and a cohort large enough.
+
+    With ``materialize`` the gated rows' source is written under the shared
+    checkpoint folder first: the gate reads its input twice (counts and rows), and
+    both reads then scan the written table instead of rebuilding the index.
+    """
     cohorted = with_cohort(min_games_filter(index, min_games))
+    if materialize:
+        cohorted = cut_lineage(cohorted, "scoring_input")
     return cohort_size_gate(cohorted, "position", min_cohort)
 
 

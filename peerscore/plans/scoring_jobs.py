@@ -12,7 +12,6 @@ from ..operators import overrides as ov
 from ..operators import scoring as sc
 from ..operators.percentiles import Metric, cohort_percentiles, probe_percentiles
 from ..schemas import PLAYER_INDEX, SCORES
-from ..session import cut_lineage
 from ..sources import curation
 from ..sources.tables import read_table
 from .index_jobs import player_index
@@ -89,7 +88,7 @@ def attribute_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weighted_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Computed legend scores of the modern index (no overrides)."""
-    cohorted = cut_lineage(sc.scoring_input(player_index(spark, base_dir, "full")))
+    cohorted = sc.scoring_input(player_index(spark, base_dir, "full"), materialize=True)
     return sc.weighted_scores(cohorted)
 
 
@@ -99,7 +98,7 @@ def curated_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_table(index: DataFrame, ents: DataFrame, historical: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT) -> DataFrame:
     """The whole scoring step over an index: computed scores, overrides, unmatched curated entries."""
-    computed = sc.weighted_scores(cut_lineage(sc.scoring_input(index, min_games, min_cohort))).drop("profile")
+    computed = sc.weighted_scores(sc.scoring_input(index, min_games, min_cohort, materialize=True)).drop("profile")
     manual = ov.manual_overrides(ents)
     scored = ov.apply_overrides(computed, manual, ov.historical_lookup(historical))
     return scored.unionByName(ov.unmatched_overrides(manual, scored)).select(*[f.name for f in SCORES.fields])
@@ -116,7 +115,7 @@ def score_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def override_precedence_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Computed scores with curated and historical overrides applied (no appended entries)."""
-    computed = sc.weighted_scores(cut_lineage(sc.scoring_input(scoring_index(spark, base_dir)))).drop("profile")
+    computed = sc.weighted_scores(sc.scoring_input(scoring_index(spark, base_dir), materialize=True)).drop("profile")
     manual = ov.manual_overrides(curated_entries(spark, base_dir))
     hist = ov.historical_lookup(read_table(spark, base_dir, "historical_players"))
     return ov.apply_overrides(computed, manual, hist)
@@ -124,7 +123,7 @@ def override_precedence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_overrides_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated entries whose player is not among the scored results, as appended score rows."""
-    computed = sc.weighted_scores(cut_lineage(sc.scoring_input(scoring_index(spark, base_dir)))).drop("profile")
+    computed = sc.weighted_scores(sc.scoring_input(scoring_index(spark, base_dir), materialize=True)).drop("profile")
     manual = ov.manual_overrides(curated_entries(spark, base_dir))
     hist = ov.historical_lookup(read_table(spark, base_dir, "historical_players"))
     return ov.unmatched_overrides(manual, ov.apply_overrides(computed, manual, hist))
