@@ -61,33 +61,43 @@ def orphan_stat_rows(stats: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def feed_quality_report(stats: DataFrame, players: DataFrame) -> DataFrame:
-    """Per season: rows, repeats, corrected keys, late rows, out-of-scope rows and orphan rows."""
+    """Per season: rows, repeats, corrected keys, late rows, out-of-scope rows and orphan rows.
+
+    The delivered rows are shuffled once, into one row per distinct whole row
+    with its copy count, and reduced to one summary per delivery key (player,
+    season, type, team). Every figure is aggregated from those summaries: the
+    key holds the season and player, and late and out-of-scope rows are counted
+    by copies. Both branches read the same whole-row aggregate, so Spark reuses
+    its exchange.
+    """
     by_row = _whole_row_counts(stats)
-    per_season_rows = by_row.groupBy("season").agg(
-        F.sum("copies").alias("rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
-        F.sum(F.when(F.col("loaded_at") > late_cutoff(F.col("season")), F.col("copies")).otherwise(0)).alias("late"),
-        F.sum(F.when(~F.coalesce(in_scope(), F.lit(False)), F.col("copies")).otherwise(0)).alias("out_of_scope"),
+    copies = F.col("copies")
+    per_key = by_row.groupBy(*STAT_KEY).agg(
+        F.sum(copies).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("loaded_at").alias("versions"),
+        F.sum(F.when(is_late(), copies).otherwise(0)).alias("late"),
+        F.sum(F.when(~F.coalesce(in_scope(), F.lit(False)), copies).otherwise(0)).alias("out_of_scope"),
     )
-    corrected = (
-        stats.groupBy(*STAT_KEY)
-        .agg(F.count_distinct("loaded_at").alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .groupBy("season")
-        .agg(F.count(F.lit(1)).alias("corrected_keys"))
+    per_season = per_key.groupBy("season").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("repeats"),
+        F.count_if(F.col("versions") > 1).alias("corrected_keys"),
+        F.sum("late").alias("late"),
+        F.sum("out_of_scope").alias("out_of_scope"),
     )
-    per_id = stats.groupBy("season", "player_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_key.groupBy("season", "player_id").agg(F.sum("rows").alias("_n"))
     orphans = (
         per_id.join(players.select(F.col("gsis_id").alias("player_id")), "player_id", "left_anti")
         .groupBy("season")
         .agg(F.sum("_n").alias("orphans"))
     )
-    out = per_season_rows.join(corrected, "season", "left").join(orphans, "season", "left")
+    out = per_season.join(orphans, "season", "left")
     return out.select(
         "season",
         F.col("rows").cast("bigint"),
         F.col("repeats").cast("bigint"),
-        F.coalesce(F.col("corrected_keys"), F.lit(0)).cast("bigint").alias("corrected_keys"),
+        F.col("corrected_keys").cast("bigint"),
         F.col("late").cast("bigint"),
         F.col("out_of_scope").cast("bigint"),
         F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
