@@ -58,10 +58,20 @@ def identity_clusters(players: DataFrame, max_rounds: int | None = None) -> Data
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"identity clusters did not converge within {max_rounds} rounds")
-        node_labels = links.join(labels, "gsis_id").groupBy("node").agg(F.min("label").alias("node_label"))
-        proposed = links.join(node_labels, "node").groupBy("gsis_id").agg(F.min("node_label").alias("proposed"))
-        updated = labels.join(proposed, "gsis_id", "left").select(
-            "gsis_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"), F.col("label").alias("_old")
+        # One round: each key node takes the smallest label of its players, then
+        # each player the smallest label of its key nodes (or keeps its own).
+        updated = links.sparkSession.sql(
+            """
+            WITH node_labels AS (
+              SELECT l.node, min(b.label) AS node_label FROM {links} l JOIN {labels} b ON l.gsis_id = b.gsis_id GROUP BY l.node
+            ), proposed AS (
+              SELECT l.gsis_id, min(n.node_label) AS proposed FROM {links} l JOIN node_labels n ON l.node = n.node GROUP BY l.gsis_id
+            )
+            SELECT b.gsis_id, least(b.label, coalesce(p.proposed, b.label)) AS label, b.label AS _old
+            FROM {labels} b LEFT JOIN proposed p ON b.gsis_id = p.gsis_id
+            """,
+            links=links,
+            labels=labels,
         )
         updated = cut_lineage(updated)
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()

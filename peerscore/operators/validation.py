@@ -7,68 +7,56 @@ every mistake is visible.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LEGEND_SCORE_RANGE, POSITION_TARGETS, TIER_RANGE
-from ..functions.sqltext import select_sql, text
+from ..functions.sqltext import aggregate_sql, select_sql, text
 from ..sources.curation import DOCUMENT_KEYS, ENTRY_KEYS
 from .joins import broadcast_if_small
 
 VIOLATION_COLUMNS = ("rule", "file", "entry_idx", "player_id", "message")
 
 
-def _required(keys) -> F.Column:
-    return F.array(*[F.lit(k) for k in keys])
+def _required_sql(keys) -> str:
+    return "array(" + ", ".join(text(k) for k in keys) + ")"
 
 
 def check_document_fields(docs: DataFrame) -> DataFrame:
     """One row per absent top-level key of a readable document (a key given as null is present)."""
-    return docs.where("readable").select(
-        F.col("file_name").alias("file"),
-        F.explode(F.array_except(_required(DOCUMENT_KEYS), F.col("keys"))).alias("field"),
+    return select_sql(
+        docs, ["file_name AS file", f"explode(array_except({_required_sql(DOCUMENT_KEYS)}, keys)) AS field"], where="readable"
     )
 
 
 def check_entry_fields(ents: DataFrame) -> DataFrame:
     """One row per absent required key of an entry."""
-    return ents.select(
-        F.col("file_name").alias("file"),
-        "entry_idx",
-        F.explode(F.array_except(_required(ENTRY_KEYS), F.col("entry_keys"))).alias("field"),
-    )
-
-
-def _score_ok() -> F.Column:
-    lo, hi = LEGEND_SCORE_RANGE
-    return F.coalesce(F.col("legend_score").between(lo, hi), F.lit(False))
-
-
-def _tier_ok() -> F.Column:
-    lo, hi = TIER_RANGE
-    return F.coalesce(F.col("tier").between(lo, hi), F.lit(False))
+    return select_sql(ents, ["file_name AS file", "entry_idx", f"explode(array_except({_required_sql(ENTRY_KEYS)}, entry_keys)) AS field"])
 
 
 def check_entry_ranges(ents: DataFrame) -> DataFrame:
     """One row per present score or tier that is not an integer in its range (text, decimals, booleans and null fail)."""
-    bad = F.array_compact(
-        F.array(
-            F.when(F.array_contains("entry_keys", "legend_score") & ~_score_ok(), F.lit("legend_score")),
-            F.when(F.array_contains("entry_keys", "tier") & ~_tier_ok(), F.lit("tier")),
-        )
+    (s_lo, s_hi), (t_lo, t_hi) = LEGEND_SCORE_RANGE, TIER_RANGE
+    score_ok = f"coalesce(legend_score BETWEEN {s_lo} AND {s_hi}, false)"
+    tier_ok = f"coalesce(tier BETWEEN {t_lo} AND {t_hi}, false)"
+    bad = (
+        "array_compact(array("
+        f"CASE WHEN array_contains(entry_keys, 'legend_score') AND NOT {score_ok} THEN 'legend_score' END, "
+        f"CASE WHEN array_contains(entry_keys, 'tier') AND NOT {tier_ok} THEN 'tier' END))"
     )
-    return ents.select(F.col("file_name").alias("file"), "entry_idx", "player_id", "score_text", F.explode(bad).alias("field"))
+    return select_sql(ents, ["file_name AS file", "entry_idx", "player_id", "score_text", f"explode({bad}) AS field"])
+
+
+# The entry's id as text: a string as written, another value as its JSON text, absent or null as ''.
+ENTRY_ID_TEXT = (
+    "CASE WHEN player_id_kind = 'STRING' THEN player_id "
+    "WHEN player_id_kind IS NULL OR player_id_kind = 'VOID' THEN '' ELSE player_id_raw END"
+)
 
 
 def entry_id_text() -> F.Column:
-    """The entry's id as text: a string as written, another value as its JSON text, absent or null as ''."""
-    return (
-        F.when(F.col("player_id_kind") == "STRING", F.col("player_id"))
-        .when(F.col("player_id_kind").isNull() | (F.col("player_id_kind") == "VOID"), F.lit(""))
-        .otherwise(F.col("player_id_raw"))
-    )
+    return F.expr(ENTRY_ID_TEXT)
 
 
 def check_unknown_ids(ents: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -78,7 +66,7 @@ def check_unknown_ids(ents: DataFrame, known_ids: DataFrame) -> DataFrame:
     (its scan is not shuffled when the entry ids are provably small); the
     entries then anti-join that small match.
     """
-    ids = ents.select(F.col("file_name").alias("file"), "entry_idx", entry_id_text().alias("player_id"))
+    ids = select_sql(ents, ["file_name AS file", "entry_idx", f"{ENTRY_ID_TEXT} AS player_id"])
     wanted = broadcast_if_small(ids.select("player_id").distinct())
     found = known_ids.join(wanted, "player_id", "left_semi").distinct()
     return ids.join(found, "player_id", "left_anti").select("file", "entry_idx", "player_id")
@@ -86,42 +74,37 @@ def check_unknown_ids(ents: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 def check_duplicate_ids(ents: DataFrame) -> DataFrame:
     """Ids listed more than once within or across files, with every (file, entry_idx) location sorted."""
-    located = ents.where(F.col("player_id").isNotNull() & (F.col("player_id") != ""))
-    return (
-        located.groupBy("player_id")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.sort_array(F.collect_list(F.struct(F.col("file_name").alias("file"), F.col("entry_idx")))).alias("locations"),
-        )
-        .where(F.col("occurrences") > 1)
+    located = ents.where("player_id IS NOT NULL AND player_id != ''")
+    counted = aggregate_sql(
+        located,
+        ["player_id"],
+        ["count(1) AS occurrences", "sort_array(collect_list(named_struct('file', file_name, 'entry_idx', entry_idx))) AS locations"],
     )
-
-
-def _targets_map() -> F.Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(POSITION_TARGETS.items())])
+    return counted.where("occurrences > 1")
 
 
 def check_declared_target(docs: DataFrame) -> DataFrame:
     """Documents of a position with a required target whose target_count is absent, null or different."""
-    required = F.try_element_at(_targets_map(), F.col("position")).cast("bigint")
-    return (
-        docs.where("readable")
-        .select(F.col("file_name").alias("file"), "position", "target_count", required.alias("required"))
-        .where(F.col("required").isNotNull() & ~F.col("target_count").eqNullSafe(F.col("required")))
+    targets = "map(" + ", ".join(f"{text(p)}, {int(t)}" for p, t in POSITION_TARGETS.items()) + ")"
+    required = select_sql(
+        docs,
+        ["file_name AS file", "position", "target_count", f"CAST(try_element_at({targets}, position) AS BIGINT) AS required"],
+        where="readable",
     )
+    return required.where("required IS NOT NULL AND NOT (target_count <=> required)")
 
 
 def check_entry_count(docs: DataFrame) -> DataFrame:
     """Documents whose entry count differs from a present, non-zero target_count."""
-    return (
-        docs.where("readable")
-        .where(F.col("target_count").isNotNull() & (F.col("target_count") != 0) & (F.col("entries") != F.col("target_count")))
-        .select(F.col("file_name").alias("file"), "target_count", "entries")
+    return select_sql(
+        docs,
+        ["file_name AS file", "target_count", "entries"],
+        where="readable AND target_count IS NOT NULL AND target_count != 0 AND entries != target_count",
     )
 
 
 def unreadable_files(docs: DataFrame) -> DataFrame:
-    return docs.where(~F.col("readable")).select(F.col("file_name").alias("file"), "status", "error")
+    return select_sql(docs, ["file_name AS file", "status", "error"], where="NOT readable")
 
 
 def _violation(df: DataFrame, rule: str, file="NULL", entry_idx="NULL", player_id="NULL", message="NULL") -> DataFrame:
