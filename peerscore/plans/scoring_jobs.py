@@ -80,7 +80,7 @@ def scoring_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attribute_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All 24 attribute percentiles and the Hall of Fame flag per scored index row (long form)."""
-    cohorted = sc.scoring_input(player_index(spark, base_dir, "full"), MIN_GAMES, 1)
+    cohorted = sc.scoring_input(player_index(spark, base_dir, "full"), MIN_GAMES, 1, materialize=True)
     keyed = cohorted.withColumn("_row", sc.row_key([c for c in cohorted.columns if c != "position"]))
     long = sc.attribute_scores(keyed, ["_row", "player_id"], "position")
     return long.select("player_id", F.col("position").alias("position_group"), "attribute", "value", F.col("pct").alias("score"))

@@ -129,3 +129,32 @@ def test_defaults_keep_explicit_nulls(spark):
     assert first["justification"] == "Manual curation" and first["position"] == "Unknown"
     winner = ov.manual_overrides(ents).first()
     assert winner["file"] == "b_legends.yaml" and winner["full_name"] == "Later"
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sf001"])
+def test_attribute_scores_job_matches_brute_force(spark, request, folder):
+    from collections import defaultdict
+
+    from peerscore.config import RANKED_ATTRIBUTES, UNDRAFTED_PICK, UNDRAFTED_SCORE
+    from peerscore.plans.scoring_jobs import attribute_scores_job
+
+    rows = attribute_scores_job(spark, request.getfixturevalue(folder)).collect()
+    higher = {name: h for name, _, h in RANKED_ATTRIBUTES}
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r["position_group"], r["attribute"])].append(r)
+    for (_, attribute), members in groups.items():
+        n = len(members)
+        values = [m["value"] for m in members]
+        for m in members:
+            v = m["value"]
+            if attribute == "hof_flag":
+                expected = 100.0 if v == 1.0 else 0.0
+            elif v is None:
+                expected = 50.0
+            elif attribute == "draft_pick" and v == UNDRAFTED_PICK:
+                expected = float(UNDRAFTED_SCORE)
+            else:
+                worse = sum(1 for x in values if x is not None and (x < v if higher[attribute] else x > v))
+                expected = 100.0 * worse / n
+            assert m["score"] == pytest.approx(expected, abs=1e-9), (attribute, m)
