@@ -102,10 +102,9 @@ def selection_funnel(index: DataFrame, scores: DataFrame, selection: DataFrame,
         [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("stage").alias("breakdown"), F.lit(name).alias("key"), F.lit(i).alias("_ord"), "rows")
          for i, (name, df) in enumerate(stages)],
     )
-    first = counts.where(F.col("_ord") == 0).select(F.col("rows").alias("_first"), F.lit(1).alias("_k"))
-    stage_rows = counts.withColumn("_k", F.lit(1)).join(first, "_k").select(
-        "breakdown", "key", "rows", F.try_divide(F.col("rows"), F.col("_first")).alias("retention")
-    )
+    # The first stage's count as a scalar subquery: no join is needed to divide by it.
+    first = counts.where(F.col("_ord") == 0).select("rows").scalar()
+    stage_rows = counts.select("breakdown", "key", "rows", F.try_divide(F.col("rows"), first).alias("retention"))
     by_pos = selection.groupBy(F.col("position").alias("key")).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("position").alias("breakdown"), "key", "rows", F.lit(None).cast("double").alias("retention")
     )

@@ -65,3 +65,19 @@ def test_manifest_covers_every_player_once(spark):
     # The best historical player left over takes the one flex place.
     assert status["HOF-1930-003"] == "flex"
     assert status["a1"] == "missed" and status["c1"] == "missed"
+
+
+def test_selection_funnel_counts_and_retention(spark):
+    index = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "player_id STRING")
+    scores = spark.createDataFrame([("a", "QB"), ("b", "WR"), ("c", "QB")], "player_id STRING, position STRING")
+    selection = spark.createDataFrame([("a", "QB"), ("c", "QB")], "player_id STRING, position STRING")
+    eras = spark.createDataFrame([("a", "1990s"), ("c", None)], "player_id STRING, era STRING")
+    got = {(r["breakdown"], r["key"]): (r["rows"], r["retention"]) for r in se.selection_funnel(index, scores, selection, eras).collect()}
+    assert got == {
+        ("stage", "index"): (4, 1.0),
+        ("stage", "scored"): (3, 0.75),
+        ("stage", "selected"): (2, 0.5),
+        ("position", "QB"): (2, None),
+        ("era", "1990s"): (1, None),
+        ("era", None): (1, None),
+    }
