@@ -14,7 +14,7 @@ from ..operators import identity as idn
 from ..operators import normalize as nm
 from ..operators import selection as se
 from ..schemas import PLAYERS
-from ..session import new_run_dir
+from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
 from .index_jobs import player_index
@@ -61,12 +61,14 @@ def selection_funnel_job(spark: SparkSession, base_dir: str, quota_set: str = "s
 
 def qualification_paths_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tenure = hi.team_history(read_table(spark, base_dir, "rosters"))
-    return se.qualification_paths(player_index(spark, base_dir), tenure)
+    # The index feeds two branches (position ranks and flags); write it once.
+    return se.qualification_paths(cut_lineage(player_index(spark, base_dir), "player_index"), tenure)
 
 
 def rank_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     peaks = hi.peak_window(read_table(spark, base_dir, "season_stats", nan_to_null_values=False))
-    return se.rank_score(player_index(spark, base_dir), peaks)
+    # The index feeds two branches (scores and their position groups); write it once.
+    return se.rank_score(cut_lineage(player_index(spark, base_dir), "player_index"), peaks)
 
 
 def approx_cohort_percentile_job(spark: SparkSession, base_dir: str) -> DataFrame:
