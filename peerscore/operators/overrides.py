@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sqltext import select_sql, text
 from ..config import (
     COMPUTED_JUSTIFICATION,
     CURATION_DEFAULT_JUSTIFICATION,
@@ -43,23 +44,24 @@ def override_last_wins(ents: DataFrame) -> DataFrame:
     return winner.select("player_id", "w.*")
 
 
-def _has(key: str) -> F.Column:
-    return F.array_contains(F.col("entry_keys"), key)
-
-
 def with_defaults(entries_df: DataFrame) -> DataFrame:
     """Absent keys take the documented defaults; a key given as null stays null."""
-    return entries_df.select(
-        F.col("file_name").alias("file"),
-        "entry_idx",
-        "player_id",
-        F.when(_has("full_name"), F.col("full_name"))
-        .otherwise(F.concat(F.lit("Unknown Player ("), F.col("player_id"), F.lit(")")))
-        .alias("full_name"),
-        F.when(_has("legend_score"), F.col("legend_score")).otherwise(F.lit(CURATION_DEFAULT_SCORE)).cast("bigint").alias("legend_score"),
-        F.when(_has("tier"), F.col("tier")).otherwise(F.lit(CURATION_DEFAULT_TIER)).cast("bigint").alias("tier"),
-        F.when(_has("justification"), F.col("justification")).otherwise(F.lit(CURATION_DEFAULT_JUSTIFICATION)).alias("justification"),
-        F.when(F.col("file_has_position"), F.col("file_position")).otherwise(F.lit(CURATION_DEFAULT_POSITION)).alias("position"),
+
+    def given(key: str, value: str, default: str) -> str:
+        return f"CASE WHEN array_contains(entry_keys, {text(key)}) THEN {value} ELSE {default} END"
+
+    return select_sql(
+        entries_df,
+        [
+            "file_name AS file",
+            "entry_idx",
+            "player_id",
+            given("full_name", "full_name", "concat('Unknown Player (', player_id, ')')") + " AS full_name",
+            f"CAST({given('legend_score', 'legend_score', str(CURATION_DEFAULT_SCORE))} AS BIGINT) AS legend_score",
+            f"CAST({given('tier', 'tier', str(CURATION_DEFAULT_TIER))} AS BIGINT) AS tier",
+            given("justification", "justification", text(CURATION_DEFAULT_JUSTIFICATION)) + " AS justification",
+            f"CASE WHEN file_has_position THEN file_position ELSE {text(CURATION_DEFAULT_POSITION)} END AS position",
+        ],
     )
 
 
@@ -85,32 +87,32 @@ def apply_overrides(computed: DataFrame, manual: DataFrame, historical_names: Da
     flags, not NULL tests, decide the branch, so a curated entry with an
     explicit null score still wins.
     """
-    m = manual.select(
-        "player_id",
-        F.lit(True).alias("_manual"),
-        F.col("legend_score").alias("_m_score"),
-        F.col("tier").alias("_m_tier"),
-        F.col("justification").alias("_m_just"),
-    )
-    h = historical_names.select("player_id", F.lit(True).alias("_hist"), F.col("full_name").alias("_h_name"))
-    j = computed.join(m, "player_id", "left").join(h, "player_id", "left")
-    is_m = F.coalesce(F.col("_manual"), F.lit(False))
-    is_h = F.coalesce(F.col("_hist"), F.lit(False)) & ~is_m
-    return j.select(
-        "player_id",
-        F.when(is_h, F.col("_h_name")).otherwise(F.col("full_name")).alias("full_name"),
-        "position",
-        F.when(is_m, F.col("_m_score").cast("double"))
-        .when(is_h, F.lit(float(HISTORICAL_SCORE)))
-        .otherwise(F.col("legend_score"))
-        .alias("legend_score"),
-        F.when(is_m | is_h, F.lit(1)).otherwise(F.lit(2)).alias("source_tier"),
-        (is_m | is_h).alias("is_manually_curated"),
-        F.when(is_m, F.col("_m_tier").cast("int")).alias("curation_tier"),
-        F.when(is_m, F.col("_m_just"))
-        .when(is_h, F.lit(HISTORICAL_JUSTIFICATION))
-        .otherwise(F.lit(COMPUTED_JUSTIFICATION))
-        .alias("justification"),
+    return computed.sparkSession.sql(
+        f"""
+        WITH joined AS (
+          SELECT c.player_id, c.full_name, c.position, c.legend_score,
+                 m.player_id IS NOT NULL AS is_m,
+                 h.player_id IS NOT NULL AND m.player_id IS NULL AS is_h,
+                 m.legend_score AS m_score, m.tier AS m_tier, m.justification AS m_just, h.full_name AS h_name
+          FROM {{computed}} c
+          LEFT JOIN {{manual}} m ON c.player_id = m.player_id
+          LEFT JOIN {{historical}} h ON c.player_id = h.player_id
+        )
+        SELECT player_id,
+               CASE WHEN is_h THEN h_name ELSE full_name END AS full_name,
+               position,
+               CASE WHEN is_m THEN CAST(m_score AS DOUBLE) WHEN is_h THEN {float(HISTORICAL_SCORE)!r}D ELSE legend_score END
+                 AS legend_score,
+               CASE WHEN is_m OR is_h THEN 1 ELSE 2 END AS source_tier,
+               is_m OR is_h AS is_manually_curated,
+               CASE WHEN is_m THEN CAST(m_tier AS INT) END AS curation_tier,
+               CASE WHEN is_m THEN m_just WHEN is_h THEN {text(HISTORICAL_JUSTIFICATION)} ELSE {text(COMPUTED_JUSTIFICATION)} END
+                 AS justification
+        FROM joined
+        """,
+        computed=computed,
+        manual=manual,
+        historical=historical_names,
     )
 
 
