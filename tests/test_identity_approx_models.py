@@ -128,3 +128,27 @@ def test_impute_reproduces_least_squares(spark, sf01):
         b, a = np.polyfit(fit["height"], fit["weight"], 1)
         for _, r in grp[grp["weight"].isna() & grp["height"].notna()].iterrows():
             assert got[r["gsis_id"]] == pytest.approx(a + b * r["height"], rel=1e-6)
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    import datetime as dt
+
+    from peerscore.operators.identity import identity_clusters
+    from peerscore.schemas import PLAYERS
+
+    # Made-up players: p9-p8 share a name and birth date, p8-p7 a second id, p7-p6 a name and
+    # birth date, and so on, so the smallest id needs several rounds to reach the far end.
+    day = dt.date(1980, 1, 1)
+    rows = []
+    for i in range(9, 1, -1):
+        pair = (9 - i) // 2
+        pfr = f"X{(10 - i) // 2}" if i < 9 else None
+        rows.append((f"p{i}", pfr, f"Name {pair}", None, None, day, None, None, None, None, None))
+    rows.append(("q1", None, "Alone", None, None, day, None, None, None, None, None))
+    players = spark.createDataFrame(rows, PLAYERS)
+    got = {r["gsis_id"]: (r["cluster_id"], r["size"]) for r in identity_clusters(players).collect()}
+    chain = [f"p{i}" for i in range(2, 10)]
+    assert {got[p] for p in chain} == {("p2", 8)}
+    assert got["q1"] == ("q1", 1)
+    with pytest.raises(RuntimeError):
+        identity_clusters(players, max_rounds=1)
