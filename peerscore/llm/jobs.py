@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.llm import bpe
+from peerscore.llm import bpe, decontaminate, line_dedup, line_quality, simhash
 from peerscore.session import ship_package
 
 
@@ -46,3 +46,27 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def token_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     return token_digests(table(spark, base_dir, "documents"), word_tokenizer())
+
+
+def text_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures and verdict of every document; the line labels are learnt from the quality marks."""
+    docs = table(spark, base_dir, "documents")
+    labeller = line_quality.train_labeller(docs, table(spark, base_dir, "labels"))
+    return line_quality.quality(docs, labeller).select("doc_id", "quality.*")
+
+
+def spread_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that many sources repeat, and how many lines it lost."""
+    return line_dedup.drop_spread_lines(table(spark, base_dir, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate class of every document."""
+    return simhash.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents hold: one row per document and item."""
+    items = decontaminate.split_items(table(spark, base_dir, "benchmark"))
+    found = decontaminate.with_leaks(table(spark, base_dir, "documents"), items)
+    return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
