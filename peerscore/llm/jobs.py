@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.llm import bpe, decontaminate, line_dedup, line_quality, simhash
+from peerscore.llm import bpe, decontaminate, line_dedup, line_quality, quality_classifier, simhash, url_filter, warc
 from peerscore.session import ship_package
 
 
@@ -24,12 +25,15 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@F.arrow_udf("string")
-def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    import hashlib
+def ids_sha256(ids: Column) -> Column:
+    """Digest of each id list as little-endian unsigned 32-bit integers, in hex."""
 
-    for lists in batches:
-        yield pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists])
+    @F.arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists], pa.string())
+
+    return digest(ids)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -38,7 +42,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
+        ids_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -70,3 +74,32 @@ def benchmark_leaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     items = decontaminate.split_items(table(spark, base_dir, "benchmark"))
     found = decontaminate.with_leaks(table(spark, base_dir, "documents"), items)
     return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def url_verdicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the URL of every page."""
+    rules = [
+        ("org", "/", "allow"),
+        ("example.org", "/es/", "block"),
+        ("example.org", "/en/1", "block"),
+        ("com", "/fr/", "allow"),
+        ("com", "/de/", "block"),
+    ]
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    found = url_filter.judge_urls(table(spark, base_dir, "pages").select("page_id", "url"), listed)
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_archives_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to compressed archives and return what these hold, record by record."""
+    found = warc.read_archives(warc.write_archives(table(spark, base_dir, "pages")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the ids, by checksum, is never learnt from."""
+    docs = table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality_classifier.train(docs, table(spark, base_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
