@@ -10,7 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.llm import bpe, decontaminate, line_dedup, line_quality, quality_classifier, simhash, url_filter, warc
+from peerscore.llm import (
+    bpe,
+    decontaminate,
+    line_dedup,
+    line_quality,
+    ngram_lm,
+    quality_classifier,
+    simhash,
+    url_filter,
+    warc,
+)
 from peerscore.session import ship_package
 
 
@@ -103,3 +113,11 @@ def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_classifier.train(docs, table(spark, base_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_likelihood_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids, by checksum, is never learnt from."""
+    docs = table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = ngram_lm.score(docs.select("doc_id", "text", (~held_out).alias("train")))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])

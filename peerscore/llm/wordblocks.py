@@ -54,13 +54,15 @@ def word_blocks(
     *,
     fold_case: bool = False,
     end: bytes | None = None,
+    counted: Callable[[object], bool] | None = None,
 ) -> DataFrame:
     """Write the texts as blocks of word codes and return the table.
 
     Columns: block, ids (the texts' ids, in order), sizes (words per text),
-    codes (packed), parts (bucket, size, words: the distinct words; codes
-    number them through all parts). A null text has no words. `fold_case`
-    lowers A-Z; `end` is appended to every text as a last word.
+    codes (packed), parts (bucket, size, words, counts: the distinct words;
+    codes number them through all parts). A null text has no words. `fold_case`
+    lowers A-Z; `end` is appended to every text as a last word. With `counted`,
+    counts has how often the words stand in texts whose id it accepts.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType(
@@ -77,6 +79,7 @@ def word_blocks(
                             T.StructField("bucket", T.IntegerType()),
                             T.StructField("size", T.IntegerType()),
                             T.StructField("words", T.BinaryType()),
+                            T.StructField("counts", T.BinaryType()),
                         ]
                     )
                 ),
@@ -96,8 +99,17 @@ def word_blocks(
             new[order] = np.arange(len(words), dtype=np.uint32)
             old = np.concatenate(codes) if codes else np.empty(0, np.uint32)
             ends = np.cumsum(np.bincount(bucket, minlength=buckets)) if words else np.zeros(buckets, np.int64)
+            counts = None
+            if counted:
+                own = np.repeat(np.fromiter(map(counted, ids), bool, len(ids)), sizes)
+                counts = np.bincount(new[old[own]], minlength=len(words)).astype(np.uint32)
             parts = [
-                {"bucket": b, "size": int(hi - lo), "words": pack_words([words[i] for i in order[lo:hi]])}
+                {
+                    "bucket": b,
+                    "size": int(hi - lo),
+                    "words": pack_words([words[i] for i in order[lo:hi]]),
+                    "counts": None if counts is None else pack(counts[lo:hi]),
+                }
                 for b, (lo, hi) in enumerate(zip([0, *ends[:-1]], ends, strict=True))
                 if hi > lo
             ]
@@ -107,7 +119,7 @@ def word_blocks(
         arrow = None
         for batch in batches:
             if arrow is None:
-                part = pa.struct([("bucket", pa.int32()), ("size", pa.int32()), ("words", pa.binary())])
+                part = pa.struct([("bucket", pa.int32()), ("size", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())])
                 arrow = pa.schema(
                     [
                         ("block", pa.int64()),
@@ -137,7 +149,7 @@ def word_blocks(
 
 
 def distinct_words(blocks: DataFrame, buckets: int) -> DataFrame:
-    """The blocks' distinct words as rows (block, bucket, size, words), a bucket's rows in one task."""
+    """The blocks' distinct words as rows (block, bucket, size, words, counts), a bucket's rows in one task."""
     return blocks.select("block", F.explode("parts").alias("p")).select("block", "p.*").repartition(buckets, "bucket")
 
 
