@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscore.llm.wordblocks import distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
+from peerscore.llm.wordblocks import code_places, distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
 
 
 def _tokenizer(vocabulary: str):
@@ -71,7 +71,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         sizes = np.concatenate([np.empty(0, np.uint32), *(unpack(a["sizes"], "u4") for a in answers)]).astype(np.int64)
         ids = np.concatenate([np.empty(0, np.uint32), *(unpack(a["ids"], "u4") for a in answers)])
         of_words = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(ids.view(np.int32)))
-        codes = unpack(block["codes"], "u4")
+        codes = code_places(block)[unpack(block["codes"], "u4")]
         before = np.r_[0, np.cumsum(sizes[codes])]
         ends = before[np.r_[0, np.cumsum(np.array(block["sizes"], np.int64))]]
         values = of_words.take(pa.array(codes)).flatten()
@@ -87,6 +87,30 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     return with_answers(blocks, encoded, schema, assemble)
 
 
+def piece_table(tokenizer_file: str) -> list[str | None]:
+    """The piece of every id, special tokens included, for tokenizers that decode by joining pieces with a space."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = _tokenizer(file.read())
+    if tokenizer.decoder is not None:
+        raise ValueError("this tokenizer has a decoder; only those that join pieces by a space are decoded here")
+    by_id = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+    return [by_id.get(i) for i in range(max(by_id) + 1)]
+
+
+def texts_of(lists: pa.ListArray, pieces: list[str | None], rows: int = 128) -> Iterator[pa.StringArray]:
+    """The texts of id lists, some rows at a time: ids are joined to their pieces, those without one are left out."""
+    table = pa.array([*pieces, None], pa.string())
+    outside = len(table) - 1
+    for lo in range(0, len(lists), rows):
+        part = lists.slice(lo, rows)
+        ids = part.flatten().to_numpy(zero_copy_only=False)
+        found = table.take(pa.array(np.where((ids >= 0) & (ids < outside), ids, outside)))
+        kept = np.r_[0, np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))]
+        ends = kept[np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())]]
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.drop_null()), " ")
+        yield pc.if_else(part.is_valid(), joined, None)
+
+
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of each id list, special tokens included, as column `text_col`.
 
@@ -94,23 +118,11 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_c
     space. Ids outside the vocabulary are left out; a null list gives a null.
     The table of pieces is as large as the vocabulary file, so every task has it.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = _tokenizer(file.read())
-    if tokenizer.decoder is not None:
-        raise ValueError("this tokenizer has a decoder; only those that join pieces by a space are decoded here")
-    by_id = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    shared = encoded.sparkSession.sparkContext.broadcast([by_id.get(i) for i in range(max(by_id) + 1)])
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_file))
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array([*shared.value, None], pa.string())
-        outside = len(pieces) - 1
         for lists in batches:
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            found = pieces.take(pa.array(np.where((ids >= 0) & (ids < outside), ids, outside)))
-            kept = np.r_[0, np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))]
-            ends = kept[np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]]
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.drop_null()), " ")
-            yield pc.if_else(lists.is_valid(), joined, None)
+            yield pa.concat_arrays([pa.array([], pa.string()), *texts_of(lists, shared.value)])
 
     return encoded.withColumn(text_col, texts(F.col(ids_col)))

@@ -7,7 +7,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscore.llm import (
@@ -35,25 +35,23 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def ids_sha256(ids: Column) -> Column:
-    """Digest of each id list as little-endian unsigned 32-bit integers, in hex."""
-
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists], pa.string())
+def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Encode and decode every text; return the token count and digests of both directions per document.
 
-    return digest(ids)
+    Ids are digested as little-endian unsigned 32-bit integers, texts as UTF-8.
+    """
+    pieces = docs.sparkSession.sparkContext.broadcast(bpe.piece_table(tokenizer_file))
 
+    @F.arrow_udf("struct<ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists]
+            texts = [hashlib.sha256(x.as_buffer()).hexdigest() for part in bpe.texts_of(lists, pieces.value) for x in part]
+            yield pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in (ids, texts)], ["ids_sha256", "decoded_sha256"])
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode every text; return counts and digests of both directions per document."""
-    decoded = bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    encoded = bpe.encode(docs, tokenizer_file)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests("ids").alias("d")).select(
+        "doc_id", "n_tokens", "d.*"
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from peerscore.llm.elias_fano import PairTrie
-from peerscore.llm.wordblocks import distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
+from peerscore.llm.wordblocks import code_places, distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
 from peerscore.session import cut_lineage
 
 #: The token after every text; no word has a space.
@@ -58,7 +58,7 @@ def _pairs(block: dict, words: list[dict], shards: int) -> tuple[np.ndarray, np.
     The first word of a text follows the end of another one. The shard depends
     on both words, so that pairs of a frequent word are spread over all shards.
     """
-    codes = unpack(block["codes"], "u4").astype(np.int64)
+    codes = code_places(block)[unpack(block["codes"], "u4")]
     n = sum(w["size"] for w in words)
     keys, of_token = np.unique(np.r_[codes[-1:], codes[:-1]] * n + codes, return_inverse=True)
     first, second = np.divmod(keys, max(1, n))

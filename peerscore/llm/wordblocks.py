@@ -8,6 +8,7 @@ position. Words are runs of characters other than ASCII white space.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscore.session import cut_lineage
+from peerscore.session import new_run_dir
 
 #: Words of a block at most, unless a single text has more. Sets the memory of a task.
 BLOCK_WORDS = 2_000_000
@@ -59,8 +60,8 @@ def word_blocks(
     """Write the texts as blocks of word codes and return the table.
 
     Columns: block, ids (the texts' ids, in order), sizes (words per text),
-    codes (packed), parts (bucket, size, words, counts: the distinct words;
-    codes number them through all parts). A null text has no words. `fold_case`
+    codes (packed; frequent words have small ones), order (packed: the code of
+    each distinct word, through all parts), parts (bucket, size, words, counts). A null text has no words. `fold_case`
     lowers A-Z; `end` is appended to every text as a last word. With `counted`,
     counts has how often the words stand in texts whose id it accepts.
     """
@@ -71,6 +72,7 @@ def word_blocks(
             T.StructField("ids", T.ArrayType(id_type)),
             T.StructField("sizes", T.ArrayType(T.IntegerType())),
             T.StructField("codes", T.BinaryType()),
+            T.StructField("order", T.BinaryType()),
             T.StructField(
                 "parts",
                 T.ArrayType(
@@ -93,27 +95,35 @@ def word_blocks(
 
         def block() -> pa.RecordBatch:
             words = list(seen)
+            found = np.concatenate(codes) if codes else np.empty(0, np.uint32)
             bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
-            order = np.argsort(bucket, kind="stable")
-            new = np.empty(len(words), np.uint32)
-            new[order] = np.arange(len(words), dtype=np.uint32)
-            old = np.concatenate(codes) if codes else np.empty(0, np.uint32)
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets)) if words else np.zeros(buckets, np.int64)
+            by_count = np.argsort(-np.bincount(found, minlength=len(words)), kind="stable")
+            code = np.empty(len(words), np.uint32)
+            code[by_count] = np.arange(len(words), dtype=np.uint32)
+            order = by_count[np.argsort(bucket[by_count], kind="stable")]
             counts = None
             if counted:
                 own = np.repeat(np.fromiter(map(counted, ids), bool, len(ids)), sizes)
-                counts = np.bincount(new[old[own]], minlength=len(words)).astype(np.uint32)
+                counts = np.bincount(found[own], minlength=len(words)).astype(np.uint32)
+            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
             parts = [
                 {
                     "bucket": b,
                     "size": int(hi - lo),
                     "words": pack_words([words[i] for i in order[lo:hi]]),
-                    "counts": None if counts is None else pack(counts[lo:hi]),
+                    "counts": None if counts is None else pack(counts[order[lo:hi]]),
                 }
                 for b, (lo, hi) in enumerate(zip([0, *ends[:-1]], ends, strict=True))
                 if hi > lo
             ]
-            row = {"block": [first + n], "ids": [ids], "sizes": [sizes], "codes": [pack(new[old])], "parts": [parts]}
+            row = {
+                "block": [first + n],
+                "ids": [ids],
+                "sizes": [sizes],
+                "codes": [pack(code[found])],
+                "order": [pack(code[order])],
+                "parts": [parts],
+            }
             return pa.RecordBatch.from_pydict(row, schema=arrow)
 
         arrow = None
@@ -126,6 +136,7 @@ def word_blocks(
                         ("ids", pa.list_(batch.schema.types[0])),
                         ("sizes", pa.list_(pa.int32())),
                         ("codes", pa.binary()),
+                        ("order", pa.binary()),
                         ("parts", pa.list_(part)),
                     ]
                 )
@@ -145,7 +156,11 @@ def word_blocks(
             yield block()
 
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return cut_lineage(texts.mapInArrow(blocks, schema), "word_blocks")
+    spark, name = docs.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    # Bucketed by block, so that answers come to the codes and these are never shuffled.
+    table = texts.mapInArrow(blocks, schema).write.bucketBy(buckets, "block").option("path", new_run_dir(spark, "word_blocks"))
+    table.saveAsTable(name)
+    return spark.table(name)
 
 
 def distinct_words(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -156,10 +171,21 @@ def distinct_words(blocks: DataFrame, buckets: int) -> DataFrame:
 def with_answers(
     blocks: DataFrame, answers: DataFrame, schema: str | T.StructType, assemble: Callable[[dict, list[dict]], pa.Table]
 ) -> DataFrame:
-    """Bring each block and the answers to its words together: `assemble` gets the block and its answers by bucket."""
+    """Bring each block and the answers to its words together: `assemble` gets the block and its answers by bucket.
+
+    Answers to words stand in the order of the block's parts; `code_places` leads from a code to its answer.
+    """
 
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
         return assemble(left.to_pylist()[0], right.sort_by("bucket").to_pylist())
 
     found = answers.groupBy("block")
     return blocks.drop("parts").groupBy("block").cogroup(found).applyInArrow(join, schema)
+
+
+def code_places(block: dict) -> np.ndarray:
+    """For every code of a block the place of its word in the order of the parts."""
+    order = unpack(block["order"], "u4")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
