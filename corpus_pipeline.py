@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
-    return bpe.decode(bpe.encode(docs, word_tokenizer()), word_tokenizer())
+    return bpe.round_trip(docs, word_tokenizer())
 
 
 STAGES = [

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from peerscore.llm.wordblocks import code_places, distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
 
@@ -26,7 +28,15 @@ def _tokenizer(vocabulary: str):
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    add: Callable[[pa.ListArray], dict[str, pa.Array]] | None = None,
+    added: str = "",
+    drop_ids: bool = False,
+) -> DataFrame:
     """Token ids of every text: one row (`id_col`, ids) per row of `docs`, repeated and null ids included.
 
     The ids are those of the tokenizer applied to the whole text without added
@@ -37,6 +47,9 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     Each task codes its texts as a block of word numbers. The distinct words go
     to hash buckets, where each is encoded once; the ids return to the blocks
     by position. A task holds one bucket's or one block's words.
+
+    `add` makes further columns, named and typed in `added`, from the id lists
+    where they arise; with `drop_ids` only these are returned.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
@@ -75,15 +88,14 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         before = np.r_[0, np.cumsum(sizes[codes])]
         ends = before[np.r_[0, np.cumsum(np.array(block["sizes"], np.int64))]]
         values = of_words.take(pa.array(codes)).flatten()
-        return pa.table(
-            {id_col: pa.array(block["ids"], key), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
-        )
-
-    from pyspark.sql.pandas.types import to_arrow_type
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        columns = {id_col: pa.array(block["ids"], key), "ids": lists, **(add(lists) if add else {})}
+        return pa.table({name: columns[name] for name in schema.names})
 
+    ids_field = [] if drop_ids else [T.StructField("ids", T.ArrayType(T.IntegerType()))]
+    schema = T.StructType([docs.schema[id_col], *ids_field, *(T.StructType.fromDDL(added) if added else [])])
     key = to_arrow_type(docs.schema[id_col].dataType)
     encoded = distinct_words(blocks, buckets).mapInArrow(encode_words, "block long, bucket int, sizes binary, ids binary")
-    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return with_answers(blocks, encoded, schema, assemble)
 
 
@@ -97,7 +109,7 @@ def piece_table(tokenizer_file: str) -> list[str | None]:
     return [by_id.get(i) for i in range(max(by_id) + 1)]
 
 
-def texts_of(lists: pa.ListArray, pieces: list[str | None], rows: int = 128) -> Iterator[pa.StringArray]:
+def texts_of(lists: pa.ListArray, pieces: list[str | None], rows: int = 32) -> Iterator[pa.StringArray]:
     """The texts of id lists, some rows at a time: ids are joined to their pieces, those without one are left out."""
     table = pa.array([*pieces, None], pa.string())
     outside = len(table) - 1
@@ -126,3 +138,30 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_c
             yield pa.concat_arrays([pa.array([], pa.string()), *texts_of(lists, shared.value)])
 
     return encoded.withColumn(text_col, texts(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token ids of every text and the text that these decode to: (doc_id, ids, decoded)."""
+    shared = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer_file))
+
+    def decoded(lists: pa.ListArray) -> dict[str, pa.Array]:
+        return {"decoded": pa.concat_arrays([pa.array([], pa.string()), *texts_of(lists, shared.value)])}
+
+    return encode(docs, tokenizer_file, add=decoded, added="decoded string")
+
+
+def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token count and digests of both directions for every text: (doc_id, n_tokens, ids_sha256, decoded_sha256).
+
+    Ids are digested as little-endian unsigned 32-bit integers, decoded texts as UTF-8.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer_file))
+
+    def digest(lists: pa.ListArray) -> dict[str, pa.Array]:
+        ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists]
+        texts = [hashlib.sha256(x.as_buffer()).hexdigest() for part in texts_of(lists, shared.value) for x in part]
+        sizes = pc.list_value_length(lists).cast(pa.int64())
+        return {"n_tokens": sizes, "ids_sha256": pa.array(ids, pa.string()), "decoded_sha256": pa.array(texts, pa.string())}
+
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode(docs, tokenizer_file, add=digest, added=added, drop_ids=True)

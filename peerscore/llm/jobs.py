@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,29 +32,9 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode every text; return the token count and digests of both directions per document.
-
-    Ids are digested as little-endian unsigned 32-bit integers, texts as UTF-8.
-    """
-    pieces = docs.sparkSession.sparkContext.broadcast(bpe.piece_table(tokenizer_file))
-
-    @F.arrow_udf("struct<ids_sha256: string, decoded_sha256: string>")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists]
-            texts = [hashlib.sha256(x.as_buffer()).hexdigest() for part in bpe.texts_of(lists, pieces.value) for x in part]
-            yield pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in (ids, texts)], ["ids_sha256", "decoded_sha256"])
-
-    encoded = bpe.encode(docs, tokenizer_file)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests("ids").alias("d")).select(
-        "doc_id", "n_tokens", "d.*"
-    )
-
-
 def token_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
-    return token_digests(table(spark, base_dir, "documents"), word_tokenizer())
+    return bpe.digests(table(spark, base_dir, "documents"), word_tokenizer())
 
 
 def text_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
