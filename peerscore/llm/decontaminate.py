@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +24,17 @@ def shingles(words: list[bytes], n: int) -> list[bytes]:
     return [b" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
 
 
-class ItemIndex:
-    """BM25 index of items (number, question, answer) whose postings lie in blocks with their largest weight.
-
-    Weights are divided by the least score that an item can have in a passage
-    that holds the asked share of its shingles, so 1 is the threshold for all.
-    """
+class Postings:
+    """Items of about the same length by term; the lists lie in blocks with their last item and largest weight."""
 
-    def __init__(self, items: list[tuple[int, bytes, bytes]], share: float, n: int, k1: float = 1.2, b: float = 0.75):
-        self.share = share
-        self.items, texts = {}, {}
-        for number, question, answer in items:
-            q, a = question.lower().split(), answer.lower().split()
-            if q or a:
-                texts[number] = q + a
-                self.items[number] = (shingles(q, n), shingles(a, n), shingles(q + a, n))
-        self.passage = max(map(len, texts.values()), default=1)
-        mean = sum(map(len, texts.values())) / max(1, len(texts))
-        holders = Counter(w for words in texts.values() for w in set(words))
-        postings = defaultdict(list)
-        for number, words in sorted(texts.items()):
-            weight = {
-                w: math.log(1 + (len(texts) - holders[w] + 0.5) / (holders[w] + 0.5))
-                * (k1 + 1) * c / (c + k1 * (1 - b + b * len(words) / mean))
-                for w, c in Counter(words).items()
-            }
-            # Each missing shingle leaves at most one word of the item out of the passage.
-            missing = math.floor((1 - share) * len(self.items[number][2]) + 1e-9)
-            least = sum(sorted(weight.values())[: max(1, len(weight) - missing)])
-            for w, x in weight.items():
-                postings[w].append((number, x / least * (1 + 1e-9)))
-        self.terms = {w: i for i, w in enumerate(postings, 1)}
-        self.most = np.array([0.0, *(max(x for _, x in p) for p in postings.values())])
-        self.blocks = [[]] + [
-            [(p[i : i + BLOCK][-1][0], max(x for _, x in p[i : i + BLOCK]), p[i : i + BLOCK]) for i in range(0, len(p), BLOCK)]
-            for p in postings.values()
-        ]
+    def __init__(self, lists: dict[int, list[tuple[int, float]]], terms: int, longest: int):
+        self.step = -(-longest // 4)  # passages start at every step and are five steps long
+        self.most = np.zeros(terms + 1)
+        self.blocks = {}
+        for term, found in lists.items():
+            self.most[term] = max(x for _, x in found)
+            blocks = [found[i : i + BLOCK] for i in range(0, len(found), BLOCK)]
+            self.blocks[term] = [(b[-1][0], max(x for _, x in b), b) for b in blocks]
 
     def search(self, terms: list[int]) -> list[tuple[int, float]]:
         """All items that score 1 or more for these distinct terms, by block-max WAND."""
@@ -112,27 +88,74 @@ class ItemIndex:
                 del lists[i], at[i]
         return found
 
+    def passages(self, codes: np.ndarray) -> Iterator[tuple[slice, list[int]]]:
+        """Passages whose terms could reach the threshold together, with these terms."""
+        sums = np.add.reduceat(self.most[codes], np.arange(0, len(codes), self.step))
+        before = np.zeros(len(sums) + 5)
+        before[1 : len(sums) + 1] = sums.cumsum()
+        before[len(sums) + 1 :] = before[len(sums)]
+        for i in np.flatnonzero(before[5:] - before[:-5] >= 1).tolist():
+            where = slice(i * self.step, (i + 5) * self.step)
+            terms = np.unique(codes[where])
+            terms = terms[self.most[terms] > 0]
+            if self.most[terms].sum() >= 1:
+                yield where, terms.tolist()
+
+
+class ItemIndex:
+    """BM25 index of items (number, question, answer), by classes of length.
+
+    Weights are divided by the least score that an item can have in a passage
+    that holds the asked share of its shingles, so 1 is the threshold for all.
+    In a class no item is over 1.3 times as long as another, so that passages
+    fit the items and few reach the threshold by common words.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes, bytes]], share: float, n: int, k1: float = 1.2, b: float = 0.75):
+        self.share = share
+        self.items, texts = {}, {}
+        for number, question, answer in items:
+            q, a = question.lower().split(), answer.lower().split()
+            if q or a:
+                texts[number] = q + a
+                self.items[number] = (shingles(q, n), shingles(a, n), shingles(q + a, n))
+        mean = sum(map(len, texts.values())) / max(1, len(texts))
+        holders = Counter(w for words in texts.values() for w in set(words))
+        self.terms = {w: i for i, w in enumerate(holders, 1)}
+        classes: dict[int, dict] = defaultdict(lambda: defaultdict(list))
+        longest: Counter = Counter()
+        for number, words in sorted(texts.items()):
+            scale = k1 * (1 - b + b * len(words) / mean)
+            weight = {}
+            for w, count in Counter(words).items():
+                rarity = math.log(1 + (len(texts) - holders[w] + 0.5) / (holders[w] + 0.5))
+                weight[w] = rarity * (k1 + 1) * count / (count + scale)
+            # Each missing shingle leaves at most one word of the item out of the passage.
+            missing = math.floor((1 - share) * len(self.items[number][2]) + 1e-9)
+            least = sum(sorted(weight.values())[: max(1, len(weight) - missing)])
+            size = int(math.log(len(words), 1.3))
+            longest[size] = max(longest[size], len(words))
+            for w, x in weight.items():
+                classes[size][self.terms[w]].append((number, x / least * (1 + 1e-9)))
+        self.classes = [Postings(lists, len(self.terms), longest[size]) for size, lists in classes.items()]
+
     def leaks(self, text: bytes) -> list[tuple]:
         """Items of which the text holds the asked share: (item, best score, overlap of question, of answer, of both)."""
         words = text.lower().split()
-        if not words or not self.terms:
+        if not words:
             return []
-        codes = np.fromiter((self.terms.get(w, 0) for w in words), np.int64, len(words))
-        starts = np.arange(0, len(words), self.passage)
-        sums = np.add.reduceat(self.most[codes], starts)
+        known = self.terms.get
+        codes = np.fromiter(map(known, words, repeat(0)), np.int64, len(words))
         best: dict[int, tuple] = {}
-        for i in np.flatnonzero(sums + np.r_[sums[1:], 0] >= 1):
-            lo, hi = starts[i], starts[i] + 2 * self.passage
-            terms = np.unique(codes[lo:hi])
-            terms = terms[terms > 0]
-            if self.most[terms].sum() < 1:
-                continue
-            passage = b" %s " % b" ".join(words[lo:hi])
-            for item, score in self.search(terms.tolist()):
-                parts = [[b" %s " % s in passage for s in part] for part in self.items[item]]
-                q, a, both = (sum(p) / max(1, len(p)) for p in parts)
-                if both >= self.share:
-                    best[item] = max(best.get(item, ()), (both, score, q, a))
+        for postings in self.classes:
+            for where, terms in postings.passages(codes):
+                passage = None
+                for item, score in postings.search(terms):
+                    passage = passage or b" %s " % b" ".join(words[where])
+                    parts = [[b" %s " % s in passage for s in part] for part in self.items[item]]
+                    q, a, both = (sum(p) / max(1, len(p)) for p in parts)
+                    if both >= self.share:
+                        best[item] = max(best.get(item, ()), (both, score, q, a))
         return [(item, score, q, a, both) for item, (both, score, q, a) in sorted(best.items())]
 
 
@@ -156,8 +179,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
 
     `items` has item_id (a whole number), question and answer. An item is held
     if one passage has `share` or more of its shingles of `shingle` words
-    (A-Z lower-cased). Passages are twice as long as the longest item and
-    overlap by half, so every item lies within one. No item that passes the
+    (A-Z lower-cased). Passages are a quarter longer than the longest item of a
+    length and overlap by four fifths, so every item lies within one. No item that passes the
     check is missed by the search: the threshold follows from the share.
 
     Items without an id or words are ignored; of items with the same id each
