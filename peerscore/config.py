@@ -192,3 +192,6 @@ HISTORICAL_ID_PREFIX = "HOF-"
 # Statistic deliveries are late when loaded after this month/day of season + 2.
 LATE_AFTER_YEARS = 2
 LATE_AFTER_MONTH_DAY = (3, 1)
+
+# Characters that count as white space at the ends of names, ids and measures.
+WHITE_SPACE = " \t\n\r\x0b\x0c"

@@ -20,7 +20,7 @@ _INCHES = r"^(\d+(?:\.\d+)?)$"
 
 def parsed_height_sql(ht: str) -> str:
     """Inches from height text, or NULL when the text has none of the accepted forms."""
-    h = f"trim({ht})"
+    h = f"trim(BOTH ' \\t\\n\\r\\u000B\\f' FROM {ht})"
 
     def part(pattern: str, group: int) -> str:
         return f"CAST(regexp_extract({h}, {text(pattern)}, {group}) AS DOUBLE)"

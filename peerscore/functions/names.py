@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..config import WHITE_SPACE
+
 
 def clean_name(name: Column | str) -> Column:
     """Title-case every maximal run of Unicode letters, then drop every period.
@@ -47,4 +49,4 @@ def match_key(name: Column | str) -> Column:
     """Identity match key: accents removed, lower case, periods removed, white space trimmed and collapsed."""
     n = F.col(name) if isinstance(name, str) else name
     folded = F.lower(fold_accents(F.translate(n, ".", "")))
-    return F.regexp_replace(F.trim(folded), r"\s+", " ")
+    return F.regexp_replace(F.trim(folded, F.lit(WHITE_SPACE)), r"\s+", " ")

@@ -51,8 +51,10 @@ def identity_clusters(players: DataFrame, max_rounds: int | None = None) -> Data
             )
         ).alias("node"),
     )
-    links = cut_lineage(links)
-    labels = cut_lineage(players.select("gsis_id", F.col("gsis_id").alias("label")))
+    # Keys that only one player has link nothing; those players stay out of the loop.
+    shared = links.groupBy("node").agg(F.min("gsis_id").alias("lo"), F.max("gsis_id").alias("hi")).where("lo < hi").select("node")
+    links = cut_lineage(links.join(shared, "node", "left_semi").select("gsis_id", "node"))
+    labels = cut_lineage(links.select("gsis_id", F.col("gsis_id").alias("label")).distinct())
     rounds = 0
     while True:
         rounds += 1
@@ -78,5 +80,6 @@ def identity_clusters(players: DataFrame, max_rounds: int | None = None) -> Data
         labels = updated.select("gsis_id", "label")
         if changed == 0:
             break
+    labels = players.select("gsis_id").join(labels, "gsis_id", "left").withColumn("label", F.coalesce("label", "gsis_id"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("gsis_id", F.col("label").alias("cluster_id"), "size")

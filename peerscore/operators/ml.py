@@ -1,15 +1,18 @@
 """Models over the player tables: measurement imputation, archetype clusters and rating prediction.
 
-Imputation is a grouped least-squares fit from SQL aggregates. Clustering and
-prediction use MLlib estimators, which train distributed over all partitions.
+Imputation is a grouped least-squares fit from SQL aggregates. Clustering
+aggregates sums per center over all partitions; prediction uses an MLlib estimator.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RATING_RANGE
+from ..session import cut_lineage
 
 
 def impute_weight_from_height(players: DataFrame, group: str = "position_group") -> DataFrame:
@@ -37,47 +40,94 @@ ARCHETYPE_FEATURES = ("height", "weight", "forty", "bench", "vertical")
 
 
 def standardize_within(df: DataFrame, group: str, features=ARCHETYPE_FEATURES) -> DataFrame:
-    """z-scores of each feature within the group (population deviation; 0 when constant)."""
-    stats = df.groupBy(group).agg(
+    """z-scores of each feature within the group (population deviation; 0 when constant); a NULL group is a group."""
+    stats = df.groupBy(F.col(group).alias("_group")).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features]
     )
-    j = df.join(stats, group)
+    j = df.join(stats, F.col(group).eqNullSafe(F.col("_group")))
     return j.select(
         *[c for c in df.columns],
         *[F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")), F.lit(0.0)).alias(f"z_{c}") for c in features],
     )
 
 
-def archetype_clusters(features: DataFrame, group: str = "position_group", k: int = 4, seeds=(1, 2, 3), features_cols=ARCHETYPE_FEATURES) -> DataFrame:
-    """k-means clusters per group on standardized features; the best of several seeded runs per group.
-
-    Each group is one distributed MLlib fit (the group list is the small set of
-    position groups). Groups with fewer than k rows put every row in cluster 0.
+def _first_centers(points: np.ndarray, k: int, restarts: int) -> np.ndarray:
+    """Starting centers (restart, cluster, feature): points far from each other, by k-means++."""
+    rng = np.random.default_rng(0)
+    centers = np.empty((restarts, k, points.shape[1]))
+    for r in range(restarts):
+        nearest = np.full(len(points), np.inf)
+        for c in range(k):
+            weight = nearest if 0 < nearest.sum() < np.inf else np.ones(len(points))
+            centers[r, c] = points[rng.choice(len(points), p=weight / weight.sum())]
+            nearest = np.minimum(nearest, ((points - centers[r, c]) ** 2).sum(1))
+    return centers
+
+
+def archetype_clusters(
+    features: DataFrame, group: str = "position_group", k: int = 4, restarts: int = 20, starts: int = 1_000, features_cols=ARCHETYPE_FEATURES
+) -> DataFrame:
+    """k-means clusters per group on standardized features: (gsis_id, group, cluster, trait).
+
+    All groups and restarts advance together, one aggregation per step, until
+    no center moves; each group keeps its cheapest restart. Starting centers
+    come from at most ``starts`` players per group, chosen by hash. A group with
+    up to k distinct players has one cluster for each. ``trait`` names the
+    cluster by what its center stands out in, whatever its number.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    z = standardize_within(features, group, features_cols)
-    vec = VectorAssembler(inputCols=[f"z_{c}" for c in features_cols], outputCol="features").transform(z)
-    vec = vec.persist()
-    sizes = {r[group]: r["n"] for r in vec.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for g, n in sorted(sizes.items(), key=lambda kv: str(kv[0])):
-        rows = vec.where(F.col(group) == g) if g is not None else vec.where(F.col(group).isNull())
-        if n < k:
-            parts.append(rows.select("gsis_id", group, F.lit(0).alias("cluster")))
-            continue
-        best, best_cost = None, None
-        for seed in seeds:
-            model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(rows)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
-        parts.append(best.transform(rows).select("gsis_id", group, F.col("prediction").cast("int").alias("cluster")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cols = [f"z_{c}" for c in features_cols]
+    standard = standardize_within(features, group, features_cols)
+    z = cut_lineage(standard.select("gsis_id", F.col(group).alias("_group"), F.array(*cols).alias("z")), "features")
+    order = Window.partitionBy("_group").orderBy(F.xxhash64("gsis_id"), "gsis_id")
+    some = z.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= starts).orderBy("_group", "_n").toPandas()
+    points = {g: np.stack(rows["z"]) for g, rows in some.groupby(some["_group"].fillna(""))}
+    centers = {g: _first_centers(p, k, restarts) for g, p in points.items()}
+    dims = len(cols)
+
+    def nearest(batch: pd.DataFrame, at: dict):
+        for g, rows in batch.groupby(batch["_group"].fillna("")):
+            x = np.stack(rows["z"])
+            far = ((x[:, None, None] - at[g][None]) ** 2).sum(3)
+            yield g, rows, x, far.argmin(2), far.min(2)
+
+    while True:
+        now = centers
+
+        def sums(batches, now=now):
+            for batch in batches:
+                out = []
+                for g, _, x, cluster, cost in nearest(batch, now):
+                    for r in range(cluster.shape[1]):
+                        for c in np.unique(cluster[:, r]):
+                            mine = cluster[:, r] == c
+                            out.append((g, r, int(c), int(mine.sum()), float(cost[mine, r].sum()), *x[mine].sum(0).tolist()))
+                yield pd.DataFrame(out, columns=["g", "r", "c", "n", "cost", *(f"s{i}" for i in range(dims))])
+
+        kind = "g string, r int, c int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dims))
+        totals = z.mapInPandas(sums, kind).groupBy("g", "r", "c").agg(F.sum("n"), F.sum("cost"), *(F.sum(f"s{i}") for i in range(dims)))
+        centers, cost = {g: a.copy() for g, a in now.items()}, {g: np.zeros(restarts) for g in now}
+        for g, r, c, n, spent, *s in totals.collect():
+            centers[g][r, c] = np.array(s) / n
+            cost[g][r] += spent
+        if all(np.allclose(centers[g], now[g], rtol=0, atol=1e-9) for g in now):
+            break
+    best = {g: centers[g][[cost[g].argmin()]] for g in centers}
+    names = {g: [archetype_trait(dict(zip(features_cols, center, strict=True))) for center in best[g][0]] for g in best}
+
+    def assign(batches):
+        for batch in batches:
+            for g, rows, _, cluster, _ in nearest(batch, best):
+                yield pd.DataFrame(
+                    {"gsis_id": rows["gsis_id"], group: rows["_group"], "cluster": cluster[:, 0], "trait": [names[g][c] for c in cluster[:, 0]]}
+                )
+
+    return z.mapInPandas(assign, f"gsis_id string, {group} string, cluster int, trait string")
+
+
+def archetype_trait(center: dict[str, float]) -> str:
+    """What a cluster center (z-scores) stands out in: fast, strong, explosive or heavy."""
+    traits = {"fast": -center["forty"], "strong": center["bench"], "explosive": center["vertical"], "heavy": center["weight"]}
+    return max(traits, key=traits.get)
 
 
 def train_rating_model(labels: DataFrame, features: DataFrame, feature_cols: list[str], seed: int = 7, max_iter: int = 40):

@@ -16,6 +16,7 @@ from ..config import (
     SEASON_RANGE,
     VALID_POSITIONS,
     WEIGHT_RANGE,
+    WHITE_SPACE,
 )
 
 STAT_KEY = ("player_id", "season", "season_type", "recent_team")
@@ -113,7 +114,7 @@ def table_constraints(players: DataFrame) -> DataFrame:
         ("season_order", F.col("rookie_season") > F.col("last_season")),
         ("season_range", ~F.col("rookie_season").between(*SEASON_RANGE) | ~F.col("last_season").between(*SEASON_RANGE)),
         ("position_enum", F.col("position").isNull() | ~F.col("position").isin(*VALID_POSITIONS)),
-        ("name_blank", F.col("display_name").isNull() | (F.trim(F.col("display_name")) == "")),
+        ("name_blank", F.col("display_name").isNull() | (F.trim(F.col("display_name"), F.lit(WHITE_SPACE)) == "")),
     ]
     broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
     return players.select("gsis_id", F.explode(broken).alias("rule"))
@@ -123,7 +124,7 @@ def acceptance_reason(stats: DataFrame) -> F.Column:
     """NULL for an acceptable statistics row, else the first failed rule."""
     lo, hi = FULL_SEASONS
     return (
-        F.when(F.col("player_id").isNull() | (F.trim(F.col("player_id")) == ""), F.lit("missing player_id"))
+        F.when(F.col("player_id").isNull() | (F.trim(F.col("player_id"), F.lit(WHITE_SPACE)) == ""), F.lit("missing player_id"))
         .when(~F.coalesce(F.col("season_type").isin("REG", "POST"), F.lit(False)), F.lit("season_type not REG or POST"))
         .when(~F.coalesce(F.col("season").between(lo, hi), F.lit(False)), F.lit("season out of range"))
         .when(F.col("games") < 0, F.lit("negative games"))

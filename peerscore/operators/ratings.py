@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import RATING_RANGE
+from ..config import RATING_RANGE, WHITE_SPACE
 from ..functions.positions import position_group
 from .percentiles import Metric, cohort_percentiles
 
 
 def valid_grades(ratings: DataFrame, lo: int = RATING_RANGE[0], hi: int = RATING_RANGE[1]) -> DataFrame:
     """Grades with a rating from lo to hi; the grader name is compared trimmed and lower case."""
-    return ratings.where(F.col("rating").between(lo, hi)).withColumn("grader_key", F.lower(F.trim(F.col("grader"))))
+    return ratings.where(F.col("rating").between(lo, hi)).withColumn("grader_key", F.lower(F.trim(F.col("grader"), F.lit(WHITE_SPACE))))
 
 
 def latest_grade_per_grader(grades: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def adapter_export(ratings: DataFrame, spec: list[dict]) -> DataFrame:
     ``spec`` is the adapter definition: a list of {attribute_key, field, scale,
     lo, hi, default}. Fields are pivoted over the spec's explicit field list, so
     the pivot needs no extra job to discover them; a player without a grade
-    for a field gets the field's default.
+    for a field gets the field's default, also one whose grades the spec does not list.
     """
     spark = ratings.sparkSession
     spec_df = spark.createDataFrame(
@@ -155,7 +155,7 @@ def adapter_export(ratings: DataFrame, spec: list[dict]) -> DataFrame:
     fields = sorted({s["field"] for s in spec})
     defaults = {s["field"]: float(s["default"]) for s in spec}
     # The adapter spec is a small fixed table.
-    mapped = ratings.join(F.broadcast(spec_df), "attribute_key")
+    mapped = ratings.join(F.broadcast(spec_df), "attribute_key", "left")
     value = F.greatest(F.col("lo"), F.least(F.col("hi"), F.round(F.col("rating") * F.col("scale"))))
     wide = mapped.groupBy("player_id").pivot("field", fields).agg(F.first(value))
     return wide.select("player_id", *[F.coalesce(F.col(f), F.lit(defaults[f])).alias(f) for f in fields])

@@ -54,7 +54,7 @@ def top_positions(df: DataFrame, column: str = "position", k: int = 15) -> DataF
 
 def _measure(value: F.Column, unit: str, fmt: str) -> F.Column:
     v = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
-    return F.coalesce(F.concat(F.format_string(fmt, v), F.lit(unit)), F.lit("N/A"))
+    return F.when(v.isNotNull(), F.concat(F.format_string(fmt, v), F.lit(unit))).otherwise(F.lit("N/A"))
 
 
 def player_summary_text(players: DataFrame) -> DataFrame:

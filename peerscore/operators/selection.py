@@ -58,11 +58,18 @@ def ranked_within_groups(df: DataFrame, group: str, max_rank: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_rank)
 
 
+def best_score_per_player(scores: DataFrame) -> DataFrame:
+    """One row per player: the best score, then the greatest name and position among equal ones."""
+    others = [c for c in scores.columns if c not in ("player_id", "legend_score")]
+    best = scores.groupBy("player_id").agg(F.max(F.struct("legend_score", *others)).alias("_best"))
+    return best.select("player_id", "_best.*").select(*scores.columns)
+
+
 def quota_selection(scores: DataFrame, quotas: DataFrame, quota_set: str = "standard") -> DataFrame:
-    """Top N per quota group (all when fewer); groups without a quota drop out."""
+    """Top N players per quota group (all when fewer); a player takes one place. Groups without a quota drop out."""
     q = quota_table(quotas, quota_set)
     max_quota, has_hist, rows = quota_facts(q)
-    eligible = with_quota_group(scores, has_hist).join(_quota_side(q, rows), "quota_group")
+    eligible = with_quota_group(best_score_per_player(scores), has_hist).join(_quota_side(q, rows), "quota_group")
     ranked = ranked_within_groups(eligible, "quota_group", max_quota)
     return ranked.where(F.col("rank") <= F.col("quota")).select(
         "player_id", "full_name", "position", "quota_group", "legend_score", "rank", "quota"
@@ -70,7 +77,7 @@ def quota_selection(scores: DataFrame, quotas: DataFrame, quota_set: str = "stan
 
 
 def selection_manifest(scores: DataFrame, quotas: DataFrame, quota_set: str = "standard", flex_places: int = 100) -> DataFrame:
-    """Every scored player with status 'selected', 'flex' or 'missed'.
+    """Every scored player once, with status 'selected', 'flex' or 'missed'.
 
     Quota groups select their top N (a per-group top-k); historical players not
     selected compete for ``flex_places`` pooled places by score (a global top-k).
@@ -78,7 +85,7 @@ def selection_manifest(scores: DataFrame, quotas: DataFrame, quota_set: str = "s
     """
     chosen = quota_selection(scores, quotas, quota_set).select("player_id", F.col("rank").alias("group_rank"), "quota")
     _, has_hist, _ = quota_facts(quota_table(quotas, quota_set))
-    base = with_quota_group(scores, has_hist).join(chosen, "player_id", "left")
+    base = with_quota_group(best_score_per_player(scores), has_hist).join(chosen, "player_id", "left")
     pool = base.where(F.col("group_rank").isNull() & F.col("player_id").startswith(HISTORICAL_ID_PREFIX))
     flex = (
         pool.orderBy(F.col("legend_score").desc_nulls_last(), F.col("player_id"))
@@ -180,10 +187,12 @@ def rank_score(index: DataFrame, peaks: DataFrame, weights: dict[str, float] = R
     """Weighted blend of four cohort percentiles: peak yards, career yards, era dominance and honors.
 
     Era dominance is the peak percentile within (position group, decade of the
-    peak season); honors weigh Pro Bowls, All-Pros and the Hall of Fame.
+    peak season); honors weigh Pro Bowls, All-Pros and the Hall of Fame. Players
+    without a position have no cohort and no score. Identical index rows score alike.
     """
     base = (
         index.withColumn("position_group", position_group(F.col("primary_pos")))
+        .where(F.col("position_group").isNotNull())
         .join(peaks, "player_id", "left")
         .withColumn("career_yards", F.col("career_passing_yards") + F.col("career_rushing_yards") + F.col("career_receiving_yards"))
         .withColumn("honors", F.col("pro_bowls") + 2 * F.col("all_pros") + 5 * F.col("hof_flag").cast("int"))
@@ -196,5 +205,6 @@ def rank_score(index: DataFrame, peaks: DataFrame, weights: dict[str, float] = R
     long = main.drop("position_group").unionByName(era)
     wmap = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv])
     total = sum(weights.values())
-    agg = long.groupBy("_row", "player_id").agg((F.sum(F.element_at(wmap, F.col("attribute")) * F.col("pct")) / total).alias("rank_score"))
-    return agg.join(base.select("_row", "position_group").distinct(), "_row").select("player_id", "position_group", "rank_score")
+    parts = long.groupBy("_row", "player_id", "attribute").agg(F.max("pct").alias("pct"))
+    agg = parts.groupBy("_row", "player_id").agg((F.sum(F.element_at(wmap, F.col("attribute")) * F.col("pct")) / total).alias("rank_score"))
+    return agg.join(base.select("_row", "position_group"), "_row").select("player_id", "position_group", "rank_score")

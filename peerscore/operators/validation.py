@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import LEGEND_SCORE_RANGE, POSITION_TARGETS, TIER_RANGE
+from ..config import LEGEND_SCORE_RANGE, POSITION_TARGETS, TIER_RANGE, WHITE_SPACE
 from ..functions.sqltext import aggregate_sql, select_sql, text
 from ..sources.curation import DOCUMENT_KEYS, ENTRY_KEYS
 from .joins import broadcast_if_small
@@ -175,7 +175,7 @@ def curation_guidelines(docs: DataFrame, ents: DataFrame, tier1=(2, 4), tier2=(8
     just = ents.where(
         F.col("justification_kind").isNull()
         | (F.col("justification_kind") == "VOID")
-        | ((F.col("justification_kind") == "STRING") & (F.trim(F.col("justification")) == ""))
+        | ((F.col("justification_kind") == "STRING") & (F.trim(F.col("justification"), F.lit(WHITE_SPACE)) == ""))
     ).select(F.lit("justification").alias("rule"), F.col("file_name").alias("file"), "entry_idx", F.lit(None).cast("bigint").alias("value"))
     tiers = ents.groupBy(F.col("file_position").alias("_tier_position")).agg(
         F.count_if(F.col("tier") == 1).alias("t1"), F.count_if(F.col("tier") == 2).alias("t2")

@@ -56,7 +56,8 @@ def ingest_season_stats(spark: SparkSession, base_dir: str, out_dir: str) -> tup
     """
     accepted, rejected = qa.split_accepted(_raw_stats(spark, base_dir))
     clean_path, quarantine_path = f"{out_dir}/season_stats", f"{out_dir}/quarantine"
-    (accepted.repartition("season_type", "season").write.mode("overwrite")
+    # A rebalance keeps a season's rows together but splits seasons too large for one task.
+    (accepted.hint("rebalance", "season_type", "season").write.mode("overwrite")
      .partitionBy("season_type", "season").parquet(clean_path))
     rejected.write.mode("overwrite").parquet(quarantine_path)
     clean = spark.read.schema(SEASON_STATS).parquet(clean_path).select(*[f.name for f in SEASON_STATS.fields])

@@ -9,6 +9,7 @@ from ..functions.positions import position_group
 from ..operators import ml
 from ..operators import ratings as rt
 from ..operators.index import combine_first_per_key
+from ..session import cut_lineage
 from ..sources.tables import read_table
 from .index_jobs import player_index
 
@@ -118,40 +119,41 @@ def player_archetype_features(spark: SparkSession, base_dir: str) -> DataFrame:
     first = combine_first_per_key(read_table(spark, base_dir, "combine_results"))
     j = players.join(first.select("pfr_id", "forty", "bench", "vertical"), "pfr_id")
     feats = j.select("gsis_id", position_group("position").alias("position_group"), "height", "weight", "forty", "bench", "vertical")
-    return feats.dropna(subset=list(ml.ARCHETYPE_FEATURES)).where(F.col("position_group").isNotNull())
+    return feats.dropna(subset=list(ml.ARCHETYPE_FEATURES))
 
 
 def archetype_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ml.archetype_clusters(player_archetype_features(spark, base_dir))
+    return ml.archetype_clusters(player_archetype_features(spark, base_dir)).drop("trait")
 
 
-# Rating adjustment per (archetype cluster, attribute), in rating points; clamped to +-5.
+# Rating adjustment per (archetype trait, attribute), in rating points; clamped to +-5.
 ARCHETYPE_MODIFIERS = [
-    (0, "speed", 3.0), (0, "agility", 2.0), (1, "strength", 4.0), (1, "speed", -2.0),
-    (2, "pass_block", 3.0), (2, "run_block", 3.0), (3, "kick_power", 2.0), (3, "coverage", 2.0),
-    (1, "tackling", 6.0), (0, "catching", -7.0),
+    ("fast", "speed", 3.0), ("fast", "elusiveness", 2.0), ("fast", "pursuit", 2.0),
+    ("strong", "strength", 4.0), ("strong", "tackle", 2.0), ("strong", "pass_rush", 2.0),
+    ("explosive", "release", 2.0), ("explosive", "ball_skills", 2.0), ("explosive", "coverage", 2.0),
+    ("heavy", "run_block", 3.0), ("heavy", "pass_block", 3.0), ("heavy", "speed", -3.0),
 ]
 
 
 def archetype_modifiers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scout consensus ratings adjusted by the player's archetype cluster."""
+    """Scout consensus ratings adjusted by the trait of the player's archetype."""
     consensus = rt.scout_rating_consensus(read_table(spark, base_dir, "scout_ratings"))
-    clusters = archetype_clusters_job(spark, base_dir).select(F.col("gsis_id").alias("player_id"), F.col("cluster").alias("archetype"))
-    mods = spark.createDataFrame(ARCHETYPE_MODIFIERS, "archetype INT, attribute_key STRING, modifier DOUBLE")
+    clusters = ml.archetype_clusters(player_archetype_features(spark, base_dir))
+    clusters = clusters.select(F.col("gsis_id").alias("player_id"), F.col("trait").alias("archetype"))
+    mods = spark.createDataFrame(ARCHETYPE_MODIFIERS, "archetype STRING, attribute_key STRING, modifier DOUBLE")
     return rt.archetype_modifiers(consensus, clusters, F.broadcast(mods))
 
 
 # Export adapter: attribute -> field of the game format, with scale, clamp range and default.
+EXPORT_FIELDS = {
+    "awareness": "AWR", "ball_skills": "BSK", "carrying": "CAR", "catching": "CTH", "coverage": "COV", "elusiveness": "ELU",
+    "kick_accuracy": "KAC", "kick_power": "KPW", "pass_block": "PBK", "pass_rush": "PRS", "pursuit": "PUR", "release": "RLS",
+    "route_running": "RTE", "run_block": "RBK", "speed": "SPD", "strength": "STR", "tackle": "TAK", "throw_accuracy": "THA",
+    "throw_power": "THP",
+}
 EXPORT_ADAPTER = [
-    {"attribute_key": "speed", "field": "SPD", "scale": 1.0, "lo": 40, "hi": 99, "default": 50},
-    {"attribute_key": "strength", "field": "STR", "scale": 1.0, "lo": 40, "hi": 99, "default": 50},
-    {"attribute_key": "agility", "field": "AGI", "scale": 1.0, "lo": 40, "hi": 99, "default": 50},
-    {"attribute_key": "catching", "field": "CTH", "scale": 1.0, "lo": 40, "hi": 99, "default": 45},
-    {"attribute_key": "pass_block", "field": "PBK", "scale": 1.0, "lo": 40, "hi": 99, "default": 45},
-    {"attribute_key": "run_block", "field": "RBK", "scale": 1.0, "lo": 40, "hi": 99, "default": 45},
-    {"attribute_key": "tackling", "field": "TAK", "scale": 1.0, "lo": 40, "hi": 99, "default": 45},
-    {"attribute_key": "coverage", "field": "COV", "scale": 1.0, "lo": 40, "hi": 99, "default": 45},
-    {"attribute_key": "kick_power", "field": "KPW", "scale": 1.0, "lo": 40, "hi": 99, "default": 40},
+    {"attribute_key": a, "field": f, "scale": 1.0, "lo": 40, "hi": 99, "default": 50 if a in ("speed", "strength", "awareness") else 45}
+    for a, f in EXPORT_FIELDS.items()
 ]
 
 
@@ -177,7 +179,7 @@ def rating_features(spark: SparkSession, base_dir: str) -> DataFrame:
     from .index_jobs import index_projection_unfiltered
 
     idx = index_projection_unfiltered(spark, base_dir)
-    per_player = idx.groupBy("player_id").agg(F.first(F.struct(*PREDICTION_FEATURES, "primary_pos")).alias("f"))
+    per_player = idx.groupBy("player_id").agg(F.min(F.struct(*PREDICTION_FEATURES, "primary_pos")).alias("f"))
     return per_player.select(
         F.col("player_id").alias("gsis_id"),
         position_group(F.col("f.primary_pos")).alias("position_group"),
@@ -193,8 +195,8 @@ def rating_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted grades for every player and attribute of its group that has no valid grade."""
-    features = rating_features(spark, base_dir)
-    labels = rating_labels(spark, base_dir)
+    features = cut_lineage(rating_features(spark, base_dir), "features")
+    labels = cut_lineage(rating_labels(spark, base_dir), "grades")
     model = ml.train_rating_model(labels, features, PREDICTION_FEATURES)
     group_attrs = labels.join(features.select("gsis_id", "position_group"), "gsis_id").select("position_group", "attribute_key").distinct()
     wanted = features.join(group_attrs, "position_group").join(labels.select("gsis_id", "attribute_key"), ["gsis_id", "attribute_key"], "left_anti")

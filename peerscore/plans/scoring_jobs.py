@@ -12,6 +12,7 @@ from ..operators import overrides as ov
 from ..operators import scoring as sc
 from ..operators.percentiles import Metric, cohort_percentiles, probe_percentiles
 from ..schemas import PLAYER_INDEX, SCORES
+from ..session import cut_lineage
 from ..sources import curation
 from ..sources.tables import read_table
 from .index_jobs import player_index
@@ -79,8 +80,8 @@ def scoring_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attribute_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 24 attribute percentiles and the Hall of Fame flag per scored index row (long form)."""
-    cohorted = sc.scoring_input(player_index(spark, base_dir, "full"), MIN_GAMES, 1, materialize=True)
+    """All 24 attribute percentiles and the Hall of Fame flag per index row with a position (long form)."""
+    cohorted = sc.scoring_input(player_index(spark, base_dir, "full"), 0, 1, materialize=True)
     keyed = cohorted.withColumn("_row", sc.row_key([c for c in cohorted.columns if c != "position"]))
     long = sc.attribute_scores(keyed, ["_row", "player_id"], "position")
     return long.select("player_id", F.col("position").alias("position_group"), "attribute", "value", F.col("pct").alias("score"))
@@ -98,19 +99,21 @@ def curated_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_table(index: DataFrame, ents: DataFrame, historical: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT) -> DataFrame:
     """The whole scoring step over an index: computed scores, overrides, unmatched curated entries."""
-    computed = sc.weighted_scores(sc.scoring_input(index, min_games, min_cohort, materialize=True)).drop("profile")
-    manual = ov.manual_overrides(ents)
-    scored = ov.apply_overrides(computed, manual, ov.historical_lookup(historical))
-    return scored.unionByName(ov.unmatched_overrides(manual, scored)).select(*[f.name for f in SCORES.fields])
+    population = sc.scoring_input(index, min_games, min_cohort, materialize=True)
+    manual = cut_lineage(ov.manual_overrides(ents), "curated")
+    scored = ov.apply_overrides(sc.weighted_scores(population).drop("profile"), manual, ov.historical_lookup(historical))
+    # Every row of the population is scored, so its ids tell which entries are unmatched.
+    return scored.unionByName(ov.unmatched_overrides(manual, population)).select(*[f.name for f in SCORES.fields])
 
 
 def score_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole scoring job over the built index and the historical players."""
-    return score_table(
+    """Score the built index and the historical players; write the score table and return it read back."""
+    scores = score_table(
         scoring_index(spark, base_dir),
         curated_entries(spark, base_dir),
         read_table(spark, base_dir, "historical_players"),
     )
+    return cut_lineage(scores, "scores")
 
 
 def override_precedence_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,10 +126,8 @@ def override_precedence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_overrides_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated entries whose player is not among the scored results, as appended score rows."""
-    computed = sc.weighted_scores(sc.scoring_input(scoring_index(spark, base_dir), materialize=True)).drop("profile")
-    manual = ov.manual_overrides(curated_entries(spark, base_dir))
-    hist = ov.historical_lookup(read_table(spark, base_dir, "historical_players"))
-    return ov.unmatched_overrides(manual, ov.apply_overrides(computed, manual, hist))
+    population = sc.scoring_input(scoring_index(spark, base_dir), materialize=True)
+    return ov.unmatched_overrides(ov.manual_overrides(curated_entries(spark, base_dir)), population)
 
 
 def historical_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def _parse_one(content: str | None) -> tuple[str, str | None, str | None, list[s
     try:
         doc = yaml.safe_load(content)
     except yaml.YAMLError as exc:
-        return "unparsable", str(exc).splitlines()[0][:500], None, None
+        return "unparsable", str(exc), None, None
     if doc is None:
         return "empty", "file holds no document", None, None
     if not isinstance(doc, dict):

@@ -13,6 +13,7 @@ if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -45,15 +46,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf01(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")

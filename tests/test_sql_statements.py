@@ -1,5 +1,7 @@
 """Jobs compared with the SQL that states their results, on the smallest tables and on the odd-row copy."""
 
+import os
+
 import pytest
 
 from peerscore.plans import analysis_jobs as an
@@ -56,12 +58,8 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_sql(spark, job, sql, folder):
-    import os
-
-    from conftest import data_root
-
-    sf_dir = os.path.join(data_root(), folder)
+def test_job_matches_sql(spark, data_root, job, sql, folder):
+    sf_dir = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
 
 
