@@ -145,7 +145,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer_file))
 
     def decoded(lists: pa.ListArray) -> dict[str, pa.Array]:
-        return {"decoded": pa.concat_arrays([pa.array([], pa.string()), *texts_of(lists, shared.value)])}
+        # Some texts at a time, so that a block's texts are never copied into one array.
+        return {"decoded": pa.chunked_array(texts_of(lists, shared.value, 256), pa.string())}
 
     return encode(docs, tokenizer_file, add=decoded, added="decoded string")
 

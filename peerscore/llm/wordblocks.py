@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from peerscore.session import new_run_dir
 
 #: Words of a block at most, unless a single text has more. Sets the memory of a task.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
 
 
 def pack(values: np.ndarray) -> bytes:
