@@ -58,8 +58,11 @@ def train_dictionary(pages: DataFrame, records: int = 1_000, size: int = 64 << 1
 
     The dictionary only affects the size of the archives, so a bounded sample does.
     """
-    rows = pages.select("page_id", "url", F.substring("html", 1, 16 << 10).alias("html")).filter("html IS NOT NULL")
-    sample = rows.orderBy(F.xxhash64("page_id", "url", "html")).limit(records).collect()
+    rows = pages.select("page_id", "url", F.substring("html", 1, 16 << 10).alias("html"), F.xxhash64("page_id", "url").alias("hash"))
+    rows = rows.filter("html IS NOT NULL")
+    # Tasks send hashes to be ranked, not pages.
+    chosen = rows.select("hash").orderBy("hash").limit(records).distinct()
+    sample = rows.join(F.broadcast(chosen), "hash").limit(records).collect()
     if len(sample) < 100:
         return b""
     texts = [record(r.page_id, r.url, r.html.encode(), None, "2000-01-01T00:00:00Z") for r in sample]
