@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from peerscore.llm.wordblocks import code_places, distinct_words, pack, unpack, unpack_words, with_answers, word_blocks
+from peerscore.llm.wordblocks import (
+    code_places,
+    distinct_words,
+    freeing,
+    pack,
+    unpack,
+    unpack_words,
+    with_answers,
+    word_blocks,
+)
 
 
 def _tokenizer(vocabulary: str):
@@ -95,7 +104,7 @@ def encode(
     ids_field = [] if drop_ids else [T.StructField("ids", T.ArrayType(T.IntegerType()))]
     schema = T.StructType([docs.schema[id_col], *ids_field, *(T.StructType.fromDDL(added) if added else [])])
     key = to_arrow_type(docs.schema[id_col].dataType)
-    encoded = distinct_words(blocks, buckets).mapInArrow(encode_words, "block long, bucket int, sizes binary, ids binary")
+    encoded = distinct_words(blocks, buckets).mapInArrow(freeing(encode_words), "block long, bucket int, sizes binary, ids binary")
     return with_answers(blocks, encoded, schema, assemble)
 
 

@@ -8,6 +8,7 @@ position. Words are runs of characters other than ASCII white space.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,6 +27,24 @@ from peerscore.session import new_run_dir
 BLOCK_WORDS = 1_500_000
 
 
+def free_memory() -> None:
+    """Return unused memory to the system: Spark keeps Python workers for later tasks, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def freeing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`work` on the batches of a task, then free its memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        free_memory()
+
+    return run
+
+
 def pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes: all lowest bytes first, then the next ones, which are mostly alike."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
@@ -158,7 +177,7 @@ def word_blocks(
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     spark, name = docs.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
     # Bucketed by block, so that answers come to the codes and these are never shuffled.
-    table = texts.mapInArrow(blocks, schema).write.bucketBy(buckets, "block").option("path", new_run_dir(spark, "word_blocks"))
+    table = texts.mapInArrow(freeing(blocks), schema).write.bucketBy(buckets, "block").option("path", new_run_dir(spark, "word_blocks"))
     table.saveAsTable(name)
     return spark.table(name)
 
@@ -177,7 +196,9 @@ def with_answers(
     """
 
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
-        return assemble(left.to_pylist()[0], right.sort_by("bucket").to_pylist())
+        made = assemble(left.to_pylist()[0], right.sort_by("bucket").to_pylist())
+        free_memory()
+        return made
 
     found = answers.groupBy("block")
     return blocks.drop("parts").groupBy("block").cogroup(found).applyInArrow(join, schema)
