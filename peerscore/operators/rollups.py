@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import FULL_SEASONS, SAMPLE_SEASONS
 from ..functions.sqltext import aggregate_sql, text
+from .quality import latest_per_key
 
 YARDS = ("passing_yards", "rushing_yards", "receiving_yards")
 TDS = ("passing_tds", "rushing_tds", "receiving_tds")
@@ -93,3 +95,25 @@ def season_rollups(season_stats: DataFrame, mode: str = "full", key: str = "play
         return [f"CASE WHEN {present} THEN {expr} END AS {alias}" for alias, expr in cols]
 
     return aggregate_sql(scoped, [key], [*columns("REG", "career"), *columns("POST", "playoff")])
+
+
+def person_careers(stats: DataFrame, persons: DataFrame) -> DataFrame:
+    """Regular-season totals per person, from the latest delivery of each season and team.
+
+    `persons` maps each gsis_id to its cluster_id and the cluster's size; other
+    ids stand for themselves. Deliveries are reduced per id first, so that an id
+    with very many rows has few left when it meets its person.
+    """
+    delivered = latest_per_key(scoped_seasons(stats, "full", "REG"))
+    named = delivered.join(persons.withColumnRenamed("gsis_id", "player_id"), "player_id", "left")
+    mine = named.withColumn("player_id", F.coalesce("cluster_id", "player_id")).drop("cluster_id", "size")
+    totals = aggregate_sql(
+        latest_per_key(mine),
+        ["player_id"],
+        ["count(DISTINCT season) AS seasons"]
+        + [f"CAST({_zero_sum(c)} AS {'DOUBLE' if c in YARDS else 'BIGINT'}) AS {c}" for c in ("games", *YARDS, *TDS)],
+    )
+    sizes = persons.select(F.col("cluster_id").alias("player_id"), "size").distinct()
+    return totals.join(sizes, "player_id", "left").select(
+        F.col("player_id").alias("person_id"), F.coalesce("size", F.lit(0)).cast("bigint").alias("ids"), *totals.columns[1:]
+    )

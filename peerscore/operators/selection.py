@@ -58,11 +58,66 @@ def ranked_within_groups(df: DataFrame, group: str, max_rank: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_rank)
 
 
-def best_score_per_player(scores: DataFrame) -> DataFrame:
-    """One row per player: the best score, then the greatest name and position among equal ones."""
-    others = [c for c in scores.columns if c not in ("player_id", "legend_score")]
-    best = scores.groupBy("player_id").agg(F.max(F.struct("legend_score", *others)).alias("_best"))
-    return best.select("player_id", "_best.*").select(*scores.columns)
+def best_score_per_player(scores: DataFrame, *keys: str) -> DataFrame:
+    """One row per player (and `keys`): the best score, nulls last; ties go to the alphabetically first position."""
+    others = [c for c in scores.columns if c not in ("player_id", "legend_score", "position", *keys)]
+    position = [] if "position" in keys else [F.col("position").isNull().alias("_no_position"), F.col("position")]
+    order = F.struct(F.col("legend_score").isNull().alias("_no_score"), (-F.col("legend_score")).alias("_down"), *position, "legend_score", *others)
+    best = scores.groupBy("player_id", *keys).agg(F.min(order).alias("_best"))
+    return best.select("player_id", *keys, "_best.*").select(*scores.columns)
+
+
+def with_places(scores: DataFrame) -> DataFrame:
+    """Each player once (player_id, position, legend_score) with the place within the position, from 1.
+
+    Best score first, ties by id. Players are numbered among those of equal
+    score, after the sum of all better scores' counts, so no task sorts a whole position.
+    """
+    best = best_score_per_player(scores.select("player_id", "position", "legend_score"))
+    counts = best.groupBy("position", "legend_score").agg(F.count(F.lit(1)).alias("n"))
+    down = Window.partitionBy("position").orderBy(F.col("legend_score").desc_nulls_last())
+    ahead = counts.select(
+        F.col("position").alias("_p"), F.col("legend_score").alias("_s"), (F.sum("n").over(down) - F.col("n")).alias("_ahead")
+    )
+    same = Window.partitionBy("position", "legend_score").orderBy("player_id")
+    numbered = best.withColumn("_n", F.row_number().over(same))
+    joined = numbered.join(ahead, F.col("position").eqNullSafe(F.col("_p")) & F.col("legend_score").eqNullSafe(F.col("_s")))
+    return joined.select("player_id", "position", "legend_score", (F.col("_ahead") + F.col("_n")).cast("int").alias("place"))
+
+
+def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Players whose position, score or place differs between two tables of `with_places`, or who are in one only."""
+    fields = {"position": "position", "score": "legend_score", "place": "place"}
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("player_id", F.lit(True).alias(f"_{name}"), *[F.col(c).alias(f"{name}_{f}") for f, c in fields.items()])
+
+    both = side(old, "old").join(side(new, "new"), "player_id", "full")
+    alike = F.lit(True)
+    for f in fields:
+        alike = alike & F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}"))
+    change = F.when(F.col("_old").isNull(), "entered").when(F.col("_new").isNull(), "left").when(~alike, "moved")
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        "player_id", "change", *[f"{name}_{f}" for f in fields for name in ("old", "new")]
+    )
+
+
+def curation_shortlist(scores: DataFrame, manual: DataFrame, targets: dict[str, int]) -> DataFrame:
+    """For each list short of its target, the best-scored players not yet curated, as many as places are open.
+
+    `manual` has the curated entries, one per player; `targets` the size of the list of each position.
+    """
+    wanted = scores.sparkSession.createDataFrame(list(targets.items()), "position STRING, target INT")
+    listed = manual.groupBy("position").agg(F.count(F.lit(1)).alias("listed"))
+    places = wanted.join(listed, "position", "left").select(
+        "position", (F.col("target") - F.coalesce("listed", F.lit(0))).cast("int").alias("open_places")
+    ).where("open_places > 0")
+    free = best_score_per_player(scores.where("NOT is_manually_curated").select("player_id", "full_name", "position", "legend_score"), "position")
+    # At most the largest target per position leaves a task.
+    ranked = ranked_within_groups(free, "position", max(targets.values()))
+    return ranked.join(F.broadcast(places), "position").where("rank <= open_places").select(
+        "position", F.col("rank").alias("place"), "player_id", "full_name", "legend_score", "open_places"
+    )
 
 
 def quota_selection(scores: DataFrame, quotas: DataFrame, quota_set: str = "standard") -> DataFrame:

@@ -62,13 +62,17 @@ def test_clusters_cost_no_more_than_the_best_of_ten_restarts(spark):
 def test_index_from_csv_by_column_name(spark, tmp_path):
     from peerscore.sources.sinks import read_index_csv
 
+    # Made-up rows: reversed columns, one unknown, decimals for whole numbers and values of the wrong type.
     names = [f.name for f in PLAYER_INDEX.fields]
-    row = dict.fromkeys(names) | {"player_id": "a", "full_name": "Ann, Jr.", "first_year": "1999.0", "hof_flag": "true"}
-    pd.DataFrame([row])[names[::-1]].to_csv(tmp_path / "index.csv", index=False)
-    read = read_index_csv(spark, str(tmp_path), PLAYER_INDEX)
+    row = dict.fromkeys(names) | {"player_id": "a", "full_name": ' Ann,\n"Jr." ', "first_year": "1999.0", "hof_flag": "True", "college": "NaN"}
+    bad = dict.fromkeys(names) | {"player_id": "b", "last_year": "1999.5", "height_in": "tall", "birth_date": "1940-02-03"}
+    pd.DataFrame([row, bad]).assign(notes="x")[["notes", *names[::-1]]].to_csv(tmp_path / "index.csv", index=False)
+    read, problems = read_index_csv(spark, str(tmp_path), PLAYER_INDEX)
     assert read.schema.simpleString() == PLAYER_INDEX.simpleString()
-    found = read.first()
-    assert (found.player_id, found.full_name, found.first_year, found.hof_flag) == ("a", "Ann, Jr.", 1999, True)
+    found = {r.player_id: r for r in read.collect()}
+    assert (found["a"].full_name, found["a"].first_year, found["a"].hof_flag, found["a"].college) == (' Ann,\n"Jr." ', 1999, True, None)
+    assert (found["b"].last_year, found["b"].height_in, str(found["b"].birth_date)) == (None, None, "1940-02-03")
+    assert {tuple(r) for r in problems.collect()} == {("b", "last_year", "1999.5"), ("b", "height_in", "tall")}
 
 
 def test_scores_are_written_once_and_cover_the_index(spark, sf001):
