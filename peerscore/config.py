@@ -195,3 +195,9 @@ LATE_AFTER_MONTH_DAY = (3, 1)
 
 # Characters that count as white space at the ends of names, ids and measures.
 WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+# Attributes that players are rated on, in the order of a roster export.
+RATED_ATTRIBUTES = (
+    "throw_power", "throw_accuracy", "awareness", "speed", "carrying", "elusiveness", "strength", "catching", "route_running", "release",
+    "run_block", "pass_block", "pass_rush", "tackle", "coverage", "pursuit", "ball_skills", "kick_power", "kick_accuracy",
+)

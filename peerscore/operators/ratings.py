@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import RATING_RANGE, WHITE_SPACE
+from ..config import NEUTRAL_SCORE, RATING_RANGE, WHITE_SPACE
 from ..functions.positions import position_group
+from ..functions.sqltext import text
+from .index import DRAFT_COLUMNS, combine_first_per_key
 from .percentiles import Metric, cohort_percentiles
+from .rollups import career_rollup, scoped_seasons
 
 
 def valid_grades(ratings: DataFrame, lo: int = RATING_RANGE[0], hi: int = RATING_RANGE[1]) -> DataFrame:
@@ -58,6 +61,83 @@ def rating_histograms(ratings: DataFrame, width: int = 10) -> DataFrame:
     return grades.groupBy("attribute_key", bin_lo.alias("bin")).agg(F.count(F.lit(1)).alias("grades")).where(F.col("bin") >= lo)
 
 
+def player_metrics(players: DataFrame, season_stats: DataFrame, combine: DataFrame, draft: DataFrame) -> DataFrame:
+    """One row per player with every measure a rating can be made from, as columns named ``table.measure``.
+
+    Physical tests come from the first delivered row; of repeated draft rows the
+    greatest value of each measure counts; careers are regular-season totals.
+    """
+
+    def measures(df: DataFrame, table: str, key: str) -> DataFrame:
+        rest = [c for c in df.columns if c not in ("gsis_id", key)]
+        return df.select(F.col(key).alias("player_id"), *[F.col(c).alias(f"{table}.{c}") for c in rest])
+
+    tests = combine_first_per_key(combine).select("pfr_id", "forty", "bench", "vertical", "broad_jump", "cone", "shuttle")
+    tested = players.select("gsis_id", "pfr_id").join(tests, "pfr_id").drop("pfr_id")
+    counts = [c for c in DRAFT_COLUMNS if c in ("probowls", "allpro", "games", "seasons_started") or c.startswith(("pass_", "rush_", "rec_", "def_"))]
+    drafted = draft.where("gsis_id IS NOT NULL").groupBy("gsis_id").agg(*[F.max(c).alias(c) for c in counts])
+    body = measures(players.select("gsis_id", "height", "weight"), "players", "gsis_id")
+    groups = players.select(F.col("gsis_id").alias("player_id"), position_group("position").alias("position_group"))
+    return (
+        groups.join(body, "player_id")
+        .join(measures(career_rollup(scoped_seasons(season_stats)), "season_stats", "player_id"), "player_id", "left")
+        .join(measures(tested, "combine_results", "gsis_id"), "player_id", "left")
+        .join(measures(drafted, "draft_picks", "gsis_id"), "player_id", "left")
+    )
+
+
+def rating_fallback(metrics: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One rating per player and attribute that ``recipes`` has for the player's position group.
+
+    Tiers are tried in order, the direct measure first: the first tier of which
+    the player has a measure counts, as the weighted mean of the percentiles of
+    those measures among the position group. ``source_tier`` and
+    ``metrics_used`` tell what was used. Without any measure the rating is that
+    of the neutral percentile, and the tier is NULL. Players of other groups
+    have no row.
+    """
+    name = F.concat_ws(".", "metric_table", "metric")
+    steps = recipes.select("position_group", "attribute_key", "tier", "weight", "lower_is_better", name.alias("metric")).distinct()
+    # At most two directions of each measure per position group.
+    ranked = steps.where(F.col("metric").isin(metrics.columns)).select("position_group", "metric", "lower_is_better").distinct().collect()
+    slots = metrics.select("player_id", "position_group").join(steps.select("position_group", "attribute_key").distinct(), "position_group")
+
+    def label(metric: str, lower: bool) -> str:
+        return f"{metric} {'down' if lower else 'up'}"
+
+    by_group: dict[str, list[str]] = {}
+    for r in ranked:
+        by_group.setdefault(r.position_group, []).append(text(label(r.metric, r.lower_is_better)))
+    pairs = " OR ".join(f"(_cohort = {text(g)} AND attribute IN ({', '.join(sorted(m))}))" for g, m in sorted(by_group.items()))
+    directions = sorted({(r.metric, r.lower_is_better) for r in ranked})
+    if not directions:
+        best = slots.select("player_id", "attribute_key", F.expr("CAST(NULL AS struct<tier: int, pct: double, metrics: array<string>>)").alias("b"))
+    else:
+        pct = cohort_percentiles(
+            metrics, ["player_id"], "position_group", [Metric(label(m, low), m, not low) for m, low in directions], long_filter=pairs
+        )
+        wanted = steps.withColumn("attribute", F.concat("metric", F.when(F.col("lower_is_better"), " down").otherwise(" up")))
+        # Both aggregates below group within a player, so the rows move once.
+        found = pct.where("value IS NOT NULL").join(wanted, ["position_group", "attribute"]).repartition("player_id")
+        tiers = found.groupBy("player_id", "attribute_key", "tier").agg(
+            (F.sum(F.col("weight") * F.col("pct")) / F.sum("weight")).alias("pct"), F.sort_array(F.collect_list("metric")).alias("metrics")
+        )
+        best = tiers.groupBy("player_id", "attribute_key").agg(F.min_by(F.struct("tier", "pct", "metrics"), "tier").alias("b"))
+    return slots.join(best, ["player_id", "attribute_key"], "left").select(
+        "player_id", "position_group", "attribute_key",
+        F.col("b.tier").alias("source_tier"),
+        rating_from_percentile(F.coalesce("b.pct", F.lit(float(NEUTRAL_SCORE)))).alias("rating"),
+        F.coalesce("b.metrics", F.array().cast("array<string>")).alias("metrics_used"),
+    )
+
+
+def roster_ratings(consensus: DataFrame, fallback: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+    """One row per player with a column per attribute: the scouts' consensus, rounded half up, else the fallback rating."""
+    scouts = consensus.select("player_id", "attribute_key", F.floor(F.col("rating") + 0.5).cast("int").alias("rating"), F.lit(0).alias("rank"))
+    both = scouts.union(fallback.select("player_id", "attribute_key", "rating", F.lit(1)))
+    return both.groupBy("player_id").pivot("attribute_key", list(attributes)).agg(F.min_by("rating", "rank"))
+
+
 def era_fairness(ratings: DataFrame, players: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Era means of each attribute against its all-era mean; flagged when more than ``threshold`` apart.
 

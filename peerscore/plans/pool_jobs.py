@@ -7,18 +7,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import POSITION_TARGETS
+from ..config import POSITION_TARGETS, RATED_ATTRIBUTES
 from ..functions.names import clean_name
 from ..operators import history as hi
 from ..operators import index as ix
 from ..operators import normalize as nm
 from ..operators import overrides as ov
+from ..operators import ratings as rt
 from ..operators import selection as se
 from ..operators.identity import identity_clusters
 from ..operators.rollups import person_careers
 from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
+from .rating_jobs import rating_fallback_job
 from .scoring_jobs import curated_entries, historical_index_rows, score_players_job, score_table
 
 
@@ -87,6 +89,20 @@ def build_selection_pool_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_selection_pool(spark, base_dir, new_run_dir(spark, "snapshots"), dt.date.today())[0]
 
 
+def export_roster(spark: SparkSession, base_dir: str, root: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Select the all-time players and export them with their ratings, one wide row each: (exported rows, manifest)."""
+    pool = build_selection_pool(spark, base_dir, root, day)[0].select("player_id", "full_name", "position", "legend_score")
+    grades = read_table(spark, base_dir, "scout_ratings").join(pool, "player_id", "left_semi")
+    fallback = rating_fallback_job(spark, base_dir).join(pool, "player_id", "left_semi")
+    ratings = rt.roster_ratings(rt.scout_rating_consensus(grades), fallback, RATED_ATTRIBUTES)
+    return sinks.export_with_manifest(cut_lineage(pool.join(ratings, "player_id", "left"), "roster"), root, "roster", day)
+
+
+def export_roster_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster as read back from today's text export in a fresh folder."""
+    return export_roster(spark, base_dir, new_run_dir(spark, "exports"), dt.date.today())[0]
+
+
 def curation_shortlist_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best-scored players to fill the open places of each curated list."""
     manual = ov.manual_overrides(curated_entries(spark, base_dir))

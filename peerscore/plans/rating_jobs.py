@@ -38,79 +38,11 @@ def era_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.era_normalize(read_table(spark, base_dir, "season_stats"), read_table(spark, base_dir, "players"))
 
 
-# Direct metric and proxy recipe per rated attribute: the direct column when present
-# (tier 1), else the scout consensus (tier 2), else a weighted blend of proxy
-# percentiles (tier 3), else the neutral rating (tier 4).
-RATING_RECIPES = {
-    "speed": {"direct": ("forty_time", False), "proxies": {"career_rushing_yards": 0.5, "career_receiving_yards": 0.5}},
-    "strength": {"direct": ("bench_press", True), "proxies": {"weight_lb": 1.0}},
-    "explosiveness": {"direct": ("vertical_jump", True), "proxies": {"broad_jump": 0.5, "weight_lb": 0.5}},
-    "durability": {"direct": ("total_career_games", True), "proxies": {"career_seasons": 1.0}},
-}
-
-
-def rating_fallback(index: DataFrame, consensus: DataFrame, recipes: dict = RATING_RECIPES) -> DataFrame:
-    """One rating per player and recipe attribute with ``source_tier`` 1-4 and ``metrics_used``.
-
-    Percentiles come from the cohort engine (one histogram pass for all
-    metrics), then each attribute takes the first available tier.
-    """
-    from ..operators.percentiles import Metric, cohort_percentiles
-
-    cols = sorted({r["direct"][0] for r in recipes.values()} | {p for r in recipes.values() for p in r["proxies"]})
-    higher = {r["direct"][0]: r["direct"][1] for r in recipes.values()}
-    metrics = [Metric(c, c, higher.get(c, True)) for c in cols]
-    base = index.withColumn("position_group", position_group("primary_pos")).withColumn("_row", F.xxhash64(*[F.col(c) for c in index.columns]))
-    pct = cohort_percentiles(base, ["_row", "player_id"], "position_group", metrics)
-    available = pct.where(F.col("value").isNotNull())
-    rows = []
-    for attr, r in recipes.items():
-        direct, _ = r["direct"]
-        d = available.where(F.col("attribute") == direct).select(
-            "_row", "player_id", "position_group", F.lit(attr).alias("attribute_key"),
-            F.lit(1).alias("source_tier"), F.col("pct").alias("_p"), F.array(F.lit(direct)).alias("metrics_used"),
-        )
-        weights = F.create_map(*[F.lit(x) for kv in r["proxies"].items() for x in kv])
-        p = (
-            available.where(F.col("attribute").isin(list(r["proxies"])))
-            .groupBy("_row", "player_id", "position_group")
-            .agg(
-                (F.sum(F.element_at(weights, F.col("attribute")) * F.col("pct")) / F.sum(F.element_at(weights, F.col("attribute")))).alias("_p"),
-                F.sort_array(F.collect_list("attribute")).alias("metrics_used"),
-            )
-            .select("_row", "player_id", "position_group", F.lit(attr).alias("attribute_key"), F.lit(3).alias("source_tier"), "_p", "metrics_used")
-        )
-        rows.extend([d, p])
-    candidates = rows[0]
-    for r in rows[1:]:
-        candidates = candidates.unionByName(r)
-    scout = consensus.select(
-        "player_id", "attribute_key", F.lit(2).alias("source_tier"),
-        ((F.col("rating") - 40) / 59 * 100).alias("_p"), F.array(F.lit("scout_consensus")).alias("metrics_used"),
-    )
-    # Every player gets one slot per recipe attribute (a fixed-size expansion).
-    slots = base.select("_row", "player_id", "position_group").withColumn(
-        "attribute_key", F.explode(F.array(*[F.lit(a) for a in recipes]))
-    )
-    with_scout = slots.join(scout, ["player_id", "attribute_key"], "left").where(F.col("source_tier").isNotNull()).select(
-        "_row", "player_id", "position_group", "attribute_key", "source_tier", "_p", "metrics_used"
-    )
-    all_c = candidates.unionByName(with_scout)
-    best = all_c.groupBy("_row", "player_id", "position_group", "attribute_key").agg(
-        F.min_by(F.struct("source_tier", "_p", "metrics_used"), F.col("source_tier")).alias("b")
-    )
-    result = slots.join(best, ["_row", "player_id", "position_group", "attribute_key"], "left")
-    tier = F.coalesce(F.col("b.source_tier"), F.lit(4))
-    pctl = F.coalesce(F.col("b._p"), F.lit(50.0))
-    return result.select(
-        "player_id", "position_group", "attribute_key", tier.alias("source_tier"),
-        rt.rating_from_percentile(pctl).alias("rating"),
-        F.coalesce(F.col("b.metrics_used"), F.array().cast("array<string>")).alias("metrics_used"),
-    )
-
-
 def rating_fallback_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_fallback(player_index(spark, base_dir), rt.scout_rating_consensus(read_table(spark, base_dir, "scout_ratings")))
+    """Ratings of all players from their measures, tier by tier."""
+    names = ("players", "season_stats", "combine_results", "draft_picks")
+    metrics = cut_lineage(rt.player_metrics(*[read_table(spark, base_dir, name) for name in names]), "player_metrics")
+    return rt.rating_fallback(metrics, read_table(spark, base_dir, "rating_recipes"))
 
 
 def player_archetype_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,6 +82,10 @@ CURATION_FILES = ddl("file_name STRING, content STRING, modified_at TIMESTAMP")
 
 POSITION_QUOTAS = ddl("quota_set STRING, position_group STRING, quota INT")
 
+RATING_RECIPES = ddl(
+    "position_group STRING, attribute_key STRING, tier INT, metric_table STRING, metric STRING, lower_is_better BOOLEAN, weight INT"
+)
+
 SCORES = ddl(
     "player_id STRING, full_name STRING, position STRING, legend_score DOUBLE, source_tier INT, "
     "is_manually_curated BOOLEAN, curation_tier INT, justification STRING"
@@ -99,4 +103,5 @@ TABLES: dict[str, T.StructType] = {
     "historical_players": HISTORICAL_PLAYERS,
     "curation_files": CURATION_FILES,
     "position_quotas": POSITION_QUOTAS,
+    "rating_recipes": RATING_RECIPES,
 }
