@@ -136,9 +136,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of `docs` without near-duplicates: of each class one row with its least doc_id stays, unchanged."""
-    prints = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")), "prints")
-    keepers = classes(prints, radius).filter("fp = keeper").select("fp", F.col("component_id").alias("keep"))
-    rows = docs.select(F.struct("*").alias("doc"), fingerprints(F.col("text"), shingle).alias("fp"))
-    same = (rows["fp"] == keepers["fp"]) & rows["doc.doc_id"].eqNullSafe(keepers["keep"])
-    return rows.join(keepers, same, "left_semi").dropDuplicates(["fp"]).select("doc.*")
+    """The rows of `docs` without near-duplicates: of each class one row with its least doc_id stays, unchanged.
+
+    Rows are found again by 128 bits of hash of their text, so each is fingerprinted once.
+    """
+    of_text = [F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2")]
+    prints = cut_lineage(docs.select("doc_id", *of_text, fingerprints(F.col("text"), shingle).alias("fp")), "prints")
+    best = classes(prints, radius).filter("fp = keeper").select("fp", F.col("component_id").alias("keep"))
+    least = (prints["fp"] == best["fp"]) & prints["doc_id"].eqNullSafe(best["keep"])
+    keepers = prints.join(best, least).groupBy(prints["fp"]).agg(F.min(F.struct("t1", "t2")).alias("t"), F.first("keep").alias("keep"))
+    rows = docs.select(F.struct("*").alias("doc"), *of_text)
+    same = (rows["t1"] == keepers["t.t1"]) & (rows["t2"] == keepers["t.t2"]) & rows["doc.doc_id"].eqNullSafe(keepers["keep"])
+    return rows.join(keepers, same, "left_semi").dropDuplicates(["t1", "t2"]).select("doc.*")
