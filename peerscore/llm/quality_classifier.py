@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Hash buckets of n-grams; the model has one weight for each.
 BUCKETS = 1 << 18
+#: Bits of the table of marked ids: 8 MB, whatever the number of ids.
+FILTER_BITS = 1 << 26
 _AGAIN = 1  # stands for a word that repeats the one before
 
 
@@ -84,6 +86,28 @@ def fit_hinge(rows: list[np.ndarray], y: np.ndarray, ratios: np.ndarray, cost: f
     return Model(ratios, weights, bias, slope, shift)
 
 
+def likely_marked(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """`docs` without most rows whose doc_id `marked` lacks, so that few texts are shuffled in vain.
+
+    Ids are looked up in a table of FILTER_BITS bits. No marked row is lost; the fuller the table, the more others stay.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(FILTER_BITS)) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in marked.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(bits).collect():
+        part = np.frombuffer(row.bits, np.uint8)
+        table[(row.part - 1) * len(part) : row.part * len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def there(places: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in places:
+            at = batch.to_numpy(zero_copy_only=False) - 1
+            yield pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return docs.filter(there(place))
+
+
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 2_000, smooth: float = 1.0) -> Model:
     """Learn from the texts whose doc_id `labels` (doc_id, quality 1 or 0) marks.
 
@@ -102,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2_000, smooth: fl
         seen = np.flatnonzero(texts.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(texts[0, seen]), pa.array(texts[1, seen])], ["gram", "bad", "good"])
 
-    pairs = docs.select("doc_id", "text").join(marked, "doc_id").select("text", "quality")
+    pairs = likely_marked(docs.select("doc_id", "text"), marked).join(marked, "doc_id").select("text", "quality")
     counts = pairs.mapInArrow(count, "gram long, bad long, good long").groupBy("gram").agg(F.sum("bad"), F.sum("good")).toArrow()
     of_label = np.full((2, BUCKETS), smooth)
     for label in (0, 1):

@@ -212,3 +212,14 @@ def test_token_totals_follow_changes(spark, tmp_path):
         token_rollup.commit(state, "2", token_rollup.signed_changes(before, after))
     found = plain(token_rollup.totals(spark, state).collect())
     assert found == plain([("a", "en", "v1", 1, 6), ("a", "de", "v1", 1, 0), ("c", "en", "v2", 1, 1)])
+
+
+def test_no_marked_text_is_filtered_out(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id")).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    marked = docs.filter("doc_id % 7 = 3")
+    found = quality_classifier.likely_marked(docs, marked)
+    assert found.join(marked, "doc_id", "left_semi").count() == marked.count()
+    assert found.count() < marked.count() + 50
+    assert quality_classifier.likely_marked(docs, marked.limit(0)).count() == 0
