@@ -28,7 +28,7 @@ class Postings:
     """Items of about the same length by term; the lists lie in blocks with their last item and largest weight."""
 
     def __init__(self, lists: dict[int, list[tuple[int, float]]], terms: int, longest: int):
-        self.step = -(-longest // 4)  # passages start at every step and are five steps long
+        self.step = -(-longest // 2)  # passages start at every step and are four steps long
         self.most = np.zeros(terms + 1)
         self.blocks = {}
         for term, found in lists.items():
@@ -91,11 +91,11 @@ class Postings:
     def passages(self, codes: np.ndarray) -> Iterator[tuple[slice, list[int]]]:
         """Passages whose terms could reach the threshold together, with these terms."""
         sums = np.add.reduceat(self.most[codes], np.arange(0, len(codes), self.step))
-        before = np.zeros(len(sums) + 5)
+        before = np.zeros(len(sums) + 4)
         before[1 : len(sums) + 1] = sums.cumsum()
         before[len(sums) + 1 :] = before[len(sums)]
-        for i in np.flatnonzero(before[5:] - before[:-5] >= 1).tolist():
-            where = slice(i * self.step, (i + 5) * self.step)
+        for i in np.flatnonzero(before[4:] - before[:-4] >= 1).tolist():
+            where = slice(i * self.step, (i + 4) * self.step)
             terms = np.unique(codes[where])
             terms = terms[self.most[terms] > 0]
             if self.most[terms].sum() >= 1:
@@ -179,9 +179,11 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
 
     `items` has item_id (a whole number), question and answer. An item is held
     if one passage has `share` or more of its shingles of `shingle` words
-    (A-Z lower-cased). Passages are a quarter longer than the longest item of a
-    length and overlap by four fifths, so every item lies within one. No item that passes the
-    check is missed by the search: the threshold follows from the share.
+    (A-Z lower-cased). Passages are twice as long as the longest item of about
+    the same length and start at every half of it, so an item lies within one
+    wherever it stands, also with half as many words again between its own. No
+    item that passes the check is missed by the search: the threshold follows
+    from the share.
 
     Items without an id or words are ignored; of items with the same id each
     counts, and the best match is returned. Indexes are sent to all tasks, each

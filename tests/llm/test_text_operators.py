@@ -165,6 +165,14 @@ def test_leaks_match_a_plain_search(spark, docs):
     assert decontaminate.with_leaks(texts, table.limit(0)).filter("size(leaks) > 0").count() == 0
 
 
+def test_items_with_inserted_words_are_found_wherever_they_stand():
+    item = [b"i%d" % i for i in range(40)]
+    index = decontaminate.ItemIndex([(1, b" ".join(item[:30]), b" ".join(item[30:]))], 0.8, 5)
+    for before in range(80):
+        words = [b"noise"] * before + item[:28] + [b"inserted"] * 12 + item[28:] + [b"noise"] * 80
+        assert [x[0] for x in index.leaks(b" ".join(words))] == [1], before
+
+
 def test_text_likelihood_matches_plain_counts(docs):
     from pyspark.sql import functions as F
 
