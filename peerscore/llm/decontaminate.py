@@ -88,18 +88,17 @@ class Postings:
                 del lists[i], at[i]
         return found
 
-    def passages(self, codes: np.ndarray) -> Iterator[tuple[slice, list[int]]]:
-        """Passages whose terms could reach the threshold together, with these terms."""
-        sums = np.add.reduceat(self.most[codes], np.arange(0, len(codes), self.step))
+    def passages(self, codes: np.ndarray, held: np.ndarray) -> Iterator[tuple[slice, list[int]]]:
+        """Passages whose terms in `held` could reach the threshold together, with all their terms."""
+        sums = np.add.reduceat(self.most[held], np.arange(0, len(held), self.step))
         before = np.zeros(len(sums) + 4)
         before[1 : len(sums) + 1] = sums.cumsum()
         before[len(sums) + 1 :] = before[len(sums)]
         for i in np.flatnonzero(before[4:] - before[:-4] >= 1).tolist():
             where = slice(i * self.step, (i + 4) * self.step)
-            terms = np.unique(codes[where])
-            terms = terms[self.most[terms] > 0]
-            if self.most[terms].sum() >= 1:
-                yield where, terms.tolist()
+            if self.most[np.unique(held[where])].sum() >= 1:
+                terms = np.unique(codes[where])
+                yield where, terms[self.most[terms] > 0].tolist()
 
 
 class ItemIndex:
@@ -122,6 +121,11 @@ class ItemIndex:
         mean = sum(map(len, texts.values())) / max(1, len(texts))
         holders = Counter(w for words in texts.values() for w in set(words))
         self.terms = {w: i for i, w in enumerate(holders, 1)}
+        coded = [[self.terms[w] for w in words] for words in texts.values()]
+        pairs = {a * (len(self.terms) + 1) + b for words in coded for a, b in zip(words, words[1:], strict=False)}
+        self.pairs = np.array([-1, *sorted(pairs)])
+        self.alone = np.zeros(len(self.terms) + 1, bool)  # terms that are a shingle by themselves
+        self.alone[[self.terms[s] for parts in self.items.values() for part in parts for s in part if s in self.terms]] = True
         classes: dict[int, dict] = defaultdict(lambda: defaultdict(list))
         longest: Counter = Counter()
         for number, words in sorted(texts.items()):
@@ -130,7 +134,8 @@ class ItemIndex:
             for w, count in Counter(words).items():
                 rarity = math.log(1 + (len(texts) - holders[w] + 0.5) / (holders[w] + 0.5))
                 weight[w] = rarity * (k1 + 1) * count / (count + scale)
-            # Each missing shingle leaves at most one word of the item out of the passage.
+            # Each missing shingle leaves at most one word of the item out of the passage. Question
+            # and answer apart have fewer shingles than together, so no more of theirs can be missing.
             missing = math.floor((1 - share) * len(self.items[number][2]) + 1e-9)
             least = sum(sorted(weight.values())[: max(1, len(weight) - missing)])
             size = int(math.log(len(words), 1.3))
@@ -139,6 +144,15 @@ class ItemIndex:
                 classes[size][self.terms[w]].append((number, x / least * (1 + 1e-9)))
         self.classes = [Postings(lists, len(self.terms), longest[size]) for size, lists in classes.items()]
 
+    def held(self, codes: np.ndarray) -> np.ndarray:
+        """The terms that can lie in a shingle of an item, as they stand beside a neighbour from it; 0 for others."""
+        pairs = codes[:-1] * (len(self.terms) + 1) + codes[1:]
+        known = self.pairs[self.pairs.searchsorted(pairs, "right") - 1] == pairs
+        inside = self.alone[codes]
+        inside[:-1] |= known
+        inside[1:] |= known
+        return np.where(inside, codes, 0)
+
     def leaks(self, text: bytes) -> list[tuple]:
         """Items of which the text holds the asked share: (item, best score, overlap of question, of answer, of both)."""
         words = text.lower().split()
@@ -146,15 +160,16 @@ class ItemIndex:
             return []
         known = self.terms.get
         codes = np.fromiter(map(known, words, repeat(0)), np.int64, len(words))
+        held = self.held(codes)
         best: dict[int, tuple] = {}
         for postings in self.classes:
-            for where, terms in postings.passages(codes):
+            for where, terms in postings.passages(codes, held):
                 passage = None
                 for item, score in postings.search(terms):
                     passage = passage or b" %s " % b" ".join(words[where])
                     parts = [[b" %s " % s in passage for s in part] for part in self.items[item]]
                     q, a, both = (sum(p) / max(1, len(p)) for p in parts)
-                    if both >= self.share:
+                    if both >= self.share or min(q, a) >= self.share:
                         best[item] = max(best.get(item, ()), (both, score, q, a))
         return [(item, score, q, a, both) for item, (both, score, q, a) in sorted(best.items())]
 
@@ -179,7 +194,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
 
     `items` has item_id (a whole number), question and answer. An item is held
     if one passage has `share` or more of its shingles of `shingle` words
-    (A-Z lower-cased). Passages are twice as long as the longest item of about
+    (A-Z lower-cased): of question and answer joined, or of each of the two, as
+    when a label stands between them. Passages are twice as long as the longest item of about
     the same length and start at every half of it, so an item lies within one
     wherever it stands, also with half as many words again between its own. No
     item that passes the check is missed by the search: the threshold follows

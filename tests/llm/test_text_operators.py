@@ -173,6 +173,16 @@ def test_items_with_inserted_words_are_found_wherever_they_stand():
         assert [x[0] for x in index.leaks(b" ".join(words))] == [1], before
 
 
+def test_short_items_are_found_with_a_label_before_the_answer():
+    question, answer = b"q1 q2 q3 q4 q5 q6 q7 q8 q9 q10 q11", b"a1 a2 a3 a4 a5"
+    index = decontaminate.ItemIndex([(1, question, answer), (2, b"Which one is it?", b"Neither")], 0.8, 5)
+    for before in range(40):
+        noise = b"noise " * before
+        assert [x[0] for x in index.leaks(noise + question + b" Answer: " + answer + b" noise" * 40)] == [1], before
+        assert [x[0] for x in index.leaks(noise + b"which one is it? Answer: neither" + b" noise" * 40)] == [2], before
+        assert index.leaks(noise + question + b" Answer: a1 a2 other a4 a5") == []
+
+
 def test_text_likelihood_matches_plain_counts(docs):
     from pyspark.sql import functions as F
 
