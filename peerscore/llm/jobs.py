@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from peerscore.llm import (
     bpe,
+    centroids,
     decontaminate,
+    importance,
     line_dedup,
     line_quality,
     ngram_lm,
+    packing,
     quality_classifier,
     simhash,
     url_filter,
@@ -96,3 +99,21 @@ def text_likelihood_job(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = ngram_lm.score(docs.select("doc_id", "text", (~held_out).alias("train")))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
+
+
+def centroid_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster and distance of every sound embedding after three moves of 16 centroids."""
+    vectors = centroids.integer_vectors(table(spark, base_dir, "embeddings"), 64)
+    assigned, final = centroids.cluster(vectors, centroids.first_by_hash(vectors, 16, seed=1), rounds=3)
+    return centroids.with_inertia(assigned, final)
+
+
+def importance_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight and score of every document against the benchmark's texts, and the rank of the tenth that is drawn."""
+    return importance.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), percent=10)
+
+
+def packed_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 4096 tokens."""
+    pieces = packing.cut_texts(table(spark, base_dir, "documents"), word_tokenizer(), 4096, end=1)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
