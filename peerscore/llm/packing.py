@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from peerscore.operators.ordering import number_rows
 from peerscore.session import cut_lineage
 
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+
 #: Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 500_000
 
@@ -34,7 +36,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self._learn({bytes([a, b]) for a in b"aZ7" for b in PUNCTUATION} | {bytes([b]) for b in b"aZ7" + PUNCTUATION})
+        # Whether punctuation at the end of a word never joins the letter or digit before it.
+        self.ends_apart = all(self.known[bytes([a, b])] == self.known[bytes([a])] + self.known[bytes([b])] for a in b"aZ7" for b in PUNCTUATION)
+
+    def _learn(self, words: set[bytes]) -> None:
+        new = [w for w in words if w not in self.known]
+        for lo in range(0, len(new), 10_000):
+            part = new[lo : lo + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(part, found, strict=True))
+
+    def _ending(self, word: bytes) -> int:
+        """Where the punctuation at the end of a word starts that can be encoded apart from it."""
+        stem = word.rstrip(PUNCTUATION)
+        return len(stem) if self.ends_apart and stem[-1:].isalnum() and not any(s in word for s in self.special) else len(word)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
@@ -42,11 +60,9 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = list({w for w in words if w not in known})
-        for lo in range(0, len(new), 10_000):
-            part = new[lo : lo + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(part, found, strict=True))
+        new = {w: self._ending(w) for w in words if w not in known}
+        self._learn({part for w, end in new.items() for part in (w[:end], w[end:])})
+        known.update((w, known[w[:end]] + known[w[end:]]) for w, end in new.items() if end < len(w))
         return b"".join([known[w] for w in words])
 
 

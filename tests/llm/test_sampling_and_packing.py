@@ -153,3 +153,15 @@ def test_plans_use_every_piece_once_and_few_sequences(seed):
 def test_too_long_pieces_are_refused(spark):
     with pytest.raises(ValueError, match="does not fit"):
         packing.pack(spark.createDataFrame([(5,)], "length long"), 4)
+
+
+def test_words_are_encoded_as_the_library_does(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer, encoder = Tokenizer.from_str(vocabulary), packing.WordEncoder(vocabulary)
+    rng = np.random.default_rng(5)
+    signs = list("abAB12.,'!-\"<|>é«»’ ́\u00a0\u2003 \n") + ["<|endoftext|>", "'s", "..."]
+    for text in ["", "end.<|endoftext|>", "it's. 'tis' x'.", "word.\u0301", "a>\u0338", *("".join(rng.choice(signs, 40)) for _ in range(800))]:
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
