@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def team_history(rosters: DataFrame) -> DataFrame:
+def team_history(rosters: DataFrame, team_seasons: DataFrame | None = None) -> DataFrame:
     """Per player and team: distinct seasons and their span, plus the player's distinct team count.
 
+    With `team_seasons`, also playoff_seasons: those in which the team made the playoffs.
+
     Two grouped aggregates (player x team, then player) joined on the player id;
     both combine map-side.
     """
     rows = rosters.where(F.col("team").isNotNull()).select("player_id", "team", "season").distinct()
-    per_team = rows.groupBy("player_id", "team").agg(
-        F.count(F.lit(1)).alias("seasons"), F.min("season").alias("first_season"), F.max("season").alias("last_season")
-    )
+    figures = [F.count(F.lit(1)).alias("seasons"), F.min("season").alias("first_season"), F.max("season").alias("last_season")]
+    if team_seasons is not None:
+        made = team_seasons.groupBy("team", "season").agg(F.bool_or("made_playoffs").alias("_made"))
+        rows = rows.join(made, ["team", "season"], "left")
+        figures.append(F.count_if("_made").alias("playoff_seasons"))
+    per_team = rows.groupBy("player_id", "team").agg(*figures)
     teams = per_team.groupBy("player_id").agg(F.count(F.lit(1)).alias("team_count"))
     return per_team.join(teams, "player_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import match_key
-from ..session import cut_lineage
+from .graph import components
 
 
 def identity_resolution(players: DataFrame) -> DataFrame:
@@ -25,61 +25,22 @@ def identity_resolution(players: DataFrame) -> DataFrame:
     return joined.select("gsis_id", F.coalesce(F.col("canonical_id"), F.col("gsis_id")).alias("canonical_id"))
 
 
-def identity_clusters(players: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Connected components of players linked by (cleaned name, birth date) or by pfr_id.
+def identity_clusters(players: DataFrame) -> DataFrame:
+    """Connected components of players linked by (cleaned name, birth date) or by pfr_id: (gsis_id, cluster_id, size).
 
-    Players and match keys form a bipartite graph; labels (smallest id seen)
-    alternate between key nodes and players until no label changes. Each round
-    is two grouped aggregates; lineage is cut every round so long chains stay
-    cheap, and the loop's only driver-side value is a count of changed labels.
-
-    The smallest label moves at least one hop per round, so the loop ends after
-    at most (longest chain + 1) rounds. ``max_rounds`` is a guard: reaching it
-    raises instead of returning clusters that are not yet complete.
+    cluster_id is the least id of the component and size its number of rows. Of
+    the players who share a key each is linked to the least, so a key that very
+    many share has one link per player.
     """
-    links = players.select(
-        "gsis_id",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(
-                        F.col("display_name").isNotNull() & F.col("birth_date").isNotNull(),
-                        F.concat(F.lit("n|"), match_key("display_name"), F.lit("|"), F.col("birth_date").cast("string")),
-                    ),
-                    F.when(F.col("pfr_id").isNotNull(), F.concat(F.lit("p|"), F.col("pfr_id"))),
-                )
-            )
-        ).alias("node"),
+    named = F.when(
+        F.col("display_name").isNotNull() & F.col("birth_date").isNotNull(),
+        F.concat(F.lit("n|"), match_key("display_name"), F.lit("|"), F.col("birth_date").cast("string")),
     )
-    # Keys that only one player has link nothing; those players stay out of the loop.
-    shared = links.groupBy("node").agg(F.min("gsis_id").alias("lo"), F.max("gsis_id").alias("hi")).where("lo < hi").select("node")
-    links = cut_lineage(links.join(shared, "node", "left_semi").select("gsis_id", "node"))
-    labels = cut_lineage(links.select("gsis_id", F.col("gsis_id").alias("label")).distinct())
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"identity clusters did not converge within {max_rounds} rounds")
-        # One round: each key node takes the smallest label of its players, then
-        # each player the smallest label of its key nodes (or keeps its own).
-        updated = links.sparkSession.sql(
-            """
-            WITH node_labels AS (
-              SELECT l.node, min(b.label) AS node_label FROM {links} l JOIN {labels} b ON l.gsis_id = b.gsis_id GROUP BY l.node
-            ), proposed AS (
-              SELECT l.gsis_id, min(n.node_label) AS proposed FROM {links} l JOIN node_labels n ON l.node = n.node GROUP BY l.gsis_id
-            )
-            SELECT b.gsis_id, least(b.label, coalesce(p.proposed, b.label)) AS label, b.label AS _old
-            FROM {labels} b LEFT JOIN proposed p ON b.gsis_id = p.gsis_id
-            """,
-            links=links,
-            labels=labels,
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("gsis_id", "label")
-        if changed == 0:
-            break
-    labels = players.select("gsis_id").join(labels, "gsis_id", "left").withColumn("label", F.coalesce("label", "gsis_id"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("gsis_id", F.col("label").alias("cluster_id"), "size")
+    keys = F.array_compact(F.array(named, F.when(F.col("pfr_id").isNotNull(), F.concat(F.lit("p|"), F.col("pfr_id")))))
+    keyed = players.select("gsis_id", F.explode(keys).alias("key"))
+    least = keyed.groupBy("key").agg(F.min("gsis_id").alias("b"), F.max("gsis_id").alias("_last")).where("b < _last").drop("_last")
+    links = keyed.join(least, "key").select(F.col("gsis_id").alias("a"), "b").where("a > b").distinct()
+    roots = components(links).select(F.col("a").alias("gsis_id"), "root")
+    labels = players.select("gsis_id").join(roots, "gsis_id", "left").select("gsis_id", F.coalesce("root", "gsis_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("gsis_id", "cluster_id", "size")

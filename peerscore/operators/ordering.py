@@ -43,7 +43,7 @@ def running_totals(df: DataFrame, group: list[str], order: str, count: str, name
     within = Window.partitionBy(*group, "_part")
     sizes = placed.groupBy(*group, "_part").agg(F.sum(count).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(*BEFORE)
-    offsets = sizes.select(F.struct(*group).alias("_group"), F.col("_part").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    offsets = sizes.select(F.struct(*group).alias("_group"), F.col("_part").alias("_of_part"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     own = placed.withColumn("_own", F.coalesce(F.sum(count).over(within.orderBy(order).rowsBetween(*BEFORE)), F.lit(0)))
-    same = F.struct(*group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_at"))
+    same = F.struct(*group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of_part"))
     return own.join(offsets, same).select(*df.columns, (F.col("_own") + F.col("_before")).alias(name))

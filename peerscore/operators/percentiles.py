@@ -9,9 +9,9 @@ the highest stays below 100.
 Plan (histogram plan). Values are unpivoted to long form, counted per
 (cohort, attribute, value), and an exclusive running sum over the distinct
 values gives the strictly-worse count of each value. The counting combines
-map-side, and the running-sum window only sees distinct values, whose number is
-bounded by the value domain rather than by the row count. The counts are joined
-back to the rows. A value that holds a large share of a cohort (zeros are
+map-side, and the sum of one large cohort is spread over several tasks. The
+counts are written before they are joined back to the rows, so Spark knows their
+size and, where they are small, leaves the rows where they are. A value that holds a large share of a cohort (zeros are
 common) makes one join partition hot: adaptive execution's skew join splits
 that partition of the row side, and when it is switched off the hot values are
 split off explicitly and joined through a broadcast of at most ``hot_share``
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from ..config import NEUTRAL_SCORE
 from ..functions.sqltext import ident, select_sql, text
+from ..session import cut_lineage
+from .ordering import running_totals
 
 
 @dataclass(frozen=True)
@@ -108,8 +110,7 @@ def cohort_percentiles(
     sizes = base.groupBy(cohort_col.alias("_cohort")).agg(F.count(F.lit(1)).alias("cohort_n"))
 
     hist = long.where(F.col("_v").isNotNull()).groupBy("_cohort", "attribute", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    prior = Window.partitionBy("_cohort", "attribute").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    worse = hist.withColumn("worse", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
+    worse = cut_lineage(running_totals(hist, ["_cohort", "attribute"], "_v", "_cnt", "worse"), "worse_peers")
 
     join_keys = ["_cohort", "attribute", "_v"]
     if split_hot is None:
@@ -117,7 +118,6 @@ def cohort_percentiles(
     if split_hot:
         # Values holding a large share of a cohort go through a broadcast of at
         # most hot_share entries per (cohort, attribute); the rest shuffle-join.
-        worse = worse.persist()
         hot = (
             worse.join(sizes, "_cohort")
             .where((F.col("_cnt") >= min_hot_rows) & (F.col("_cnt") * hot_share >= F.col("cohort_n")))
@@ -212,13 +212,9 @@ def probe_percentiles(
         .withColumn("_cnt", F.lit(0).cast("bigint"))
         .withColumn("_is_probe", F.lit(0))
     )
-    prior = Window.partitionBy(cohort).orderBy("_v", "_is_probe").rowsBetween(Window.unboundedPreceding, -1)
-    below = (
-        hist.unionByName(probe_values)
-        .withColumn("_worse", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
-        .where(F.col("_is_probe") == 0)
-        .select(cohort, "_v", "_worse")
-    )
+    # A probe stands before the equal value of the population.
+    values = hist.unionByName(probe_values).withColumn("_order", F.struct("_v", "_is_probe"))
+    below = running_totals(values, [cohort], "_order", "_cnt", "_worse").where(F.col("_is_probe") == 0).select(cohort, "_v", "_worse")
     scored = (
         probes.withColumn("_v", oriented(probe_value))
         .join(below, [cohort, "_v"], "left")

@@ -86,21 +86,20 @@ def player_metrics(players: DataFrame, season_stats: DataFrame, combine: DataFra
     )
 
 
-def rating_fallback(metrics: DataFrame, recipes: DataFrame) -> DataFrame:
-    """One rating per player and attribute that ``recipes`` has for the player's position group.
+def _recipe_tiers(metrics: DataFrame, recipes: DataFrame, era: F.Column, name: str) -> DataFrame:
+    """For every attribute that a player's group has recipes for, the lowest tier of which the player has a measure.
 
-    Tiers are tried in order, the direct measure first: the first tier of which
-    the player has a measure counts, as the weighted mean of the percentiles of
-    those measures among the position group. ``source_tier`` and
-    ``metrics_used`` tell what was used. Without any measure the rating is that
-    of the neutral percentile, and the tier is NULL. Players of other groups
-    have no row.
+    Columns: player_id, position_group, attribute_key and the struct b, null
+    without any measure: tier, metrics (their names, sorted) and the weighted
+    mean of their percentiles among peers of the same group and `era` as
+    points / whole, in exact hundredths. `name` is how a recipe's measure is listed.
     """
-    name = F.concat_ws(".", "metric_table", "metric")
-    steps = recipes.select("position_group", "attribute_key", "tier", "weight", "lower_is_better", name.alias("metric")).distinct()
+    measure = F.concat_ws(".", "metric_table", "metric")
+    steps = recipes.select("position_group", "attribute_key", "tier", "weight", "lower_is_better", measure.alias("metric"), F.expr(name).alias("listed"))
+    steps = steps.distinct().where(F.col("metric").isin(metrics.columns))
     # At most two directions of each measure per position group.
-    ranked = steps.where(F.col("metric").isin(metrics.columns)).select("position_group", "metric", "lower_is_better").distinct().collect()
-    slots = metrics.select("player_id", "position_group").join(steps.select("position_group", "attribute_key").distinct(), "position_group")
+    ranked = steps.select("position_group", "metric", "lower_is_better").distinct().collect()
+    slots = metrics.select("player_id", "position_group").join(recipes.select("position_group", "attribute_key").distinct(), "position_group")
 
     def label(metric: str, lower: bool) -> str:
         return f"{metric} {'down' if lower else 'up'}"
@@ -108,25 +107,62 @@ def rating_fallback(metrics: DataFrame, recipes: DataFrame) -> DataFrame:
     by_group: dict[str, list[str]] = {}
     for r in ranked:
         by_group.setdefault(r.position_group, []).append(text(label(r.metric, r.lower_is_better)))
-    pairs = " OR ".join(f"(_cohort = {text(g)} AND attribute IN ({', '.join(sorted(m))}))" for g, m in sorted(by_group.items()))
+    if not by_group:
+        return slots.withColumn("b", F.expr("CAST(NULL AS struct<tier: int, points: bigint, whole: bigint, metrics: array<string>>)"))
+    # An era's label has no bar, so the group is all that follows the first one.
+    cohorted = metrics.where("position_group IS NOT NULL").withColumn("cohort", F.concat(F.coalesce(era, F.lit("")), F.lit("|"), "position_group"))
+    group = "substring(_cohort, instr(_cohort, '|') + 1)"
+    pairs = " OR ".join(f"({group} = {text(g)} AND attribute IN ({', '.join(sorted(m))}))" for g, m in sorted(by_group.items()))
     directions = sorted({(r.metric, r.lower_is_better) for r in ranked})
-    if not directions:
-        best = slots.select("player_id", "attribute_key", F.expr("CAST(NULL AS struct<tier: int, pct: double, metrics: array<string>>)").alias("b"))
-    else:
-        pct = cohort_percentiles(
-            metrics, ["player_id"], "position_group", [Metric(label(m, low), m, not low) for m, low in directions], long_filter=pairs
-        )
-        wanted = steps.withColumn("attribute", F.concat("metric", F.when(F.col("lower_is_better"), " down").otherwise(" up")))
-        # Both aggregates below group within a player, so the rows move once.
-        found = pct.where("value IS NOT NULL").join(wanted, ["position_group", "attribute"]).repartition("player_id")
-        tiers = found.groupBy("player_id", "attribute_key", "tier").agg(
-            (F.sum(F.col("weight") * F.col("pct")) / F.sum("weight")).alias("pct"), F.sort_array(F.collect_list("metric")).alias("metrics")
-        )
-        best = tiers.groupBy("player_id", "attribute_key").agg(F.min_by(F.struct("tier", "pct", "metrics"), "tier").alias("b"))
-    return slots.join(best, ["player_id", "attribute_key"], "left").select(
+    pct = cohort_percentiles(cohorted, ["player_id"], "cohort", [Metric(label(m, low), m, not low) for m, low in directions], long_filter=pairs)
+    pct = pct.where("value IS NOT NULL").withColumn("position_group", F.expr(group.replace("_cohort", "cohort")))
+    wanted = steps.withColumn("attribute", F.concat("metric", F.when(F.col("lower_is_better"), " down").otherwise(" up")))
+    # Both aggregates below group within a player, so the rows move once.
+    found = pct.join(wanted, ["position_group", "attribute"]).repartition("player_id")
+    tiers = found.groupBy("player_id", "attribute_key", "tier").agg(
+        F.sum(F.col("weight") * F.col("points")).alias("points"),
+        (F.sum("weight") * F.max("cohort_n")).alias("whole"),
+        F.sort_array(F.collect_list("listed")).alias("metrics"),
+    )
+    best = tiers.groupBy("player_id", "attribute_key").agg(F.min_by(F.struct("tier", "points", "whole", "metrics"), "tier").alias("b"))
+    return slots.join(best, ["player_id", "attribute_key"], "left")
+
+
+def _recipe_rating(lo: int = RATING_RANGE[0], hi: int = RATING_RANGE[1], neutral: int = NEUTRAL_SCORE) -> F.Column:
+    """The rating of b's percentile, exactly rounded half up; the neutral one's where b is null."""
+    points, whole = F.coalesce("b.points", F.lit(neutral)), F.coalesce("b.whole", F.lit(1))
+    return (F.lit(lo) + F.floor((2 * (hi - lo) * points + 100 * whole) / (200 * whole))).cast("int")
+
+
+def rating_fallback(metrics: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One rating per player and attribute that ``recipes`` has for the player's position group.
+
+    Tiers are tried in order, the direct measure first: the first tier of which
+    the player has a measure counts, as the weighted mean of the percentiles of
+    those measures among the position group. ``source_tier`` and
+    ``metrics_used`` tell what was used. Without any measure the rating is that
+    of the neutral percentile, and the tier is NULL. Players of other groups
+    have no row.
+    """
+    return _recipe_tiers(metrics, recipes, F.lit(""), "concat_ws('.', metric_table, metric)").select(
         "player_id", "position_group", "attribute_key",
         F.col("b.tier").alias("source_tier"),
-        rating_from_percentile(F.coalesce("b.pct", F.lit(float(NEUTRAL_SCORE)))).alias("rating"),
+        _recipe_rating().alias("rating"),
+        F.coalesce("b.metrics", F.array().cast("array<string>")).alias("metrics_used"),
+    )
+
+
+def era_ratings(metrics: DataFrame, recipes: DataFrame, era: F.Column, no_tier: int = 4) -> DataFrame:
+    """`rating_fallback` among peers of the same position group and `era`, with the percentile behind each rating.
+
+    Players of an unknown era are peers of each other. Without any measure the
+    tier is `no_tier` and the percentile neutral.
+    """
+    return _recipe_tiers(metrics, recipes, era, "metric").select(
+        "player_id", "attribute_key",
+        _recipe_rating().alias("value"),
+        F.coalesce(F.col("b.points") / F.col("b.whole"), F.lit(float(NEUTRAL_SCORE))).alias("percentile"),
+        F.coalesce("b.tier", F.lit(no_tier)).cast("int").alias("source_tier"),
         F.coalesce("b.metrics", F.array().cast("array<string>")).alias("metrics_used"),
     )
 
@@ -138,6 +174,19 @@ def roster_ratings(consensus: DataFrame, fallback: DataFrame, attributes: tuple[
     return both.groupBy("player_id").pivot("attribute_key", list(attributes)).agg(F.min_by("rating", "rank"))
 
 
+def known_player_ranges(ratings: DataFrame, expected: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per expected range (player_id, attribute_key, min_rating, max_rating), with the player's name, rating and status.
+
+    status is 'within', 'below' or 'above', both ends of a range included, or
+    'not rated'. A null end is no bound.
+    """
+    names = players.select(F.col("gsis_id").alias("player_id"), F.col("display_name").alias("full_name"))
+    # The ranges are a hand-made list, the ratings grow with the players.
+    joined = ratings.select("player_id", "attribute_key", "rating").join(expected, ["player_id", "attribute_key"], "right").join(names, "player_id", "left")
+    status = F.when(F.col("rating").isNull(), "not rated").when(F.col("rating") < F.col("min_rating"), "below").when(F.col("rating") > F.col("max_rating"), "above")
+    return joined.select("player_id", "full_name", "attribute_key", "rating", "min_rating", "max_rating", status.otherwise("within").alias("status"))
+
+
 def era_fairness(ratings: DataFrame, players: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Era means of each attribute against its all-era mean; flagged when more than ``threshold`` apart.
 

@@ -29,6 +29,7 @@ from ..functions.positions import position_group
 from ..functions.sqltext import aggregate_sql, ident, select_sql, text
 from ..schemas import PLAYER_INDEX
 from ..session import cut_lineage
+from .ordering import running_totals
 from .percentiles import Metric, cohort_percentiles
 
 
@@ -53,6 +54,17 @@ def weight_hundredths(weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -
     return {p: {a: int(round(w * 100)) for a, w in attrs.items()} for p, attrs in weights.items()}
 
 
+def position_weights(table: DataFrame) -> dict[str, dict[str, float]]:
+    """The weights of a (position_group, attribute, weight) table; attributes without a row have no weight.
+
+    One row per group and attribute: as small as the built-in weights.
+    """
+    weights: dict[str, dict[str, float]] = {FALLBACK_PROFILE: {}}
+    for r in table.collect():
+        weights.setdefault(r.position_group, {})[r.attribute] = r.weight
+    return weights
+
+
 def profile_of(cohort: Column | str, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> Column:
     """The weight profile of a cohort: its own when it has one, else the fallback profile."""
     return F.expr(profile_sql(ident(cohort), weights)) if isinstance(cohort, str) else F.when(
@@ -139,7 +151,7 @@ def weighted_scores(
     """
     cols = [c for c in cohorted.columns if c != cohort]
     keyed = cohorted.withColumn("_row", row_key(cols))
-    pairs = ", ".join(text(f"{p}|{a}") for p, attrs in weight_hundredths(weights).items() for a in attrs)
+    pairs = ", ".join(text(f"{p}|{a}") for p, attrs in weight_hundredths(weights).items() for a in attrs) or "''"
     # A hashed set lookup (InSet) on "profile|attribute".
     keep = f"concat({profile_sql('_cohort', weights)}, '|', attribute) IN ({pairs})"
     long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=keep)
@@ -213,5 +225,26 @@ def scoring_input(
     return cohort_size_gate(cohorted, "position", min_cohort)
 
 
+def position_scores(
+    index: DataFrame, rosters: DataFrame, weights: dict[str, dict[str, float]], min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT
+) -> DataFrame:
+    """Score players at every position they played, among all who played it: (player_id, position, legend_score, is_primary, place).
+
+    Positions are the index row's and those of all rosters, grouped. Repeated
+    index rows of a player all count as peers and the best of their scores is
+    the player's. place counts from 1 within the position, ties by player_id.
+    """
+    rows = cut_lineage(min_games_filter(index, min_games).withColumn("_own", position_group("primary_pos")), "index_rows")
+    played = rosters.select("player_id", position_group("position").alias("position"))
+    positions = rows.select("player_id", F.col("_own").alias("position")).union(played).where("position IS NOT NULL").distinct()
+    at_each = rows.join(positions, "player_id").withColumn("is_primary", F.coalesce(F.col("position") == F.col("_own"), F.lit(False)))
+    cohorts = cohort_size_gate(cut_lineage(at_each.drop("_own"), "index_rows_by_position"), "position", min_cohort)
+    scores = weighted_scores(cohorts, weights=weights, carry=("player_id", "is_primary"))
+    best = scores.groupBy("player_id", "position").agg(F.max("legend_score").alias("legend_score"), F.bool_or("is_primary").alias("is_primary"))
+    ordered = best.withColumn("_order", F.struct(-F.col("legend_score"), "player_id")).withColumn("_one", F.lit(1))
+    placed = running_totals(ordered, ["position"], "_order", "_one", "_ahead")
+    return placed.select("player_id", "position", "legend_score", "is_primary", (F.col("_ahead") + 1).cast("int").alias("place"))
+
+
 def index_columns_only(df: DataFrame) -> DataFrame:
     return df.select(*[f.name for f in PLAYER_INDEX.fields])

@@ -198,7 +198,12 @@ def qualification_paths(
     top_seasons: int = 6,
     one_team_seasons: int = 10,
 ) -> DataFrame:
-    """Peak, longevity and impact flags per index row; ``qualifies`` when any path holds."""
+    """Peak, longevity and impact flags per index row; ``qualifies`` when any path holds.
+
+    Long tenure with one team counts where that team made the playoffs with the
+    player. If `tenure` does not say so (playoff_seasons), the player's own
+    playoff games do.
+    """
     grp = position_group(F.col("primary_pos"))
     main_stat = F.coalesce(
         *[F.when(grp == g, F.col(c).cast("double")) for g, c in MAIN_STATISTIC.items()],
@@ -214,17 +219,19 @@ def qualification_paths(
         .select("player_id", "_pos_rank")
         .distinct()
     )
-    one_team = tenure.groupBy("player_id").agg(F.max("seasons").alias("_max_team_seasons"))
+    successful = F.col("playoff_seasons") > 0 if "playoff_seasons" in tenure.columns else F.lit(True)
+    one_team = tenure.where(successful).groupBy("player_id").agg(F.max("seasons").alias("_max_team_seasons"))
     j = base.join(top, "player_id", "left").join(one_team, "player_id", "left")
     seasons, games = F.col("career_seasons"), F.col("total_career_games")
     peak = (games > peak_games) & (
         ((F.col("pro_bowls") >= peak_pro_bowls) & (seasons <= peak_max_seasons)) | (F.col("all_pros") >= 1) | F.col("hof_flag")
     )
     longevity = ((seasons >= long_seasons_with_pro_bowl) & (F.col("pro_bowls") >= 1)) | (seasons >= long_seasons)
+    in_playoffs = F.lit(True) if "playoff_seasons" in tenure.columns else F.col("playoff_games") > 0
     impact = (
         ((F.col("draft_pick") <= impact_pick) & (seasons >= impact_pick_seasons))
         | (F.col("_pos_rank").isNotNull() & (seasons >= top_seasons))
-        | ((F.coalesce(F.col("_max_team_seasons"), F.lit(0)) >= one_team_seasons) & (F.col("playoff_games") > 0))
+        | ((F.coalesce(F.col("_max_team_seasons"), F.lit(0)) >= one_team_seasons) & in_playoffs)
     )
     flags = j.select(
         "player_id", "position_group",

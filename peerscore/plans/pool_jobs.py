@@ -17,11 +17,12 @@ from ..operators import ratings as rt
 from ..operators import selection as se
 from ..operators.identity import identity_clusters
 from ..operators.rollups import person_careers
+from ..operators.scoring import position_weights
 from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
-from .rating_jobs import rating_fallback_job
-from .scoring_jobs import curated_entries, historical_index_rows, score_players_job, score_table
+from .rating_jobs import build_ratings_job, rating_fallback_job, season_metrics_job
+from .scoring_jobs import curated_entries, historical_index_rows, score_table, scoring_index
 
 
 def build_selection_pool(
@@ -44,10 +45,11 @@ def build_selection_pool(
         ),
         "player_index",
     )
-    scores = cut_lineage(
-        score_table(index.unionByName(historical_index_rows(spark, base_dir)), curated_entries(spark, base_dir), historical), "scores"
-    )
-    paths = se.qualification_paths(index, hi.team_history(read_table(spark, base_dir, "rosters")))
+    weights = position_weights(read_table(spark, base_dir, "score_weights"))
+    everybody = index.unionByName(historical_index_rows(spark, base_dir))
+    scores = cut_lineage(score_table(everybody, curated_entries(spark, base_dir), historical, weights=weights), "scores")
+    tenure = hi.team_history(read_table(spark, base_dir, "rosters"), read_table(spark, base_dir, "team_seasons"))
+    paths = se.qualification_paths(index, tenure)
     qualified = paths.where("qualifies").select(F.col("player_id").alias("gsis_id"))
     modern = players.join(qualified, "gsis_id", "left_semi").select(
         F.col("gsis_id").alias("player_id"), F.col("display_name").alias("name"), F.col("rookie_season").alias("year"), F.lit("modern").alias("source")
@@ -105,8 +107,10 @@ def export_roster_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def curation_shortlist_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best-scored players to fill the open places of each curated list."""
-    manual = ov.manual_overrides(curated_entries(spark, base_dir))
-    return se.curation_shortlist(score_players_job(spark, base_dir), manual, POSITION_TARGETS)
+    entries = cut_lineage(curated_entries(spark, base_dir), "entries")
+    weights = position_weights(read_table(spark, base_dir, "score_weights"))
+    scores = score_table(scoring_index(spark, base_dir), entries, read_table(spark, base_dir, "historical_players"), weights=weights)
+    return se.curation_shortlist(cut_lineage(scores, "scores"), ov.manual_overrides(entries), POSITION_TARGETS)
 
 
 def score_changes_job(spark: SparkSession, base_dir: str, since: str = "2023-01-01 00:00:00 UTC") -> DataFrame:
@@ -115,10 +119,11 @@ def score_changes_job(spark: SparkSession, base_dir: str, since: str = "2023-01-
     rest = [read_table(spark, base_dir, name) for name in ("draft_picks", "combine_results")]
     players, historical = read_table(spark, base_dir, "players"), read_table(spark, base_dir, "historical_players")
     entries = cut_lineage(curated_entries(spark, base_dir), "entries")
+    weights = position_weights(read_table(spark, base_dir, "score_weights"))
 
     def scores(delivered: DataFrame, name: str) -> DataFrame:
         index = ix.build_player_index(players, delivered, *rest).unionByName(historical_index_rows(spark, base_dir))
-        return cut_lineage(se.with_places(score_table(index, entries, historical)), name)
+        return cut_lineage(se.with_places(score_table(index, entries, historical, weights=weights)), name)
 
     before = stats.where(F.col("loaded_at") < F.lit(since).cast("timestamp"))
     return se.score_changes(scores(before, "old_scores"), scores(stats, "new_scores"))
@@ -128,3 +133,25 @@ def merged_careers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regular-season career totals per person; the table from each id to its person is written first."""
     persons = cut_lineage(identity_clusters(read_table(spark, base_dir, "players")).distinct(), "persons")
     return person_careers(read_table(spark, base_dir, "season_stats", nan_to_null_values=False), persons)
+
+
+def snapshot_run(spark: SparkSession, base_dir: str, root: str, day: dt.date, schema_version: str = "1") -> DataFrame:
+    """Commit the selected players, their ratings and their season metrics as the snapshot of a day; returns its manifest.
+
+    The manifest's config_hash is that of the quotas, weights and recipes that
+    the run used. A day that has a snapshot is refused before any work.
+    """
+    sinks.refuse_committed(spark, root, day)
+    players = build_selection_pool(spark, base_dir, new_run_dir(spark, "snapshots"), day)[0]
+    tables = {
+        "players": players,
+        "ratings": cut_lineage(build_ratings_job(spark, base_dir).join(players, "player_id", "left_semi"), "ratings"),
+        "context": cut_lineage(season_metrics_job(spark, base_dir).join(players, "player_id", "left_semi"), "context"),
+    }
+    settings = [read_table(spark, base_dir, name) for name in ("position_quotas", "score_weights", "rating_recipes")]
+    return sinks.commit_tables(tables, root, day, schema_version, sinks.config_hash(settings))
+
+
+def snapshot_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The manifest of today's snapshot in a fresh folder."""
+    return snapshot_run(spark, base_dir, new_run_dir(spark, "committed"), dt.date.today()).drop("path")

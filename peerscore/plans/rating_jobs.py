@@ -9,7 +9,10 @@ from ..functions.positions import position_group
 from ..operators import ml
 from ..operators import ratings as rt
 from ..operators.index import combine_first_per_key
-from ..session import cut_lineage
+from ..operators.normalize import era_label
+from ..operators.physical_tests import predict_tests
+from ..operators.season_rates import season_metrics
+from ..session import cut_lineage, new_run_dir
 from ..sources.tables import read_table
 from .index_jobs import player_index
 
@@ -45,6 +48,44 @@ def rating_fallback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.rating_fallback(metrics, read_table(spark, base_dir, "rating_recipes"))
 
 
+def build_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate every player's attributes by recipe among peers of era and position; the table is written and read back."""
+    names = ("players", "season_stats", "combine_results", "draft_picks")
+    tables = [read_table(spark, base_dir, name) for name in names]
+    eras = tables[0].select(F.col("gsis_id").alias("player_id"), era_label(F.col("rookie_season")).alias("era"))
+    metrics = cut_lineage(rt.player_metrics(*tables).join(eras, "player_id"), "player_metrics")
+    return cut_lineage(rt.era_ratings(metrics, read_table(spark, base_dir, "rating_recipes"), F.col("era")), "ratings")
+
+
+def season_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every season's rates of each player among peers of the same era and position."""
+    return season_metrics(read_table(spark, base_dir, "season_stats", nan_to_null_values=False), read_table(spark, base_dir, "players"))
+
+
+def known_player_ranges_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether well-known players' consensus grades lie within the ranges expected of them."""
+    consensus = rt.scout_rating_consensus(read_table(spark, base_dir, "scout_ratings"))
+    return rt.known_player_ranges(consensus, read_table(spark, base_dir, "golden_players"), read_table(spark, base_dir, "players"))
+
+
+def predict_physical_tests(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions of the physical tests that players with position, height and weight lack, and the error per test."""
+    names = ("players", "season_stats", "combine_results", "draft_picks")
+    metrics = rt.player_metrics(*[read_table(spark, base_dir, name) for name in names])
+    plain = metrics.withColumnsRenamed({c: c.split(".")[-1] if c.startswith(("players.", "combine_")) else c.replace(".", "_") for c in metrics.columns})
+    known = plain.where("position_group IS NOT NULL AND height IS NOT NULL AND weight IS NOT NULL").withColumnRenamed("player_id", "gsis_id")
+    return predict_tests(known, [c for c in known.columns if c not in ("gsis_id", "position_group")])
+
+
+def impute_physical_tests_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every missing physical test, predicted; the error per test on held-out players is written beside the predictions."""
+    predicted, errors = predict_physical_tests(spark, base_dir)
+    folder = new_run_dir(spark, "physical_tests")
+    errors.write.parquet(f"{folder}/errors")
+    predicted.write.parquet(f"{folder}/predicted")
+    return spark.read.parquet(f"{folder}/predicted")
+
+
 def player_archetype_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Height and weight (biography) with forty, bench and vertical from the first physical test; complete rows only."""
     players = read_table(spark, base_dir, "players").where(F.col("pfr_id").isNotNull())

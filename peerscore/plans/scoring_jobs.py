@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import HISTORICAL_ID_PREFIX, MIN_COHORT, MIN_GAMES, UNDRAFTED_PICK, UNDRAFTED_SCORE
+from ..config import HISTORICAL_ID_PREFIX, MIN_COHORT, MIN_GAMES, POSITION_WEIGHTS, UNDRAFTED_PICK, UNDRAFTED_SCORE
 from ..functions.positions import position_group
 from ..functions.sqltext import aggregate_sql, ident, select_sql
 from ..operators import overrides as ov
@@ -97,11 +97,18 @@ def curated_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return curation.entries(curation.documents(curation.parse_curation_files(read_table(spark, base_dir, "curation_files"))))
 
 
-def score_table(index: DataFrame, ents: DataFrame, historical: DataFrame, min_games: int = MIN_GAMES, min_cohort: int = MIN_COHORT) -> DataFrame:
+def score_table(
+    index: DataFrame,
+    ents: DataFrame,
+    historical: DataFrame,
+    min_games: int = MIN_GAMES,
+    min_cohort: int = MIN_COHORT,
+    weights: dict[str, dict[str, float]] = POSITION_WEIGHTS,
+) -> DataFrame:
     """The whole scoring step over an index: computed scores, overrides, unmatched curated entries."""
     population = sc.scoring_input(index, min_games, min_cohort, materialize=True)
     manual = cut_lineage(ov.manual_overrides(ents), "curated")
-    scored = ov.apply_overrides(sc.weighted_scores(population).drop("profile"), manual, ov.historical_lookup(historical))
+    scored = ov.apply_overrides(sc.weighted_scores(population, weights=weights).drop("profile"), manual, ov.historical_lookup(historical))
     # Every row of the population is scored, so its ids tell which entries are unmatched.
     return scored.unionByName(ov.unmatched_overrides(manual, population)).select(*[f.name for f in SCORES.fields])
 
@@ -116,6 +123,12 @@ def score_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut_lineage(scores, "scores")
 
 
+def position_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every player at each position played, with the weights of `score_weights`; the table is written and read back."""
+    weights = sc.position_weights(read_table(spark, base_dir, "score_weights"))
+    return cut_lineage(sc.position_scores(scoring_index(spark, base_dir), read_table(spark, base_dir, "rosters"), weights), "position_scores")
+
+
 def override_precedence_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Computed scores with curated and historical overrides applied (no appended entries)."""
     computed = sc.weighted_scores(sc.scoring_input(scoring_index(spark, base_dir), materialize=True)).drop("profile")

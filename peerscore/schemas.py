@@ -86,6 +86,12 @@ RATING_RECIPES = ddl(
     "position_group STRING, attribute_key STRING, tier INT, metric_table STRING, metric STRING, lower_is_better BOOLEAN, weight INT"
 )
 
+SCORE_WEIGHTS = ddl("position_group STRING, attribute STRING, weight INT")
+
+TEAM_SEASONS = ddl("team STRING, season INT, wins INT, losses INT, made_playoffs BOOLEAN")
+
+GOLDEN_PLAYERS = ddl("player_id STRING, attribute_key STRING, min_rating INT, max_rating INT")
+
 SCORES = ddl(
     "player_id STRING, full_name STRING, position STRING, legend_score DOUBLE, source_tier INT, "
     "is_manually_curated BOOLEAN, curation_tier INT, justification STRING"
@@ -104,4 +110,7 @@ TABLES: dict[str, T.StructType] = {
     "curation_files": CURATION_FILES,
     "position_quotas": POSITION_QUOTAS,
     "rating_recipes": RATING_RECIPES,
+    "score_weights": SCORE_WEIGHTS,
+    "team_seasons": TEAM_SEASONS,
+    "golden_players": GOLDEN_PLAYERS,
 }
