@@ -17,63 +17,69 @@ from ..session import cut_lineage
 
 TESTS = ("forty", "bench", "vertical", "broad_jump", "cone", "shuttle")
 
-#: A group's fit counts as if this many average players were added: small groups stay near the mean of all.
-PRIOR_PLAYERS = 5.0
+#: How strongly fits may be held near the position group's mean, in players; the best for each test is used.
+PENALTIES = (1.0, 10.0, 100.0, 1_000.0, 10_000.0, 1e9)
+
+#: A group's mean counts as if this many average players were added, for groups in which few took a test.
+PRIOR_PLAYERS = 0.5
 
 
 class TestModel:
     """Linear predictions of each test from standardized measures, per position group.
 
-    A measure that a player lacks counts as the group's mean. `scales` has the
-    mean and deviation of every measure by group, None for all players together.
+    `scales` has the mean and deviation of every measure by group. A measure
+    that a player lacks counts as the group's mean.
     """
 
     __test__ = False
 
-    def __init__(self, measures: list[str], scales: dict[str | None, tuple[np.ndarray, np.ndarray]], moments: dict[tuple[str, int], np.ndarray]):
+    def __init__(self, measures: list[str], scales: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.measures, self.scales = measures, scales
         self.weights: dict[tuple[str, int], np.ndarray] = {}
-        overall = scales[None][0]
-        for (group, t), m in moments.items():
-            # Rows and columns of m: a constant, the measures, the test itself.
-            left, right = m[:-1, :-1].copy(), m[:-1, -1].copy()
-            own = 1 + measures.index(TESTS[t])
-            left[own], left[:, own], right[own] = 0, 0, 0
-            left += PRIOR_PLAYERS * np.eye(len(left))
-            right[0] += PRIOR_PLAYERS * overall[own - 1]
-            self.weights[group, t] = np.linalg.solve(left, right)
+        self.means = np.full(len(TESTS), np.nan)
 
     def standard(self, group: str, values: np.ndarray) -> np.ndarray:
         """A constant and the group's standardized measures; missing ones are 0."""
         mean, deviation = self.scales[group]
         return np.c_[np.ones(len(values)), np.nan_to_num((values - mean) / deviation)]
 
+    def fit(self, moments: np.ndarray, t: int, penalty: float, mean: float) -> np.ndarray:
+        """Weights of test number t from the sums of products of the constant, the measures and the test."""
+        left, right = moments[:-1, :-1].copy(), moments[:-1, -1].copy()
+        own = 1 + self.measures.index(TESTS[t])
+        left[own], left[:, own], right[own] = 0, 0, 0
+        left += np.diag([PRIOR_PLAYERS] + [penalty] * len(self.measures))
+        right[0] += PRIOR_PLAYERS * mean
+        return np.linalg.solve(left, right)
+
     def predict(self, group: str, t: int, values: np.ndarray) -> np.ndarray:
         """Test number t for players of a group; the mean of all players where nobody of the group took it."""
         if (group, t) not in self.weights:
-            return np.full(len(values), self.scales[None][0][self.measures.index(TESTS[t])])
+            return np.full(len(values), self.means[t])
         return self.standard(group, values) @ self.weights[group, t]
 
 
-def _scales(players: DataFrame, measures: list[str]) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
+def _scales(players: DataFrame, measures: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Mean and deviation of every measure by group; constant or unknown ones have the deviation 1."""
-    sums = [f(F.col(f"`{c}`")) for c in measures for f in (F.avg, F.stddev_pop)]
-    rows = players.groupBy("position_group").agg(*sums).collect() + [(None, *players.agg(*sums).first())]
     found = {}
-    for group, *values in rows:
+    for group, *values in players.groupBy("position_group").agg(*[f(c) for c in measures for f in (F.avg, F.stddev_pop)]).collect():
         mean, deviation = np.array(values, float).reshape(-1, 2).T
         found[group] = mean, np.where(deviation > 0, deviation, 1.0)
     return found
 
 
-def _moments(players: DataFrame, model: TestModel) -> dict[bool, dict[tuple[str, int], np.ndarray]]:
-    """Sums of products of a constant, all measures and a test, over those who took it: by held_out, group and test."""
+def _moments(players: DataFrame, model: TestModel) -> dict[tuple[int, str, int], np.ndarray]:
+    """Sums of products of a constant, all measures and a test over the players who took it, by fold, group and test.
+
+    Tasks add up their own; what is collected has the size of the models.
+    """
     columns, size = model.measures, len(model.measures) + 2
+    upper = np.triu_indices(size)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            for (held_out, group), rows in batch.groupby(["held_out", "position_group"]):
+            for (fold, group), rows in batch.groupby(["fold", "position_group"]):
                 values = rows[columns].to_numpy(float)
                 x = model.standard(group, values)
                 for t, test in enumerate(TESTS):
@@ -81,66 +87,78 @@ def _moments(players: DataFrame, model: TestModel) -> dict[bool, dict[tuple[str,
                     took = ~np.isnan(y)
                     if took.any():
                         z = np.c_[x[took], y[took]]
-                        key = held_out, group, t
-                        total[key] = total.get(key, 0) + z.T @ z
-        cells = [(*key, i, v) for key, m in total.items() for i, v in enumerate(m.ravel().tolist())]
-        yield pd.DataFrame(cells, columns=["held_out", "position_group", "test", "cell", "value"])
-
-    parts = players.mapInPandas(sums, "held_out boolean, position_group string, test int, cell int, value double")
-    found: dict[bool, dict[tuple[str, int], np.ndarray]] = {True: {}, False: {}}
-    for r in parts.groupBy("held_out", "position_group", "test", "cell").agg(F.sum("value").alias("value")).collect():
-        found[r.held_out].setdefault((r.position_group, r.test), np.zeros(size * size))[r.cell] = r.value
-    return {side: {key: m.reshape(size, size) for key, m in by_key.items()} for side, by_key in found.items()}
+                        total[fold, group, t] = total.get((fold, group, t), 0) + (z.T @ z)[upper]
+        for (fold, group, t), m in total.items():
+            yield pd.DataFrame({"fold": fold, "position_group": group, "test": t, "cell": np.arange(len(m)), "value": m})
 
+    parts = players.mapInPandas(sums, "fold int, position_group string, test int, cell int, value double")
+    cells = parts.groupBy("fold", "position_group", "test", "cell").agg(F.sum("value").alias("value")).toPandas()
+    found = {}
+    for key, rows in cells.groupby(["fold", "position_group", "test"]):
+        m = np.zeros((size, size))
+        m[upper] = rows.sort_values("cell")["value"]
+        found[key] = m + np.triu(m, 1).T
+    return found
 
-def _predictions(players: DataFrame, model: TestModel, taken: bool) -> DataFrame:
-    """(gsis_id, position_group, test, actual, predicted) for the tests that players took, or for those they did not."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, rows in batch.groupby("position_group"):
-                values = rows[model.measures].to_numpy(float)
-                for t, test in enumerate(TESTS):
-                    own = values[:, model.measures.index(test)]
-                    wanted = np.isnan(own) != taken
-                    found = model.predict(group, t, values[wanted])
-                    yield pd.DataFrame({"gsis_id": rows["gsis_id"][wanted], "position_group": group, "test": test, "actual": own[wanted], "predicted": found})
 
-    return players.mapInPandas(run, "gsis_id string, position_group string, test string, actual double, predicted double")
+def _squared_error(moments: np.ndarray, weights: np.ndarray) -> float:
+    """The squared error of weights, summed over the players of whom `moments` are the sums."""
+    w = np.r_[weights, -1.0]
+    return float(w @ moments @ w)
 
 
-def predict_tests(players: DataFrame, measures: list[str], fold: int = 5) -> tuple[DataFrame, DataFrame]:
+def predict_tests(players: DataFrame, measures: list[str], folds: int = 5) -> tuple[DataFrame, DataFrame]:
     """Fill every missing test of each player: (predictions, errors).
 
     `players` has gsis_id, position_group and numeric `measures`, among them
     the tests; rows need a group. Predictions are (gsis_id, test, predicted),
     never null; a test that nobody took is not predicted.
 
-    Errors has the root mean squared error per test on players held out, one in
-    `fold` by hash of the id, of a model that never saw them: (test, players,
-    error, error_of_mean, error_of_group_mean), beside the errors of guessing
-    the mean of all players or of the group. The final model learns from everybody.
+    Players are dealt into folds by hash of their id, and each fold is predicted
+    by models that never saw its tests. That error chooses how far a test's
+    models may stray from the group means, and is reported as (test, players,
+    error, error_of_mean, error_of_group_mean): root mean squares, the last two
+    of guessing the mean of all players or of the group. All follow from the
+    same sums, in one pass. The final models learn from everybody.
     """
-    held_out = F.pmod(F.xxhash64("gsis_id"), F.lit(fold)) == 0
-    numbers = [F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias(c) for c in measures]
-    table = cut_lineage(players.select("gsis_id", "position_group", F.coalesce(held_out, F.lit(False)).alias("held_out"), *numbers), "measures")
-    known, everybody = _scales(table.where("NOT held_out"), measures), _scales(table, measures)
-    for group in everybody:
-        known.setdefault(group, known[None])
-
-    first = TestModel(measures, known, _moments(table.where("NOT held_out"), TestModel(measures, known, {}))[False])
-    tried = _predictions(table.where("held_out"), first, taken=True)
-    means = [(g, t, float(m[measures.index(t)]), float(known[None][0][measures.index(t)])) for g, (m, _) in known.items() if g is not None for t in TESTS]
-    guesses = table.sparkSession.createDataFrame(means, "position_group string, test string, of_group double, of_all double")
-    guesses = guesses.withColumn("of_group", F.nanvl("of_group", "of_all"))
-
-    def error(guess: str) -> F.Column:
-        return F.sqrt(F.avg(F.pow(F.col("actual") - F.col(guess), F.lit(2))))
-
-    errors = tried.join(F.broadcast(guesses), ["position_group", "test"]).groupBy("test").agg(
-        F.count("*").alias("players"), error("predicted").alias("error"), error("of_all").alias("error_of_mean"), error("of_group").alias("error_of_group_mean")
-    )
-
-    all_moments = _moments(table.withColumn("held_out", F.lit(False)), TestModel(measures, everybody, {}))[False]
-    predicted = _predictions(table, TestModel(measures, everybody, all_moments), taken=False)
-    return predicted.where("NOT isnan(predicted)").select("gsis_id", "test", "predicted"), errors
+    numbers = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in measures]
+    fold = F.pmod(F.xxhash64("gsis_id"), F.lit(folds)).cast("int").alias("fold")
+    table = cut_lineage(players.select("gsis_id", "position_group", fold, *numbers), "measures")
+    model = TestModel(measures, _scales(table, measures))
+    moments, report = _moments(table, model), []
+
+    def added(t: int, group: str | None = None, without: int | None = None) -> np.ndarray:
+        return sum((m for (f, g, u), m in moments.items() if u == t and f != without and group in (None, g)), np.zeros((len(measures) + 2,) * 2))
+
+    for t, test in enumerate(TESTS):
+        everybody = added(t)
+        if not everybody[0, 0]:
+            continue
+        model.means[t] = everybody[0, -1] / everybody[0, 0]
+        errors = dict.fromkeys(("mean", "group", *PENALTIES), 0.0)
+        constant = np.eye(1, len(measures) + 1)[0]
+        for (f, group, u), own in moments.items():
+            if u != t:
+                continue
+            rest, seen = added(t, group, f), added(t, without=f)
+            mean = seen[0, -1] / seen[0, 0] if seen[0, 0] else 0.0
+            errors["mean"] += _squared_error(own, constant * mean)
+            errors["group"] += _squared_error(own, constant * (rest[0, -1] / rest[0, 0] if rest[0, 0] else mean))
+            for penalty in PENALTIES:
+                errors[penalty] += _squared_error(own, model.fit(rest, t, penalty, mean))
+        best = min(PENALTIES, key=errors.get)
+        report.append((test, int(round(everybody[0, 0])), *(float(np.sqrt(errors[k] / everybody[0, 0])) for k in (best, "mean", "group"))))
+        for group in {g for _, g, u in moments if u == t}:
+            model.weights[group, t] = model.fit(added(t, group), t, best, model.means[t])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby("position_group"):
+                values = rows[measures].to_numpy(float)
+                for t, test in enumerate(TESTS):
+                    lacks = np.isnan(values[:, measures.index(test)])
+                    yield pd.DataFrame({"gsis_id": rows["gsis_id"][lacks], "test": test, "predicted": model.predict(group, t, values[lacks])})
+
+    predicted = table.mapInPandas(run, "gsis_id string, test string, predicted double").where("predicted IS NOT NULL AND NOT isnan(predicted)")
+    errors = table.sparkSession.createDataFrame(report, "test string, players long, error double, error_of_mean double, error_of_group_mean double")
+    return predicted, errors

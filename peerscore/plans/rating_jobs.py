@@ -10,7 +10,7 @@ from ..operators import ml
 from ..operators import ratings as rt
 from ..operators.index import combine_first_per_key
 from ..operators.normalize import era_label
-from ..operators.physical_tests import predict_tests
+from ..operators.physical_tests import TESTS, predict_tests
 from ..operators.season_rates import season_metrics
 from ..session import cut_lineage, new_run_dir
 from ..sources.tables import read_table
@@ -68,13 +68,22 @@ def known_player_ranges_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rt.known_player_ranges(consensus, read_table(spark, base_dir, "golden_players"), read_table(spark, base_dir, "players"))
 
 
+# Measures that missing physical tests are predicted from: physique, the other tests and career statistics.
+TEST_PREDICTORS = (
+    "players.height", "players.weight", *(f"combine_results.{test}" for test in TESTS),
+    "season_stats.career_games", "season_stats.career_rushing_yards", "season_stats.career_receiving_yards",
+    "draft_picks.probowls", "draft_picks.def_solo_tackles", "draft_picks.def_sacks", "draft_picks.def_ints",
+)
+
+
 def predict_physical_tests(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Predictions of the physical tests that players with position, height and weight lack, and the error per test."""
     names = ("players", "season_stats", "combine_results", "draft_picks")
     metrics = rt.player_metrics(*[read_table(spark, base_dir, name) for name in names])
-    plain = metrics.withColumnsRenamed({c: c.split(".")[-1] if c.startswith(("players.", "combine_")) else c.replace(".", "_") for c in metrics.columns})
-    known = plain.where("position_group IS NOT NULL AND height IS NOT NULL AND weight IS NOT NULL").withColumnRenamed("player_id", "gsis_id")
-    return predict_tests(known, [c for c in known.columns if c not in ("gsis_id", "position_group")])
+    measures = [F.col(f"`{m}`").alias(m.split(".")[1]) for m in TEST_PREDICTORS]
+    known = metrics.select(F.col("player_id").alias("gsis_id"), "position_group", *measures)
+    known = known.where("position_group IS NOT NULL AND height IS NOT NULL AND weight IS NOT NULL")
+    return predict_tests(known, [m.split(".")[1] for m in TEST_PREDICTORS])
 
 
 def impute_physical_tests_job(spark: SparkSession, base_dir: str) -> DataFrame:

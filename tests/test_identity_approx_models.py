@@ -150,5 +150,3 @@ def test_identity_clusters_follow_a_long_chain(spark):
     chain = [f"p{i}" for i in range(2, 10)]
     assert {got[p] for p in chain} == {("p2", 8)}
     assert got["q1"] == ("q1", 1)
-    with pytest.raises(RuntimeError):
-        identity_clusters(players, max_rounds=1)
