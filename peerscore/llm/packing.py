@@ -39,6 +39,8 @@ class WordEncoder:
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self._learn({bytes([a, b]) for a in b"aZ7" for b in PUNCTUATION} | {bytes([b]) for b in b"aZ7" + PUNCTUATION})
+        self._learn({bytes([b]) for b in b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"})
+        self.folds_case = all(self.known[bytes([b])] == self.known[bytes([b + 32])] for b in range(65, 91))
         # Whether punctuation at the end of a word never joins the letter or digit before it.
         self.ends_apart = all(self.known[bytes([a, b])] == self.known[bytes([a])] + self.known[bytes([b])] for a in b"aZ7" for b in PUNCTUATION)
 
@@ -49,10 +51,13 @@ class WordEncoder:
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(part, found, strict=True))
 
-    def _ending(self, word: bytes) -> int:
-        """Where the punctuation at the end of a word starts that can be encoded apart from it."""
-        stem = word.rstrip(PUNCTUATION)
-        return len(stem) if self.ends_apart and stem[-1:].isalnum() and not any(s in word for s in self.special) else len(word)
+    def _parts(self, word: bytes) -> tuple[bytes, bytes]:
+        """Two parts that can be encoded apart for the ids of a word: more words share these than the word itself."""
+        low = word.lower() if self.folds_case else word
+        if any(s in low for s in self.special):
+            return word, b""
+        stem = low.rstrip(PUNCTUATION)
+        return (stem, low[len(stem) :]) if self.ends_apart and stem[-1:].isalnum() else (low, b"")
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
@@ -60,9 +65,9 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = {w: self._ending(w) for w in words if w not in known}
-        self._learn({part for w, end in new.items() for part in (w[:end], w[end:])})
-        known.update((w, known[w[:end]] + known[w[end:]]) for w, end in new.items() if end < len(w))
+        new = {w: self._parts(w) for w in words if w not in known}
+        self._learn({part for parts in new.values() for part in parts})
+        known.update((w, known[stem] + known[ending]) for w, (stem, ending) in new.items())
         return b"".join([known[w] for w in words])
 
 

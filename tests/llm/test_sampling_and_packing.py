@@ -162,6 +162,6 @@ def test_words_are_encoded_as_the_library_does(tokenizer_dir):
         vocabulary = file.read()
     tokenizer, encoder = Tokenizer.from_str(vocabulary), packing.WordEncoder(vocabulary)
     rng = np.random.default_rng(5)
-    signs = list("abAB12.,'!-\"<|>é«»’ ́\u00a0\u2003 \n") + ["<|endoftext|>", "'s", "..."]
-    for text in ["", "end.<|endoftext|>", "it's. 'tis' x'.", "word.\u0301", "a>\u0338", *("".join(rng.choice(signs, 40)) for _ in range(800))]:
+    signs = list("abAB12.,'!-\"<|>é«»’ ́\u00a0\u2003 \n") + ["<|endoftext|>", "<|EndOfText|>", "'s", "..."]
+    for text in ["", "end.<|endoftext|>", "<|ENDOFTEXT|>", "it's. 'tis' x'.", "word.\u0301", "a>\u0338", *("".join(rng.choice(signs, 40)) for _ in range(800))]:
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
