@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,32 @@ from pyspark.sql import functions as F
 KEYS = ("source", "lang", "tokenizer")
 SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
 #: Splits text for byte-level vocabularies given as rank files.
+# Runs of white space at least this long are cut out before PATTERN is applied: it would need a stack as deep as they are long.
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class TokenCounter:
+    """Counts the tokens of texts for a byte-level vocabulary, given as the content of its rank file."""
+
+    def __init__(self, rank_file: bytes):
+        import tiktoken
+
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
+        self.encoding, self.blank = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for name, pattern in (("text", PATTERN), ("blank", r"\s+"))
+        )
+
+    def count(self, text: str) -> int:
+        total = done = 0
+        for run in LONG_RUN.finditer(text):
+            # The last character of a run stays with the text behind it; the others are one piece.
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            total += len(self.encoding.encode_ordinary(text[done : run.start()])) + len(self.blank.encode_ordinary(text[run.start() : end]))
+            done = end
+        return total + len(self.encoding.encode_ordinary(text[done:]))
+
+
 def count_tokens(docs: DataFrame, rank_file: str, version: str) -> DataFrame:
     """Rows (doc_id, source, lang, tokenizer, tokens) with the tokens of every whole text; a null text has none."""
     with open(rank_file, "rb") as file:
@@ -23,12 +47,9 @@ def count_tokens(docs: DataFrame, rank_file: str, version: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import tiktoken
-
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        counter = TokenCounter(shared.value)
         for batch in texts:
-            yield pa.array(np.fromiter((len(encoding.encode_ordinary(x or "")) for x in batch.to_pylist()), np.int64, len(batch)))
+            yield pa.array(np.fromiter((counter.count(x or "") for x in batch.to_pylist()), np.int64, len(batch)))
 
     return docs.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), count("text").alias("tokens"))
 
