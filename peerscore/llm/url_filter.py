@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -37,6 +38,10 @@ class RuleTrie:
             ends = node.setdefault("//", {})
             if ends.get(part, ("", "", ""))[2] != "block":  # block wins over an equal allow
                 ends[part] = (host, path, verdict)
+            lengths = node.setdefault("///", [])  # of the rules' last parts, longest first
+            at = bisect.bisect_left(lengths, -len(part))
+            if lengths[at : at + 1] != [-len(part)]:
+                lengths.insert(at, -len(part))
 
     def find(self, host: str, path: str) -> tuple[int, int, str, str] | None:
         """The longest rule that fits, as (length, length of its host, rule, verdict)."""
@@ -49,8 +54,9 @@ class RuleTrie:
             for segment in segments:
                 if at is None:
                     break
-                ends = at.get("//", {})
-                rule = next((ends[segment[:n]] for n in range(len(segment), -1, -1) if segment[:n] in ends), None)
+                ends, lengths = at.get("//", {}), at.get("///", ())
+                fitting = (segment[:-n] if n else "" for n in lengths if -n <= len(segment))
+                rule = next((ends[part] for part in fitting if part in ends), None)
                 if rule:
                     found = (len(rule[0]) + len(rule[1]), len(rule[0]), rule[0] + rule[1], rule[2])
                     best = found if best is None else max(best, found)
