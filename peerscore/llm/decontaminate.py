@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -101,16 +101,28 @@ class Postings:
                 yield where, terms[self.most[terms] > 0].tolist()
 
 
+def term_statistics(items: Iterable[tuple[bytes, bytes]]) -> tuple[int, float, Counter]:
+    """Number and mean length of all items (question, answer) with words, and how many of them hold each word."""
+    total, words, holders = 0, 0, Counter()
+    for question, answer in items:
+        found = question.lower().split() + answer.lower().split()
+        if found:
+            total, words = total + 1, words + len(found)
+            holders.update(set(found))
+    return total, words / max(1, total), holders
+
+
 class ItemIndex:
     """BM25 index of items (number, question, answer), by classes of length.
 
     Weights are divided by the least score that an item can have in a passage
     that holds the asked share of its shingles, so 1 is the threshold for all.
     In a class no item is over 1.3 times as long as another, so that passages
-    fit the items and few reach the threshold by common words.
+    fit the items and few reach the threshold by common words. `statistics` are
+    those of all items, where several indexes hold them.
     """
 
-    def __init__(self, items: list[tuple[int, bytes, bytes]], share: float, n: int, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, bytes, bytes]], share: float, n: int, statistics: tuple[int, float, Counter] | None = None, k1: float = 1.2, b: float = 0.75):
         self.share = share
         self.items, texts = {}, {}
         for number, question, answer in items:
@@ -118,9 +130,8 @@ class ItemIndex:
             if q or a:
                 texts[number] = q + a
                 self.items[number] = (shingles(q, n), shingles(a, n), shingles(q + a, n))
-        mean = sum(map(len, texts.values())) / max(1, len(texts))
-        holders = Counter(w for words in texts.values() for w in set(words))
-        self.terms = {w: i for i, w in enumerate(holders, 1)}
+        total, mean, holders = statistics or term_statistics((q, a) for _, q, a in items)
+        self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for words in texts.values() for w in words), 1)}
         coded = [[self.terms[w] for w in words] for words in texts.values()]
         pairs = {a * (len(self.terms) + 1) + b for words in coded for a, b in zip(words, words[1:], strict=False)}
         self.pairs = np.array([-1, *sorted(pairs)])
@@ -132,7 +143,7 @@ class ItemIndex:
             scale = k1 * (1 - b + b * len(words) / mean)
             weight = {}
             for w, count in Counter(words).items():
-                rarity = math.log(1 + (len(texts) - holders[w] + 0.5) / (holders[w] + 0.5))
+                rarity = math.log(1 + (total - holders[w] + 0.5) / (holders[w] + 0.5))
                 weight[w] = rarity * (k1 + 1) * count / (count + scale)
             # Each missing shingle leaves at most one word of the item out of the passage. Question
             # and answer apart have fewer shingles than together, so no more of theirs can be missing.
@@ -210,15 +221,13 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
         F.col("item_id").cast("long"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("question", "answer"))
     )
     parts = -(-items.count() // INDEX_ITEMS)
+    part_of = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts))
+    groups = [items.filter(part_of == part).distinct().collect() for part in range(parts)]
+    statistics = term_statistics((r.question.encode(), r.answer.encode()) for group in groups for r in group)
     columns = []
-    for part in range(parts):
-        mine = items.filter(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part).distinct().collect()
-        ids = [r.item_id for r in mine]
-        shared = spark.sparkContext.broadcast(
-            (ItemIndex([(i, r.question.encode(), r.answer.encode()) for i, r in enumerate(mine)], share, shingle), ids)
-        )
-
-        columns.append(_search(shared)(F.col("text")))
+    for group in groups:
+        index = ItemIndex([(i, r.question.encode(), r.answer.encode()) for i, r in enumerate(group)], share, shingle, statistics)
+        columns.append(_search(spark.sparkContext.broadcast((index, [r.item_id for r in group])))(F.col("text")))
     return docs.withColumn(into, F.concat(*columns) if columns else F.expr(f"CAST(array() AS array<{LEAK}>)"))
 
 
