@@ -16,6 +16,9 @@ _NOT_UPPER = bytes(sorted(set(range(256)) - set(range(65, 91))))
 _NOT_DIGIT = bytes(sorted(set(range(256)) - set(range(48, 58))))
 _MARKS = b"!?=_~^@+/\\{}[]"
 
+#: Runs of 64 lines that a single text may add to the sample from which labels are learnt.
+LINE_RUNS = 16
+
 #: Upper bounds of each measure's bins; the last bin is open. Measures per word but for the last four.
 BINS = {
     "symbols": (0.0, 0.1, 0.5),
@@ -87,14 +90,39 @@ class LineLabeller:
         return np.array(labels[::-1], bool)
 
 
+def spliced(texts: list[tuple[np.ndarray, int]], every: int = 3) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Good texts with some lines of bad ones between their own, as (line features, label of each line).
+
+    Texts marked as a whole never change their label, so a field that learns
+    from them alone takes single junk lines for content. For `every` lines a
+    good text of two lines or more gets a run of one to three junk lines.
+    """
+    rng = np.random.default_rng(0)
+    bad = [f for f, y in texts if y == 0 and len(f)]
+    found = []
+    for f, y in texts:
+        if y == 1 and len(f) > 1 and bad:
+            labels = np.ones(len(f), int)
+            for _ in range(1 + len(f) // every):
+                junk, at = bad[rng.integers(len(bad))], rng.integers(len(f) + 1)
+                first = rng.integers(len(junk))
+                junk = junk[first : first + rng.integers(1, 4)]
+                f = np.r_[f[:at], junk, f[at:]]
+                labels = np.r_[labels[:at], np.zeros(len(junk), int), labels[at:]]
+            found.append((f, labels))
+    return found
+
+
 def fit_labeller(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.2, decay: float = 1e-3) -> LineLabeller:
     """Fit the field to texts given as (line features, label of all lines) by gradient ascent on its log-likelihood.
 
-    Texts are cut into runs of 64 lines; each label weighs the same in total.
+    Texts of bad lines among good ones are made from them, see `spliced`. Texts
+    are cut into runs of 64 lines; good and bad texts weigh the same in total.
     Without texts of both labels, every line is content.
     """
-    runs = [(f[i : i + 64], y) for f, y in texts for i in range(0, len(f), 64)]
-    if len({y for _, y in runs}) < 2:
+    whole = [(f, np.full(len(f), y)) for f, y in texts]
+    runs = [(f[i : i + 64], y[i : i + 64]) for f, y in whole + spliced(texts) for i in range(0, len(f), 64)]
+    if len({y for f, y in texts if len(f)}) < 2:
         return LineLabeller(np.array([np.zeros(N_FEATURES), np.ones(N_FEATURES)]), np.zeros((2, 2)))
     n, longest = len(runs), max(len(f) for f, _ in runs)
     hot = np.zeros((n, longest, N_FEATURES), np.float32)
@@ -102,11 +130,15 @@ def fit_labeller(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: fl
     for i, (f, _) in enumerate(runs):
         np.put_along_axis(hot[i, : len(f)], f, 1, 1)
         there[i, : len(f)] = True
-    y = np.array([y for _, y in runs])
-    share = np.where(y == 1, 0.5 / (there[y == 1].sum()), 0.5 / (there[y == 0].sum()))
+    y = np.zeros((n, longest), int)
+    for i, (_, labels) in enumerate(runs):
+        y[i, : len(labels)] = labels
+    bad = np.array([not labels.any() for _, labels in runs])
+    share = np.where(bad, 0.5 / there[bad].sum(), 0.5 / there[~bad].sum())
     weights, moves = np.zeros((2, N_FEATURES)), np.zeros((2, 2))
     mean, square = [np.zeros(2 * N_FEATURES + 4) for _ in range(2)]
     both = there[:, 1:] & there[:, :-1]
+    seen_moves = np.einsum("n,nt,nta,ntb->ab", share, both, np.eye(2)[y[:, :-1]], np.eye(2)[y[:, 1:]])
     for step in range(1, steps + 1):
         own = (hot @ weights.T.astype(np.float32)).astype(float)
         ahead, behind = own.copy(), np.zeros_like(own)
@@ -119,9 +151,8 @@ def fit_labeller(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: fl
         chance = np.exp(ahead + behind - total[:, None, None]) * there[..., None]
         pairs = ahead[:, :-1, :, None] + moves + (own + behind)[:, 1:, None, :] - total[:, None, None, None]
         pairs = np.exp(np.where(both[..., None, None], pairs, -np.inf))
-        off = (np.eye(2)[y][:, None] - chance) * there[..., None] * share[:, None, None]
+        off = (np.eye(2)[y] - chance) * there[..., None] * share[:, None, None]
         slope_w = np.einsum("ntl,ntf->lf", off, hot) - decay * weights
-        seen_moves = np.einsum("n,nab->ab", share * both.sum(1), np.eye(2)[y][:, :, None] * np.eye(2)[y][:, None])
         slope_m = seen_moves - np.einsum("n,ntab->ab", share, pairs) - decay * moves
         slope = np.r_[slope_w.ravel(), slope_m.ravel()]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -131,12 +162,19 @@ def fit_labeller(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: fl
     return LineLabeller(weights, moves)
 
 
+def some_runs(features: np.ndarray) -> np.ndarray:
+    """At most LINE_RUNS runs of 64 lines, spread evenly over a text."""
+    step = max(1, -(-len(features) // (64 * LINE_RUNS)))
+    return features[np.arange(len(features)) // 64 % step == 0]
+
+
 def train_labeller(docs: DataFrame, labels: DataFrame, per_label: int = 2_000) -> LineLabeller:
     """Learn line labels from texts marked by hand: lines of good texts are content, lines of bad ones boilerplate.
 
     `labels` has doc_id and quality (1 or 0). At most `per_label` texts of each
     mark are read, chosen by a hash of their id; that bound keeps the sample
-    fit for the driver. Only their line features are collected.
+    fit for the driver, with at most LINE_RUNS runs of 64 lines from each text,
+    spread over it. Of repeated ids one text counts. Only line features are collected.
     """
     marked = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
     order = F.xxhash64("doc_id")
@@ -145,14 +183,15 @@ def train_labeller(docs: DataFrame, labels: DataFrame, per_label: int = 2_000) -
     @F.arrow_udf("struct<features: array<int>, lines: int>")
     def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [line_features((x or b"").split(b"\n"))[0] for x in batch.cast(pa.binary()).to_pylist()]
+            found = [some_runs(line_features((x or b"").split(b"\n"))[0]) for x in batch.cast(pa.binary()).to_pylist()]
             yield pa.array(
                 [{"features": f.ravel(), "lines": len(f)} for f in found],
                 pa.struct([("features", pa.list_(pa.int32())), ("lines", pa.int32())]),
             )
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.select("doc_id", "quality", features("text").alias("f")).orderBy("doc_id", "quality", "f").collect()
+    of_id = sample.select("doc_id", "quality", features("text").alias("f")).groupBy("doc_id", "quality").agg(F.min("f").alias("f"))
+    rows = of_id.orderBy("doc_id", "quality").collect()
     return fit_labeller([(np.array(r.f.features, int).reshape(-1, len(BINS)), r.quality) for r in rows if r.f.lines])
 
 

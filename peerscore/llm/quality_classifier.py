@@ -141,7 +141,9 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2_000, smooth: fl
             yield pa.array([ngrams(x.as_buffer().to_pybytes() if x.is_valid else b"").tobytes() for x in batch], pa.binary())
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.select("doc_id", "quality", packed("text").alias("grams")).toArrow().to_pylist()
+    # One text per chosen id, so that repeated ids do not enlarge the sample.
+    of_id = sample.select("doc_id", "quality", packed("text").alias("grams")).groupBy("doc_id", "quality").agg(F.min("grams").alias("grams"))
+    rows = of_id.toArrow().to_pylist()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["grams"]))
     return fit_hinge([np.frombuffer(r["grams"], np.int32) for r in rows], np.array([r["quality"] for r in rows]), ratios)
 
