@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerscore.operators.graph import components
 from peerscore.session import cut_lineage
 
 BITS = 64
@@ -87,28 +88,6 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return next_to.join(prints.select(F.col("fp").alias("at")), "at").select(F.col("fp").alias("a"), F.col("at").alias("b")).filter("a > b")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of links (a, b), a > b: rows (a, root) for every node but the least of its component, the root.
-
-    Stars are built in turns around the least neighbour until nothing changes,
-    which takes about the logarithm of the longest path. Every turn is written,
-    so lost executors repeat one turn at most.
-    """
-    edges, before = cut_lineage(links, "links"), None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        # Larger neighbours of a node move to the least neighbour of that node.
-        wide = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = wide.groupBy("a").agg(F.min("b").alias("m"))
-        near = wide.join(lowest, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
-        edges = cut_lineage(near.select("x.a", F.col("x.m").alias("b")).filter("a > b").distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.withColumnRenamed("b", "root")
-        before = state
-
-
 def classes(prints: DataFrame, radius: int = 2) -> DataFrame:
     """Near-duplicate classes of texts given as (doc_id, fp): one row (fp, component_id, keeper) per distinct fingerprint.
 
