@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import FULL_SEASONS
+from ..config import FULL_SEASONS, WHITE_SPACE
 from ..schemas import ddl
 from ..operators.quality import STAT_KEY, is_late, latest_per_key
 
@@ -147,7 +147,7 @@ LATEST_GRADES = ddl("player_id STRING, attribute_key STRING, grader STRING, rati
 def latest_grades_stream(feed: DataFrame) -> DataFrame:
     """Each grader's latest valid grade per player and attribute (ties to the greater rating_id)."""
     lo, hi = 40, 99
-    valid = feed.where(F.col("rating").between(lo, hi)).withColumn("grader", F.lower(F.trim(F.col("grader"))))
+    valid = feed.where(F.col("rating").between(lo, hi)).withColumn("grader", F.lower(F.trim(F.col("grader"), F.lit(WHITE_SPACE))))
     return valid.groupBy("player_id", "attribute_key", "grader").agg(
         F.max_by(F.struct("rating", "graded_at"), F.struct("graded_at", "rating_id")).alias("g")
     ).select("player_id", "attribute_key", "grader", "g.rating", "g.graded_at")
