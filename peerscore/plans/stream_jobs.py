@@ -11,7 +11,7 @@ from ..streaming import feeds
 
 def _run(spark: SparkSession, result: DataFrame, job: str, keys: list[str], schema, run_dir: str | None) -> DataFrame:
     run = run_dir or new_run_dir(spark, job)
-    feeds.run_upsert_stream(result, f"{run}/table", f"{run}/checkpoint", schema)
+    feeds.run_upsert_stream(result, f"{run}/table", f"{run}/checkpoint", schema, keys)
     return feeds.read_keyed_table(spark, f"{run}/table", schema, keys)
 
 

@@ -5,7 +5,8 @@ micro-batch (``foreachBatch``) writes only its own rows, under a folder named by
 the batch id, so a replayed batch rewrites the same folder and a restart from
 the checkpoint neither loses nor double counts rows. Reading the table reduces
 the committed batches to one row per key (latest batch, or the latest delivery
-for merged statistics).
+for merged statistics). From time to time the table is compacted, so that a
+reader never meets more than a bounded number of batches.
 """
 
 from __future__ import annotations
@@ -31,40 +32,61 @@ def read_feed(spark: SparkSession, folder: str, table: str, schema: T.StructType
     )
 
 
-def _committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Batch folders of a keyed table whose write committed (they hold a _SUCCESS marker)."""
+#: Batches after which a keyed table is compacted.
+COMPACT_EVERY = 100
+
+
+def _committed(spark: SparkSession, table_dir: str, kind: str) -> list[int]:
+    """Numbers of the table's folders `kind=<number>` whose write committed (they hold a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return [
-        f"{table_dir}/{s.getPath().getName()}"
-        for s in fs.listStatus(path)
-        if s.isDirectory()
-        and s.getPath().getName().startswith("batch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
+    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(f"{kind}=")]
+    return sorted(int(p.getName().split("=")[1]) for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def batch_writer(table_dir: str, columns: list[str], reduce: Callable[[DataFrame], DataFrame] | None = None):
+def batch_writer(
+    table_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+):
     """A foreachBatch function writing each micro-batch's rows to the table's folder for that batch.
 
     A replayed batch overwrites its own folder, so a restart neither loses nor
     double counts rows, and a batch costs in proportion to the batch, not to the
-    table. ``reduce`` may shrink the batch first (for example to the latest row
-    per key).
+    table. ``reduce`` may shrink the rows first (for example to the latest row
+    per key); it also merges rows of different batches. Every COMPACT_EVERY
+    batches the table is compacted.
     """
+    columns = [f.name for f in schema.fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*columns)
         if reduce is not None:
             rows = reduce(rows).select(*columns)
         rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, table_dir, schema, keys, reduce)
 
     return write
 
 
+def compact(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Write the keyed table as it is now, one row per key, to a folder that stands for all batches so far.
+
+    Readers take the newest such folder and the batches after it. The folders it
+    replaces are no longer read and may be deleted once no reader uses them.
+    """
+    batches = _committed(spark, table_dir, "batch")
+    if batches:
+        read_keyed_table(spark, table_dir, schema, keys, combine).write.mode("overwrite").parquet(f"{table_dir}/up_to={batches[-1]}")
+
+
 def read_keyed_table(
     spark: SparkSession,
     table_dir: str,
@@ -80,11 +102,15 @@ def read_keyed_table(
     aggregate that combines map-side.
     """
     names = [f.name for f in schema.fields]
-    paths = _committed_batches(spark, table_dir)
-    if not paths:
+    whole = _committed(spark, table_dir, "up_to")[-1:]
+    later = [b for b in _committed(spark, table_dir, "batch") if not whole or b > whole[0]]
+    parts = [spark.read.schema(schema).parquet(f"{table_dir}/up_to={b}").withColumn("batch", F.lit(b).cast("long")) for b in whole]
+    if later:
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        parts.append(spark.read.schema(with_batch).option("basePath", table_dir).parquet(*[f"{table_dir}/batch={b}" for b in later]))
+    if not parts:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(with_batch).option("basePath", table_dir).parquet(*paths)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if combine is not None:
         return combine(rows.drop("batch")).select(*names)
     rest = [c for c in names if c not in keys]
@@ -153,12 +179,12 @@ def latest_grades_stream(feed: DataFrame) -> DataFrame:
     ).select("player_id", "attribute_key", "grader", "g.rating", "g.graded_at")
 
 
-def run_upsert_stream(result: DataFrame, table_dir: str, checkpoint_dir: str, schema: T.StructType) -> None:
+def run_upsert_stream(result: DataFrame, table_dir: str, checkpoint_dir: str, schema: T.StructType, keys: list[str]) -> None:
     """Run a streaming aggregation in update mode, writing every batch's changed keys to the keyed table."""
     query = (
         result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir, [f.name for f in schema.fields]))
+        .foreachBatch(batch_writer(table_dir, schema, keys))
         .start()
     )
     run_to_completion(query)
@@ -178,7 +204,7 @@ def merge_stream(feed: DataFrame, table_dir: str, checkpoint_dir: str, schema: T
     deliveries = feed.where(F.col("season_type").isin("REG", "POST")).select(*[f.name for f in schema.fields])
     query = (
         deliveries.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir, [f.name for f in schema.fields], reduce=latest_per_key))
+        .foreachBatch(batch_writer(table_dir, schema, list(STAT_KEY), reduce=latest_per_key))
         .start()
     )
     run_to_completion(query)

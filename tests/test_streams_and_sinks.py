@@ -87,3 +87,36 @@ def test_several_batches_equal_the_batch_result(spark, request, source):
     assert sum(r["rows"] for r in late.collect()) == delivered
     merged = fe.season_stats_merge_job(spark, split)
     assert_matches_sql(merged, st.SEASON_STATS_MERGE_SQL, whole)
+
+
+@pytest.mark.parametrize("job", ["totals", "merge"])
+def test_new_files_after_a_stop_and_compaction(spark, odd_dir, monkeypatch, job):
+    from helpers import assert_matches_sql
+
+    from peerscore.operators.quality import STAT_KEY, latest_per_key
+    from peerscore.schemas import SEASON_STATS
+    from peerscore.streaming import feeds
+
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    split, whole = _split_feed(odd_dir)
+    run, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    schema, keys, combine, sql = {
+        "totals": (feeds.CAREER_TOTALS, ["player_id"], None, st.STREAM_CAREER_TOTALS_SQL),
+        "merge": (feeds.merge_schema(), list(STAT_KEY), latest_per_key, st.SEASON_STATS_MERGE_SQL),
+    }[job]
+    names = sorted(os.listdir(split))
+    for some in (names[:1], names[1:]):  # the stream stops after the first file
+        for name in some:
+            os.link(os.path.join(split, name), os.path.join(folder, name))
+        feed = feeds.read_feed(spark, folder, "season_stats", SEASON_STATS)
+        if job == "totals":
+            st.stream_career_totals_job(spark, folder, run_dir=run)
+        else:
+            feeds.merge_stream(feed, f"{run}/table", f"{run}/checkpoint", schema)
+    assert feeds._committed(spark, f"{run}/table", "up_to")
+    feeds.compact(spark, f"{run}/table", schema, keys, combine)
+    last = feeds._committed(spark, f"{run}/table", "up_to")[-1]
+    assert last == feeds._committed(spark, f"{run}/table", "batch")[-1]
+    compacted = spark.read.parquet(f"{run}/table/up_to={last}")
+    assert compacted.count() == compacted.select(*keys).distinct().count() > 0
+    assert_matches_sql(feeds.read_keyed_table(spark, f"{run}/table", schema, keys, combine), sql, whole)
