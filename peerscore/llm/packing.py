@@ -8,8 +8,11 @@ lengths, and Spark then gives every piece its place in the plan.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile(b"|".join(special) or rb"(?!)").search
         self.known: dict[bytes, bytes] = {}
         self._learn({bytes([a, b]) for a in b"aZ7" for b in PUNCTUATION} | {bytes([b]) for b in b"aZ7" + PUNCTUATION})
         self._learn({bytes([b]) for b in b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"})
@@ -49,12 +53,14 @@ class WordEncoder:
         for lo in range(0, len(new), 10_000):
             part = new[lo : lo + 10_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(part, found, strict=True))
+            for word, encoded in zip(part, found, strict=True):
+                ids = encoded.ids
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _parts(self, word: bytes) -> tuple[bytes, bytes]:
         """Two parts that can be encoded apart for the ids of a word: more words share these than the word itself."""
         low = word.lower() if self.folds_case else word
-        if any(s in low for s in self.special):
+        if self.has_special(low):
             return word, b""
         stem = low.rstrip(PUNCTUATION)
         return (stem, low[len(stem) :]) if self.ends_apart and stem[-1:].isalnum() else (low, b"")
@@ -66,8 +72,10 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         new = {w: self._parts(w) for w in words if w not in known}
-        self._learn({part for parts in new.values() for part in parts})
-        known.update((w, known[stem] + known[ending]) for w, (stem, ending) in new.items())
+        if new:
+            self._learn(set(chain.from_iterable(new.values())))
+            for word, (stem, ending) in new.items():
+                known[word] = known[stem] + known[ending]
         return b"".join([known[w] for w in words])
 
 
