@@ -201,3 +201,6 @@ RATED_ATTRIBUTES = (
     "throw_power", "throw_accuracy", "awareness", "speed", "carrying", "elusiveness", "strength", "catching", "route_running", "release",
     "run_block", "pass_block", "pass_rush", "tackle", "coverage", "pursuit", "ball_skills", "kick_power", "kick_accuracy",
 )
+
+# Position groups that share their places in a selection; every other group has its own.
+QUOTA_POOLS: dict[str, tuple[str, ...]] = {"front seven": ("DL", "LB"), "specialists": ("K", "P", "ST")}

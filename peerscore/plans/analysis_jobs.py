@@ -7,18 +7,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import QUOTA_POOLS
 from ..functions.positions import position_group
 from ..operators import approx as ap
 from ..operators import history as hi
 from ..operators import identity as idn
 from ..operators import normalize as nm
+from ..operators import pooled_quotas as pq
 from ..operators import selection as se
 from ..schemas import PLAYERS
 from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
 from .index_jobs import player_index
-from .scoring_jobs import score_players_job
+from .scoring_jobs import position_scores_job, score_players_job
 
 
 def team_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,6 +51,12 @@ def selection_manifest_job(spark: SparkSession, base_dir: str, quota_set: str =
     return se.selection_manifest(score_players_job(spark, base_dir), read_table(spark, base_dir, "position_quotas"), quota_set)
 
 
+def pooled_selection_job(spark: SparkSession, base_dir: str, quota_set: str = "standard", stretch: float = 0.25) -> DataFrame:
+    """Selected players, each at one of the positions played, with places that position groups share."""
+    quotas = read_table(spark, base_dir, "position_quotas")
+    return pq.pooled_selection(position_scores_job(spark, base_dir), pq.pools_from_quotas(quotas, quota_set, QUOTA_POOLS, stretch))
+
+
 def selection_funnel_job(spark: SparkSession, base_dir: str, quota_set: str = "standard") -> DataFrame:
     from .scoring_jobs import scoring_index
 
