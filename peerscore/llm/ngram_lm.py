@@ -1,9 +1,10 @@
-"""A word bigram model counted over a whole corpus, held in Elias-Fano tries, which scores all its texts."""
+"""A word n-gram model counted over a whole corpus, held in Elias-Fano tries, which scores all its texts."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,94 @@ def _pairs(block: dict, words: list[dict], shards: int) -> tuple[np.ndarray, np.
     return first[order], second[order], shard[order], place[of_token], codes
 
 
-def score(docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0) -> DataFrame:
+class Triples(NamedTuple):
+    """A block's distinct word triples: a pair of the block (the context) and the word after it."""
+
+    context: np.ndarray  #: place of the first two words among the block's pairs
+    pair: np.ndarray  #: place of the last two words among them
+    third: np.ndarray  #: code place of the last word
+    seen: np.ndarray  #: how often training texts of the block have it
+    shard: np.ndarray
+    token: np.ndarray  #: tokens that end a triple: all but the first of each text
+    of_token: np.ndarray  #: the triple of each of them
+
+
+def _triples(block: dict, words: list[dict], shard: np.ndarray, pair: np.ndarray, codes: np.ndarray, shards: int) -> Triples:
+    sizes = np.array(block["sizes"], np.int64)
+    later = np.ones(len(codes), bool)
+    later[np.cumsum(sizes) - sizes] = False
+    token = np.flatnonzero(later)
+    n = max(1, sum(w["size"] for w in words))
+    keys, one, of_token = np.unique(pair[token - 1] * n + codes[token], return_index=True, return_inverse=True)
+    context, third = np.divmod(keys, n)
+    own = np.repeat(np.array([x["train"] for x in block["ids"]], bool), sizes)[token]
+    bucket = np.repeat(np.array([w["bucket"] for w in words], np.int64), [w["size"] for w in words])
+    spread = (shard[context] * 7919 + bucket[third]) % shards
+    return Triples(context, pair[token[one]], third, np.bincount(of_token[own], minlength=len(keys)), spread, token, of_token)
+
+
+def _stored(count: np.ndarray, lower: np.ndarray, context: np.ndarray, prior: float) -> np.ndarray:
+    """Smoothed log10 probability in stored steps, from the counts of an n-gram and its context and the `lower` order's probability."""
+    return np.rint(-SCALE * np.log10((count + prior * lower) / (context + prior))).clip(0, 65535).astype(np.uint16)
+
+
+def _questions(block: dict, shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """A row for each shard with its part of the columns, which are in order of their shards."""
+    at, starts = np.unique(shard, return_index=True)
+    ends = np.searchsorted(shard, at, "right")
+    packed = {c: pa.array([pack(x[a:b].astype(np.int64)) for a, b in zip(starts, ends, strict=True)], pa.binary()) for c, x in columns.items()}
+    return pa.table({"block": pa.array([block["block"]] * len(at), pa.int64()), "shard": pa.array(at, pa.int32()), **packed})
+
+
+def _successors(shards: int, prior: float, lower: Callable[[np.ndarray], np.ndarray], first_bucket: int):
+    """Answers for the shards of a task: stored probabilities of words after their contexts, found in a trie of all training counts.
+
+    Each context and word also gets its count, and a number as context of the
+    next order; that is -1 where training texts lack it or no other block has it.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = defaultdict(list)
+        for batch in batches:
+            for row in batch.to_pylist():
+                rows[row["shard"]].append(row)
+        for shard in list(rows):
+            mine = rows.pop(shard)
+            parts = [[unpack(r[c], "i8") for r in mine] for c in ("context", "word", "seen", "context_count", "lower")]
+            ends = np.cumsum([len(x) for x in parts[0]])
+            context, word, seen, context_count, below = map(np.concatenate, parts)
+            below = lower(below)
+            known = np.flatnonzero(seen)
+            order = known[np.lexsort((word[known], context[known]))]
+            a, b = context[order], word[order]
+            starts = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(order) else order
+            count = np.add.reduceat(seen[order], starts) if len(order) else order
+            at = order[starts]
+            trie = PairTrie(context[at], word[at], _stored(count, below[at], context_count[at], prior))
+            place = trie.find(context, word)
+            there = np.flatnonzero(place >= 0)
+            data = _stored(0, below, context_count, prior)
+            data[there] = trie.values[place[there]]
+            counts, numbers = np.zeros(len(place), np.uint32), np.full(len(place), -1)
+            counts[there] = count[place[there]]
+            shared = there[np.bincount(place[there], minlength=1)[place[there]] > 1]
+            numbers[shared] = place[shared] * shards + shard
+            for row, *found in zip(mine, *(np.split(x, ends[:-1]) for x in (data, counts, numbers)), strict=True):
+                columns = {c: [pack(x)] for c, x in zip(("data", "counts", "numbers"), found, strict=True)}
+                yield pa.RecordBatch.from_pydict(
+                    {"block": pa.array([row["block"]], pa.int64()), "bucket": pa.array([first_bucket + shard], pa.int32()), **columns}
+                )
+
+    return answer
+
+
+def _joined(answers: list[dict], column: str, dtype: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(unpack(a[column], dtype) for a in answers)])
+
+
+def score(
+    docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0, order: int = 3
+) -> DataFrame:
     """Score every whole text by a model learnt from those for which column `train` is true.
 
     Returns one row per text: `id_col`, `train`, n_tokens, n_known (tokens seen in
@@ -78,11 +166,16 @@ def score(docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_co
     log10 probabilities. Tokens are words with A-Z lower-cased, then one end of
     text; null and empty texts have only that. Null in `train` is false.
 
-    The probability of a word after another is (pair count + `prior` * unigram
-    probability) / (count of the first word + `prior`), stored in steps of
-    1/2048. Pairs are dealt over shards by both words. Each shard's task builds
-    its trie from the counts of all blocks and answers every block's pairs.
+    The probability of a word after its context is (count of both + `prior` *
+    probability after a context shorter by a word) / (count of the context +
+    `prior`), stored in steps of 1/2048. Contexts have up to `order` - 1 words
+    (`order` is 2 or 3) and start with the text. N-grams are dealt over shards by
+    all their words. Each shard's task builds its trie from the counts of all
+    blocks and answers every block's n-grams. Triples whose first two words no
+    other block has need no answer: the block has all their counts.
     """
+    if order not in (2, 3):
+        raise ValueError(f"order must be 2 or 3, not {order}")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = 4 * buckets
     key = F.struct(F.col(id_col).alias("id"), F.coalesce(F.col(train), F.lit(False)).alias("train")).alias("key")
@@ -94,50 +187,29 @@ def score(docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_co
     totals = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     n_tokens, rest = totals[0], totals[0] + totals[1] + 1
 
-    def ask(block: dict, answers: list[dict]) -> pa.Table:
+    def ask_pairs(block: dict, answers: list[dict]) -> pa.Table:
         first, second, shard, of_token, _ = _pairs(block, answers, shards)
-        numbers = np.concatenate([unpack(a["numbers"], "i8") for a in answers])
-        counts = np.concatenate([unpack(a["counts"], "i8") for a in answers])
+        numbers, counts = _joined(answers, "numbers", "i8"), _joined(answers, "counts", "i8")
         own = np.repeat(np.array([x["train"] for x in block["ids"]], bool), block["sizes"])
         seen = np.bincount(of_token[own], minlength=len(first))
-        edges = np.searchsorted(shard, np.arange(shards + 1))
-        parts = [(s, slice(a, b)) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-        columns = {"first": numbers[first], "second": numbers[second], "seen": seen, "c1": counts[first], "c2": counts[second]}
-        return pa.table(
-            {
-                "block": pa.array([block["block"]] * len(parts), pa.int64()),
-                "shard": pa.array([s for s, _ in parts], pa.int32()),
-                **{name: pa.array([pack(x[at].astype(np.int64)) for _, at in parts], pa.binary()) for name, x in columns.items()},
-            }
-        )
+        columns = {"context": numbers[first], "word": numbers[second], "seen": seen, "context_count": counts[first], "lower": counts[second]}
+        return _questions(block, shard, columns)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                rows[row["shard"]].append(row)
-        for shard in list(rows):
-            mine = rows.pop(shard)
-            first, second, seen, c1, c2 = (
-                np.concatenate([unpack(r[c], "i8") for r in mine]) for c in ("first", "second", "seen", "c1", "c2")
-            )
-            base = prior * (c2 + 1) / rest
-            known = np.flatnonzero(seen)
-            order = known[np.lexsort((second[known], first[known]))]
-            a, b = first[order], second[order]
-            starts = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(order) else order
-            count = np.add.reduceat(seen[order], starts) if len(order) else order
-            at = order[starts]
-            stored = np.rint(-SCALE * np.log10((count + base[at]) / (c1[at] + prior))).clip(0, 65535).astype(np.uint16)
-            trie = PairTrie(first[at], second[at], stored)
-            place = trie.find(first, second)
-            unseen = np.rint(-SCALE * np.log10(base / (c1 + prior))).clip(0, 65535).astype(np.uint16)
-            result = np.where(place >= 0, trie.values[place] if len(trie.values) else 0, unseen).astype(np.uint16)
-            ends = np.cumsum([len(unpack(r["first"], "i8")) for r in mine])
-            for row, part in zip(mine, np.split(result, ends[:-1]), strict=True):
-                yield pa.RecordBatch.from_pydict(
-                    {"block": pa.array([row["block"]], pa.int64()), "bucket": pa.array([buckets + shard], pa.int32()), "data": [pack(part)]}
-                )
+    def ask_triples(block: dict, answers: list[dict]) -> pa.Table:
+        vocabulary, pairs = [a for a in answers if a["bucket"] < buckets], [a for a in answers if a["bucket"] >= buckets]
+        _, _, shard, of_token, codes = _pairs(block, vocabulary, shards)
+        triples = _triples(block, vocabulary, shard, of_token, codes, shards)
+        context = _joined(pairs, "numbers", "i8")[triples.context]
+        at = np.flatnonzero(context >= 0)
+        at = at[np.argsort(triples.shard[at], kind="stable")]
+        columns = {
+            "context": context[at],
+            "word": _joined(vocabulary, "numbers", "i8")[triples.third[at]],
+            "seen": triples.seen[at],
+            "context_count": _joined(pairs, "counts", "u4")[triples.context[at]],
+            "lower": _joined(pairs, "data", "u2")[triples.pair[at]],
+        }
+        return _questions(block, triples.shard[at], columns)
 
     id_type = docs.schema[id_col].dataType
     schema = T.StructType(
@@ -152,13 +224,23 @@ def score(docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_co
 
     def assemble(block: dict, answers: list[dict]) -> pa.Table:
         vocabulary = [a for a in answers if a["bucket"] < buckets]
-        _, _, _, of_token, codes = _pairs(block, vocabulary, shards)
-        counts = np.concatenate([unpack(a["data"], "i8") for a in vocabulary])[codes]
-        pairs = np.concatenate([unpack(a["data"], "u2") for a in answers if a["bucket"] >= buckets])
+        pairs = [a for a in answers if buckets <= a["bucket"] < buckets + shards]
+        _, _, shard, of_token, codes = _pairs(block, vocabulary, shards)
+        counts = _joined(vocabulary, "counts", "i8")[codes]
+        after_one = _joined(pairs, "data", "u2")
+        stored = after_one[of_token]
+        if order == 3:
+            triples = _triples(block, vocabulary, shard, of_token, codes, shards)
+            contexts = _joined(pairs, "counts", "u4")[triples.context]
+            after_two = _stored(triples.seen, 10 ** (after_one[triples.pair] / -SCALE), contexts, prior)
+            at = np.flatnonzero(_joined(pairs, "numbers", "i8")[triples.context] >= 0)
+            asked = [a for a in answers if a["bucket"] >= buckets + shards]
+            after_two[at[np.argsort(triples.shard[at], kind="stable")]] = _joined(asked, "data", "u2")
+            stored[triples.token] = after_two[triples.of_token]
         sizes = np.array(block["sizes"], np.int64)
         starts = np.cumsum(sizes) - sizes
-        sums = (np.add.reduceat(x, starts) for x in (counts > 0, np.log10(counts + 1), pairs[of_token].astype(float)))
-        n_known, base, stored = (x.astype(float) for x in sums)
+        sums = (np.add.reduceat(x, starts) for x in (counts > 0, np.log10(counts + 1), stored.astype(float)))
+        n_known, base, total = (x.astype(float) for x in sums)
         return pa.table(
             {
                 id_col: pa.array([x["id"] for x in block["ids"]], arrow_id),
@@ -167,12 +249,25 @@ def score(docs: DataFrame, train: str = "train", id_col: str = "doc_id", text_co
                 "n_known": n_known.astype(np.int64),
                 "train_tokens": np.full(len(sizes), n_tokens),
                 "base_score": base - sizes * np.log10(rest),
-                "score": -stored / SCALE,
+                "score": -total / SCALE,
             }
         )
 
-    kind = "block long, shard int, " + ", ".join(f"{c} binary" for c in ("first", "second", "seen", "c1", "c2"))
-    asked = with_answers(blocks, words.drop("tokens", "words"), kind, ask).repartition(buckets, "shard")
-    found = asked.mapInArrow(answer, "block long, bucket int, data binary").withColumn("size", F.lit(0))
-    counts = words.select("block", "bucket", F.col("counts").alias("data"), "size")
-    return with_answers(blocks, counts.unionByName(found), schema, assemble)
+    question = "block long, shard int, " + ", ".join(f"{c} binary" for c in ("context", "word", "seen", "context_count", "lower"))
+    reply = "block long, bucket int, data binary, counts binary, numbers binary"
+
+    def answered(known: DataFrame, ask: Callable[[dict, list[dict]], pa.Table], lower: Callable, first_bucket: int) -> DataFrame:
+        asked = with_answers(blocks, known, question, ask).repartition(buckets, "shard")
+        return asked.mapInArrow(_successors(shards, prior, lower, first_bucket), reply)
+
+    words = words.drop("tokens", "words")
+    found = answered(words, ask_pairs, lambda count: (count + 1) / rest, buckets)
+    if order == 2:
+        found = found.select("block", "bucket", "data")
+    else:
+        pairs = cut_lineage(found, "pair_counts")
+        triples = answered(
+            words.unionByName(pairs, allowMissingColumns=True), ask_triples, lambda steps: 10 ** (steps / -SCALE), buckets + shards
+        )
+        found = pairs.unionByName(triples.select("block", "bucket", "data"), allowMissingColumns=True)
+    return with_answers(blocks, words.drop("numbers").unionByName(found, allowMissingColumns=True), schema, assemble)

@@ -183,24 +183,28 @@ def test_short_items_are_found_with_a_label_before_the_answer():
         assert index.leaks(noise + question + b" Answer: a1 a2 other a4 a5") == []
 
 
-def test_text_likelihood_matches_plain_counts(docs):
+@pytest.mark.parametrize("order", [2, 3])
+def test_text_likelihood_matches_plain_counts(docs, order):
     from pyspark.sql import functions as F
 
     rows = [(r.doc_id, (r.text or "").encode().lower().split() + [b" "]) for r in docs.collect()]
     train = [w for i, w in rows if i is not None and i != 2]
     count = Counter(w for words in train for w in words)
     pairs = Counter(p for words in train for p in zip([b" ", *words], words, strict=False))
+    triples = Counter(t for words in train for t in zip([b" ", *words], words, words[1:], strict=False))
     total, rest = sum(count.values()), sum(count.values()) + len(count) + 1
 
     def score(words):
-        return sum(
-            np.log10((pairs[a, b] + 100 * (count[b] + 1) / rest) / (count[a] + 100)) for a, b in zip([b" ", *words], words, strict=False)
-        )
+        after_one = [(pairs[a, b] + 100 * (count[b] + 1) / rest) / (count[a] + 100) for a, b in zip([b" ", *words], words, strict=False)]
+        if order == 2:
+            return np.log10(after_one).sum()
+        contexts = zip([b" ", *words], words, words[1:], after_one[1:], strict=False)
+        return np.log10([after_one[0], *((triples[a, b, c] + 100 * p) / (pairs[a, b] + 100) for a, b, c, p in contexts)]).sum()
 
-    found = ngram_lm.score(docs.withColumn("train", F.col("doc_id") != 2)).collect()
+    found = ngram_lm.score(docs.repartition(5).withColumn("train", F.col("doc_id") != 2), order=order).collect()
     expected = [(i, len(w), sum(count[x] > 0 for x in w), total, sum(np.log10((count[x] + 1) / rest) for x in w), score(w)) for i, w in rows]
-    order = lambda r: (r[0] is None, r[0] or 0, r[1], r[4])
-    for got, want in zip(sorted(((r[0], *r[2:]) for r in found), key=order), sorted(expected, key=order), strict=True):
+    order_of = lambda r: (r[0] is None, r[0] or 0, r[1], r[4])
+    for got, want in zip(sorted(((r[0], *r[2:]) for r in found), key=order_of), sorted(expected, key=order_of), strict=True):
         assert got[:4] == want[:4]
         assert got[4] == pytest.approx(want[4]) and got[5] == pytest.approx(want[5], abs=0.001 * want[1])
 
