@@ -93,11 +93,14 @@ def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def text_likelihood_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document; a seventh of the ids, by checksum, is never learnt from."""
+def text_likelihood_job(spark: SparkSession, base_dir: str, order: int = 2) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids, by checksum, is never learnt from.
+
+    Contexts are single words. An `order` of 3 takes two, for more than twice the time and disk.
+    """
     docs = table(spark, base_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scored = ngram_lm.score(docs.select("doc_id", "text", (~held_out).alias("train")))
+    scored = ngram_lm.score(docs.select("doc_id", "text", (~held_out).alias("train")), order=order)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
 
 
