@@ -120,3 +120,19 @@ def test_new_files_after_a_stop_and_compaction(spark, odd_dir, monkeypatch, job)
     compacted = spark.read.parquet(f"{run}/table/up_to={last}")
     assert compacted.count() == compacted.select(*keys).distinct().count() > 0
     assert_matches_sql(feeds.read_keyed_table(spark, f"{run}/table", schema, keys, combine), sql, whole)
+
+
+def test_only_buckets_with_changes_are_compared_row_by_row(spark):
+    kind = "id STRING, a DOUBLE, b DOUBLE"
+    # Made-up rows: copies, missing values, NaN, and zeros that differ only in sign.
+    rows = [(f"r{i}", float(i % 7), None) for i in range(500)] + [("x", None, 1.0), ("x", None, 1.0), ("n", float("nan"), 0.0), (None, None, None)]
+    source = spark.createDataFrame(rows, kind)
+    assert sinks.differing_buckets(source, source.orderBy("b", "a", "id")) == []
+    assert sinks.reconcile(source, source.repartition(3), "id").count() == 0
+    changed = rows[1:-4] + [("x", 1.0, None), ("x", None, 1.0), ("n", float("nan"), -0.0), (None, None, None), (None, None, None)]
+    copy = spark.createDataFrame(changed, kind)
+    assert 0 < len(sinks.differing_buckets(source, copy)) <= 6
+    found = sorted((r.side, r.id or "") for r in sinks.reconcile(source, copy, "id").collect())
+    assert found == [("extra", ""), ("extra", "x"), ("missing", "r0"), ("missing", "x")]
+    assert sinks.reconcile(source.limit(0), source.limit(0), "id").count() == 0
+    assert sinks.reconcile(source, source.limit(0), "id").count() == len(rows)
