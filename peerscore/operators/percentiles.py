@@ -69,6 +69,22 @@ def _unpivot(df: DataFrame, keys: list[str], cohort: str, metrics: list[Metric])
     )
 
 
+def _count_values(long: DataFrame, count: Column) -> DataFrame:
+    return long.where(F.col("_v").isNotNull()).groupBy("_cohort", "attribute", "_v").agg(count.alias("_cnt"))
+
+
+def value_counts(df: DataFrame, cohort: str, metrics: list[Metric], long_filter: str | None = None, sign: str | None = None) -> DataFrame:
+    """How many rows of each cohort have each value: (_cohort, attribute, _v, _cnt), with _v oriented so higher is better.
+
+    With ``sign``, a column of 1 for added and -1 for removed rows, the counts
+    are the changes that these rows make.
+    """
+    long = _unpivot(df.where(F.col(ident(cohort)).isNotNull()), [sign] if sign else [], cohort, metrics)
+    if long_filter is not None:
+        long = long.where(long_filter)
+    return _count_values(long, F.sum(sign).cast("bigint") if sign else F.count(F.lit(1)))
+
+
 def _adaptive_skew_join(df: DataFrame) -> bool:
     conf = df.sparkSession.conf
     return (
@@ -88,6 +104,7 @@ def cohort_percentiles(
     neutral: int = NEUTRAL_SCORE,
     long_filter=None,
     split_hot: bool | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Long-form percentiles: one row per input row (with a non-null cohort) and metric.
 
@@ -95,7 +112,8 @@ def cohort_percentiles(
     worse peers, NULL without a value), ``cohort_n``, ``points`` (the exact
     integer ``pct * cohort_n``) and ``pct``. ``long_filter``, a SQL predicate
     over ``_cohort`` and ``attribute``, may drop (cohort, attribute) pairs that
-    need no ranking before any work.
+    need no ranking before any work. ``counts``, the :func:`value_counts` of the
+    same rows, saves counting them where a table of them is kept.
     """
     if isinstance(cohort, str):
         cohort_name = cohort
@@ -109,7 +127,7 @@ def cohort_percentiles(
         long = long.where(long_filter)
     sizes = base.groupBy(cohort_col.alias("_cohort")).agg(F.count(F.lit(1)).alias("cohort_n"))
 
-    hist = long.where(F.col("_v").isNotNull()).groupBy("_cohort", "attribute", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = counts if counts is not None else _count_values(long, F.count(F.lit(1)))
     worse = cut_lineage(running_totals(hist, ["_cohort", "attribute"], "_v", "_cnt", "worse"), "worse_peers")
 
     join_keys = ["_cohort", "attribute", "_v"]

@@ -136,25 +136,31 @@ def _distinct_attributes_sql(weights: dict[str, dict[str, float]]) -> str:
     return f"CAST(bit_count(bit_or(shiftleft(1L, try_element_at({index}, attribute)))) AS BIGINT)"
 
 
+def weighted_attributes_sql(weights: dict[str, dict[str, float]] = POSITION_WEIGHTS) -> str:
+    """Predicate that keeps the attributes which the profile of a `_cohort` weighs."""
+    pairs = ", ".join(text(f"{p}|{a}") for p, attrs in weight_hundredths(weights).items() for a in attrs) or "''"
+    # A hashed set lookup (InSet) on "profile|attribute".
+    return f"concat({profile_sql('_cohort', weights)}, '|', attribute) IN ({pairs})"
+
+
 def weighted_scores(
     cohorted: DataFrame,
     cohort: str = "position",
     weights: dict[str, dict[str, float]] = POSITION_WEIGHTS,
     cap: int = SCORE_CAP,
     carry: tuple[str, ...] = ("player_id", "full_name"),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One computed score per input row (repeated rows each keep their score).
 
     Only the attributes a cohort's profile weighs are ranked for that cohort.
     The weights are small literal maps, so the per-row work stays inside
-    whole-stage code generation.
+    whole-stage code generation. ``counts`` may hold the value counts of these
+    attributes (:func:`peerscore.operators.percentiles.value_counts`).
     """
     cols = [c for c in cohorted.columns if c != cohort]
     keyed = cohorted.withColumn("_row", row_key(cols))
-    pairs = ", ".join(text(f"{p}|{a}") for p, attrs in weight_hundredths(weights).items() for a in attrs) or "''"
-    # A hashed set lookup (InSet) on "profile|attribute".
-    keep = f"concat({profile_sql('_cohort', weights)}, '|', attribute) IN ({pairs})"
-    long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=keep)
+    long = attribute_scores(keyed, ["_row", *carry], cohort, long_filter=weighted_attributes_sql(weights), counts=counts)
     return combine_points(long, cohort, weights, cap, carry)
 
 

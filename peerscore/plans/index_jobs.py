@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import index as ix
 from ..operators.rollups import career_rollup, playoff_rollup, scoped_seasons, season_rollups
+from ..session import cut_lineage
+from ..sources.bucketed import PlayerTables, bucket_players, forget
 from ..sources.tables import read_table
 
 
@@ -77,6 +79,23 @@ def build_player_index_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.read.parquet(target)
 
 
+def index_from_buckets(spark: SparkSession, tables: PlayerTables, combine_results: DataFrame) -> DataFrame:
+    """The full player index from bucketed tables: careers, biographies and draft rows are joined without a shuffle."""
+    careers = spark.table(tables.careers).withColumnRenamed("gsis_id", "player_id")
+    combine = ix.combine_first_per_key(ix.scoped_combine(combine_results))
+    merged = ix.merge_sources(spark.table(tables.players), careers, spark.table(tables.draft), combine)
+    return ix.inclusion_filter(ix.project_with_helpers(merged))
+
+
+def index_from_buckets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bucket the player tables by id, build the index from them and return it as written."""
+    sources = [read_table(spark, base_dir, name) for name in ("players", "season_stats", "draft_picks")]
+    tables = bucket_players(*sources, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    index = cut_lineage(index_from_buckets(spark, tables, read_table(spark, base_dir, "combine_results")), "player_index")
+    forget(spark, tables)
+    return index
+
+
 def inclusion_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index players meeting any inclusion criterion (the full build's filter step)."""
     return player_index(spark, base_dir, "full")

@@ -10,9 +10,11 @@ from ..functions.positions import position_group
 from ..functions.sqltext import aggregate_sql, ident, select_sql
 from ..operators import overrides as ov
 from ..operators import scoring as sc
+from ..operators.index import build_player_index
 from ..operators.percentiles import Metric, cohort_percentiles, probe_percentiles
+from ..operators.rescoring import ScoredPopulation, rescore_population, score_population
 from ..schemas import PLAYER_INDEX, SCORES
-from ..session import cut_lineage
+from ..session import cut_lineage, new_run_dir
 from ..sources import curation
 from ..sources.tables import read_table
 from .index_jobs import player_index
@@ -107,12 +109,44 @@ def score_table(
 ) -> DataFrame:
     """The whole scoring step over an index: computed scores, overrides, unmatched curated entries."""
     population = sc.scoring_input(index, min_games, min_cohort, materialize=True)
+    return with_overrides(sc.weighted_scores(population, weights=weights), population, ents, historical)
+
+
+def with_overrides(computed: DataFrame, population: DataFrame, ents: DataFrame, historical: DataFrame) -> DataFrame:
+    """The score table of computed scores: overrides applied, curated entries without a player in `population` appended."""
     manual = cut_lineage(ov.manual_overrides(ents), "curated")
-    scored = ov.apply_overrides(sc.weighted_scores(population, weights=weights).drop("profile"), manual, ov.historical_lookup(historical))
+    scored = ov.apply_overrides(computed.drop("profile"), manual, ov.historical_lookup(historical))
     # Every row of the population is scored, so its ids tell which entries are unmatched.
     return scored.unionByName(ov.unmatched_overrides(manual, population)).select(*[f.name for f in SCORES.fields])
 
 
+def populations_around(
+    spark: SparkSession, base_dir: str, since: str, weights: dict[str, dict[str, float]] = POSITION_WEIGHTS
+) -> tuple[ScoredPopulation, ScoredPopulation]:
+    """Modern and historical players scored without the statistics delivered from `since` on, then brought up to date with these.
+
+    The second index is built only for players with such deliveries.
+    """
+    players, stats, draft, combine = (read_table(spark, base_dir, t) for t in ("players", "season_stats", "draft_picks", "combine_results"))
+    earlier = F.coalesce(F.col("loaded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    historical = historical_index_rows(spark, base_dir)
+    before = build_player_index(players, stats.where(earlier), draft, combine).unionByName(historical)
+    old = score_population(before, new_run_dir(spark, "scored"), weights)
+    delivered = cut_lineage(stats.where(~earlier).select("player_id").distinct(), "delivered_players")
+    theirs = players.join(delivered, players["gsis_id"] == delivered["player_id"], "left_semi")
+    after = build_player_index(theirs, stats.join(delivered, "player_id", "left_semi"), draft, combine).unionByName(historical)
+    return old, rescore_population(old, delivered, after, new_run_dir(spark, "scored"), weights)
+
+
+def rescore_deliveries_job(spark: SparkSession, base_dir: str, since: str = "2023-01-01 00:00:00 UTC") -> DataFrame:
+    """The score table after the deliveries from `since` on: only positions that these touch are ranked again."""
+    scored = populations_around(spark, base_dir, since)[1]
+    # Players of positions too small to be scored are no part of the score table.
+    ranked = scored.scores.select("player_id").distinct()
+    table = with_overrides(scored.scores, ranked, curated_entries(spark, base_dir), read_table(spark, base_dir, "historical_players"))
+    return cut_lineage(table, "scores")
+
+
 def score_players_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the built index and the historical players; write the score table and return it read back."""
     scores = score_table(
