@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerscore.session import cut_lineage
+
 #: Items per index; more items are searched in several indexes, one after the other.
 INDEX_ITEMS = 50_000
 #: Postings per block of the index.
@@ -213,8 +215,9 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
     from the share.
 
     Items without an id or words are ignored; of items with the same id each
-    counts, and the best match is returned. Indexes are sent to all tasks, each
-    of about INDEX_ITEMS items.
+    counts, and the best match is returned. Tasks hold one index of about
+    INDEX_ITEMS items at a time; with more items, the texts are written once for
+    each further index.
     """
     spark = docs.sparkSession
     items = items.filter("item_id IS NOT NULL").select(
@@ -222,13 +225,17 @@ def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: i
     )
     parts = -(-items.count() // INDEX_ITEMS)
     part_of = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts))
-    groups = [items.filter(part_of == part).distinct().collect() for part in range(parts)]
-    statistics = term_statistics((r.question.encode(), r.answer.encode()) for group in groups for r in group)
-    columns = []
-    for group in groups:
+    statistics = term_statistics((r.question.encode(), r.answer.encode()) for r in items.distinct().toLocalIterator())
+    docs = docs.withColumn(into, F.expr(f"CAST(array() AS array<{LEAK}>)"))
+    for part in range(parts):
+        group = items.filter(part_of == part).distinct().collect()
         index = ItemIndex([(i, r.question.encode(), r.answer.encode()) for i, r in enumerate(group)], share, shingle, statistics)
-        columns.append(_search(spark.sparkContext.broadcast((index, [r.item_id for r in group])))(F.col("text")))
-    return docs.withColumn(into, F.concat(*columns) if columns else F.expr(f"CAST(array() AS array<{LEAK}>)"))
+        shared = spark.sparkContext.broadcast((index, [r.item_id for r in group]))
+        docs = docs.withColumn(into, F.concat(into, _search(shared)(F.col("text"))))
+        if part < parts - 1:
+            docs = cut_lineage(docs, "searched_texts")
+            shared.unpersist()
+    return docs
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerscore.session import cut_lineage
+
 #: Rules per trie; longer lists are held by several tries, one after the other.
 TRIE_RULES = 1_000_000
 _URL = re.compile(r"(?s).*?://([^/?#]*)([^?#]*)")
@@ -99,16 +101,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     host and path of the winner, null if none fits; then the verdict is
     `default`. Rules with a null host, path or verdict are ignored. Columns of
     `pages` with the new names are replaced.
+
+    Tasks hold one trie of about TRIE_RULES rules at a time; with more rules,
+    the pages are written once for each further trie.
     """
     spark = pages.sparkSession
     whole = rules.select("host", "path", "verdict").dropna()
     parts = -(-whole.count() // TRIE_RULES)
     rows = pages.select(F.struct("*").alias("page"), url_parts(F.col(url_col)).alias("url")).select("page", "url.*")
-    found = [F.lit(None).cast("struct<length: int, host_length: int, rule: string, verdict: string>")] * 2
+    rows = rows.withColumn("found", F.lit(None).cast("struct<length: int, host_length: int, rule: string, verdict: string>"))
     for part in range(parts):
         mine = whole.filter(F.pmod(F.xxhash64("host", "path"), F.lit(parts)) == part).collect()
-        found.append(_matcher(spark.sparkContext.broadcast(RuleTrie([tuple(r) for r in mine])))(F.col("host"), F.col("path")))
-    rows = rows.withColumn("found", F.greatest(*found))
+        trie = spark.sparkContext.broadcast(RuleTrie([tuple(r) for r in mine]))
+        rows = rows.withColumn("found", F.greatest("found", _matcher(trie)(F.col("host"), F.col("path"))))
+        if part < parts - 1:
+            rows = cut_lineage(rows, "judged_urls")
+            trie.unpersist()
     new = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit(default))}
     kept = [F.col("page").getField(c).alias(c) for c in pages.columns if c not in new]
     return rows.select(*kept, *(c.alias(n) for n, c in new.items()))

@@ -82,7 +82,9 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1_000) -> DataFrame:
     rows = pages.select("page_id", "url", "html", digest.alias("digest"))
     last = rows.filter("digest IS NOT NULL").groupBy("digest").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
     copied = cut_lineage(last.filter("first < last").select("digest", "last"), "copied_payloads")
-    return rows.join(copied, "digest", "left").select(
+    # Short pages have no digest; keys of their own, which match nothing, keep them from meeting in one task.
+    spread = rows.withColumn("digest", F.coalesce("digest", F.concat(F.lit("short "), F.xxhash64("page_id", "url").cast("string"))))
+    return spread.join(copied, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") < F.col("last"), F.col("last")).alias("refers_to")
     )
 

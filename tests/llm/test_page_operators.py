@@ -65,6 +65,14 @@ def test_longest_rule_decides(spark, pages):
     assert {r.verdict for r in url_filter.judge_urls(pages, table.limit(0), "block").collect()} == {"block"}
 
 
+def test_verdicts_are_alike_with_one_trie_or_several(spark, pages, monkeypatch):
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "", "allow"), ("com", "", "block")]
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    once = url_filter.judge_urls(pages, table).collect()
+    monkeypatch.setattr(url_filter, "TRIE_RULES", 1)
+    assert sorted(url_filter.judge_urls(pages, table).collect(), key=repr) == sorted(once, key=repr)
+
+
 @pytest.mark.parametrize("n,most", [(0, 5), (1, 1), (5, 3), (1000, 50), (3000, 10**12)])
 def test_elias_fano_finds_what_a_sorted_array_finds(n, most):
     rng = np.random.default_rng(n)
