@@ -199,7 +199,8 @@ def _search(shared):
             found = ([] if not x.is_valid else index.leaks(x.as_buffer().to_pybytes()) for x in batch)
             yield pa.array([[dict(zip(names, (ids[i], *rest), strict=True)) for i, *rest in f] for f in found], kind)
 
-    return search
+    # Else Spark searches each text once to filter and once more for the result.
+    return search.asNondeterministic()
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, shingle: int = 5, into: str = "leaks") -> DataFrame:
