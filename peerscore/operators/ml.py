@@ -64,62 +64,94 @@ def _first_centers(points: np.ndarray, k: int, restarts: int) -> np.ndarray:
     return centers
 
 
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances (point, restart, cluster), summed feature by feature to stay small."""
+    far = np.zeros((len(x), *centers.shape[:2]))
+    for i in range(x.shape[1]):
+        far += (x[:, i, None, None] - centers[None, :, :, i]) ** 2
+    return far
+
+
+def _totals(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Per restart and cluster: how many points are nearest to its center, their squared distance and their sum."""
+    far = _distances(x, centers)
+    mine = (far.argmin(2)[:, :, None] == np.arange(centers.shape[1])).astype(float)
+    return np.concatenate([mine.sum(0)[..., None], (mine * far).sum(0)[..., None], np.tensordot(mine, x, (0, 0))], axis=2)
+
+
+def _moved(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The means of the clusters' points; a center without points stays."""
+    n = totals[..., :1]
+    return np.where(n > 0, totals[..., 2:] / np.maximum(n, 1), centers)
+
+
+def _still(centers: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    """Restarts of which no center moved."""
+    return np.isclose(moved, centers, rtol=0, atol=1e-9).all((1, 2))
+
+
+def _settled_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Centers moved until they stand still among `points`; restarts that end in the same clusters are kept once."""
+    while not _still(centers, moved := _moved(centers, _totals(points, centers))).all():
+        centers = moved
+    alike = [np.array(sorted(c.round(6).tolist())) for c in centers]
+    return centers[np.sort(np.unique(alike, axis=0, return_index=True)[1])]
+
+
 def archetype_clusters(
     features: DataFrame, group: str = "position_group", k: int = 4, restarts: int = 20, starts: int = 1_000, features_cols=ARCHETYPE_FEATURES
 ) -> DataFrame:
     """k-means clusters per group on standardized features: (gsis_id, group, cluster, trait).
 
-    All groups and restarts advance together, one aggregation per step, until
-    no center moves; each group keeps its cheapest restart. Starting centers
-    come from at most ``starts`` players per group, chosen by hash. A group with
+    All groups and restarts advance together, one aggregation over all players
+    per step, until no center moves; those that stand still drop out, and each
+    group keeps its cheapest restart. Starting centers are clusters of at most
+    ``starts`` players per group, chosen by hash, so few steps are left. A group with
     up to k distinct players has one cluster for each. ``trait`` names the
     cluster by what its center stands out in, whatever its number.
     """
     cols = [f"z_{c}" for c in features_cols]
-    standard = standardize_within(features, group, features_cols)
-    z = cut_lineage(standard.select("gsis_id", F.col(group).alias("_group"), F.array(*cols).alias("z")), "features")
+    standard = standardize_within(features, group, features_cols).select("gsis_id", F.col(group).alias("_group"), *cols)
+    # The table is small for its work: one file per core, each ordered so that a batch holds few groups.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    z = cut_lineage(standard.repartition(cores).sortWithinPartitions("_group"), "features")
     order = Window.partitionBy("_group").orderBy(F.xxhash64("gsis_id"), "gsis_id")
     some = z.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= starts).orderBy("_group", "_n").toPandas()
-    points = {g: np.stack(rows["z"]) for g, rows in some.groupby(some["_group"].fillna(""))}
-    centers = {g: _first_centers(p, k, restarts) for g, p in points.items()}
-    dims = len(cols)
-
-    def nearest(batch: pd.DataFrame, at: dict):
-        for g, rows in batch.groupby(batch["_group"].fillna("")):
-            x = np.stack(rows["z"])
-            far = ((x[:, None, None] - at[g][None]) ** 2).sum(3)
-            yield g, rows, x, far.argmin(2), far.min(2)
+    points = {g: rows[cols].to_numpy() for g, rows in some.groupby(some["_group"].fillna(""))}
+    centers = {g: _settled_centers(p, _first_centers(p, k, restarts)) for g, p in points.items()}
+    cost = {g: np.zeros(len(c)) for g, c in centers.items()}
+    moving = {g: np.arange(len(c)) for g, c in centers.items()}
+    kind = "g string, r int, c int, " + ", ".join(f"t{i} double" for i in range(len(cols) + 2))
 
-    while True:
-        now = centers
+    while moving:
+        now = {g: centers[g][r] for g, r in moving.items()}
 
         def sums(batches, now=now):
+            found = {}
             for batch in batches:
-                out = []
-                for g, _, x, cluster, cost in nearest(batch, now):
-                    for r in range(cluster.shape[1]):
-                        for c in np.unique(cluster[:, r]):
-                            mine = cluster[:, r] == c
-                            out.append((g, r, int(c), int(mine.sum()), float(cost[mine, r].sum()), *x[mine].sum(0).tolist()))
-                yield pd.DataFrame(out, columns=["g", "r", "c", "n", "cost", *(f"s{i}" for i in range(dims))])
-
-        kind = "g string, r int, c int, n long, cost double, " + ", ".join(f"s{i} double" for i in range(dims))
-        totals = z.mapInPandas(sums, kind).groupBy("g", "r", "c").agg(F.sum("n"), F.sum("cost"), *(F.sum(f"s{i}") for i in range(dims)))
-        centers, cost = {g: a.copy() for g, a in now.items()}, {g: np.zeros(restarts) for g in now}
-        for g, r, c, n, spent, *s in totals.collect():
-            centers[g][r, c] = np.array(s) / n
-            cost[g][r] += spent
-        if all(np.allclose(centers[g], now[g], rtol=0, atol=1e-9) for g in now):
-            break
+                for g, rows in batch.groupby(batch["_group"].fillna("")):
+                    found[g] = found.get(g, 0) + _totals(rows[cols].to_numpy(), now[g])
+            out = [(g, r, c, *t[r, c]) for g, t in found.items() for r, c in np.ndindex(t.shape[:2])]
+            yield pd.DataFrame(out, columns=["g", "r", "c", *(f"t{i}" for i in range(len(cols) + 2))])
+
+        rows = z.select("_group", *cols).where(F.coalesce("_group", F.lit("")).isin(list(now)))
+        totals = {g: np.zeros((*c.shape[:2], len(cols) + 2)) for g, c in now.items()}
+        for g, r, c, *t in rows.mapInPandas(sums, kind).groupBy("g", "r", "c").agg(*(F.sum(f"t{i}") for i in range(len(cols) + 2))).collect():
+            totals[g][r, c] = t
+        for g, r in list(moving.items()):
+            moved = _moved(now[g], totals[g])
+            centers[g][r], cost[g][r] = moved, totals[g][..., 1].sum(1)
+            moving[g] = r[~_still(now[g], moved)]
+            if not len(moving[g]):
+                del moving[g]
     best = {g: centers[g][[cost[g].argmin()]] for g in centers}
-    names = {g: [archetype_trait(dict(zip(features_cols, center, strict=True))) for center in best[g][0]] for g in best}
+    names = {g: np.array([archetype_trait(dict(zip(features_cols, center, strict=True))) for center in best[g][0]]) for g in best}
 
     def assign(batches):
         for batch in batches:
-            for g, rows, _, cluster, _ in nearest(batch, best):
-                yield pd.DataFrame(
-                    {"gsis_id": rows["gsis_id"], group: rows["_group"], "cluster": cluster[:, 0], "trait": [names[g][c] for c in cluster[:, 0]]}
-                )
+            for g, rows in batch.groupby(batch["_group"].fillna("")):
+                cluster = _distances(rows[cols].to_numpy(), best[g]).argmin(2)[:, 0]
+                yield pd.DataFrame({"gsis_id": rows["gsis_id"], group: rows["_group"], "cluster": cluster, "trait": names[g][cluster]})
 
     return z.mapInPandas(assign, f"gsis_id string, {group} string, cluster int, trait string")
 
