@@ -92,12 +92,13 @@ def min_games_filter(index: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 def cohort_size_gate(df: DataFrame, cohort: str, min_size: int = MIN_COHORT) -> DataFrame:
     """Drop rows without a cohort and every cohort with fewer than ``min_size`` rows.
 
-    The per-cohort count combines map-side; the tiny count table is joined back
-    (broadcast by adaptive execution at run time).
+    The per-cohort count combines map-side. The counts are written before they
+    are joined back, so Spark knows how few they are and leaves the rows where
+    they are; a join by shuffle would put each cohort into one task.
     """
     present = df.where(F.col(cohort).isNotNull())
     big = present.groupBy(cohort).count().where(F.col("count") >= min_size).select(cohort)
-    return present.join(big, cohort, "left_semi")
+    return present.join(cut_lineage(big, "large_cohorts"), cohort, "left_semi")
 
 
 def with_cohort(index: DataFrame, position_col: str = "primary_pos", cohort: str = "position") -> DataFrame:
