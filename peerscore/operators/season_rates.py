@@ -36,11 +36,12 @@ def season_rates(stats: DataFrame, players: DataFrame) -> DataFrame:
     return named.select("player_id", "season", "metric", "position", era, F.col("games").cast("bigint"), (F.col("amount") / F.col("games")).alias("rate"))
 
 
-def season_metrics(stats: DataFrame, players: DataFrame) -> DataFrame:
+def season_metrics(stats: DataFrame, players: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """`season_rates` with the share of peers that are strictly lower, in percent, and the z-score among peers.
 
     Peers are all rows of the same metric, position group and era, the row
-    itself included. z is null where all peers are equal.
+    itself included. z is null where all peers are equal. With `only`, a table
+    of player_id, just the rows of these players are returned.
     """
     rates = cut_lineage(season_rates(stats, players), "season_rates")
     counts = rates.groupBy(*PEERS, "rate").agg(F.count("*").alias("n"))
@@ -49,7 +50,8 @@ def season_metrics(stats: DataFrame, players: DataFrame) -> DataFrame:
     # A few rows per position group and decade.
     peers = rates.groupBy(*PEERS).agg(F.count("*").alias("peers"), F.avg("rate").alias("mean"), spread.alias("spread"))
     percentile = (100.0 * F.col("lower") / F.col("peers")).alias("percentile")
-    return rates.join(ranks, [*PEERS, "rate"]).join(peers, PEERS).select(
+    wanted = rates if only is None else rates.join(only, "player_id", "left_semi")
+    return wanted.join(ranks, [*PEERS, "rate"]).join(peers, PEERS).select(
         *rates.columns, percentile, ((F.col("rate") - F.col("mean")) / F.col("spread")).alias("z")
     )
 

@@ -143,10 +143,11 @@ def snapshot_run(spark: SparkSession, base_dir: str, root: str, day: dt.date, sc
     """
     sinks.refuse_committed(spark, root, day)
     players = build_selection_pool(spark, base_dir, new_run_dir(spark, "snapshots"), day)[0]
+    selected = players.select("player_id")
     tables = {
         "players": players,
-        "ratings": cut_lineage(build_ratings_job(spark, base_dir).join(players, "player_id", "left_semi"), "ratings"),
-        "context": cut_lineage(season_metrics_job(spark, base_dir).join(players, "player_id", "left_semi"), "context"),
+        "ratings": build_ratings_job(spark, base_dir, selected),
+        "context": cut_lineage(season_metrics_job(spark, base_dir, selected), "context"),
     }
     settings = [read_table(spark, base_dir, name) for name in ("position_quotas", "score_weights", "rating_recipes")]
     return sinks.commit_tables(tables, root, day, schema_version, sinks.config_hash(settings))
