@@ -95,7 +95,7 @@ def export_roster(spark: SparkSession, base_dir: str, root: str, day: dt.date) -
     """Select the all-time players and export them with their ratings, one wide row each: (exported rows, manifest)."""
     pool = build_selection_pool(spark, base_dir, root, day)[0].select("player_id", "full_name", "position", "legend_score")
     grades = read_table(spark, base_dir, "scout_ratings").join(pool, "player_id", "left_semi")
-    fallback = rating_fallback_job(spark, base_dir).join(pool, "player_id", "left_semi")
+    fallback = rating_fallback_job(spark, base_dir, pool.select("player_id"))
     ratings = rt.roster_ratings(rt.scout_rating_consensus(grades), fallback, RATED_ATTRIBUTES)
     return sinks.export_with_manifest(cut_lineage(pool.join(ratings, "player_id", "left"), "roster"), root, "roster", day)
 
