@@ -72,10 +72,9 @@ def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return far
 
 
-def _totals(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Per restart and cluster: how many points are nearest to its center, their squared distance and their sum."""
-    far = _distances(x, centers)
-    mine = (far.argmin(2)[:, :, None] == np.arange(centers.shape[1])).astype(float)
+def _totals(x: np.ndarray, far: np.ndarray, counted: np.ndarray | bool = True) -> np.ndarray:
+    """Per restart and cluster: how many `counted` points are nearest to its center, their squared distance and their sum."""
+    mine = ((far.argmin(2)[:, :, None] == np.arange(far.shape[2])) & counted).astype(float)
     return np.concatenate([mine.sum(0)[..., None], (mine * far).sum(0)[..., None], np.tensordot(mine, x, (0, 0))], axis=2)
 
 
@@ -92,21 +91,62 @@ def _still(centers: np.ndarray, moved: np.ndarray) -> np.ndarray:
 
 def _settled_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Centers moved until they stand still among `points`; restarts that end in the same clusters are kept once."""
-    while not _still(centers, moved := _moved(centers, _totals(points, centers))).all():
+    while not _still(centers, moved := _moved(centers, _totals(points, _distances(points, centers)))).all():
         centers = moved
     alike = [np.array(sorted(c.round(6).tolist())) for c in centers]
     return centers[np.sort(np.unique(alike, axis=0, return_index=True)[1])]
 
 
+def _margins(far: np.ndarray) -> np.ndarray:
+    """How much farther than its nearest center the next one is (point, restart)."""
+    if far.shape[2] == 1:
+        return np.full(far.shape[:2], np.inf)
+    two = np.sqrt(np.partition(far, 1, axis=2)[..., :2])
+    return two[..., 1] - two[..., 0]
+
+
+def _reach(points: np.ndarray, centers: np.ndarray, n: float, border: int) -> np.ndarray:
+    """Per restart, how far centers may move while about `border` of the group's `n` players can change cluster.
+
+    `points` are some of the players, too few to tell small shares: these are taken as proportional to the margin.
+    """
+    if n <= border:
+        return np.full(len(centers), np.inf)
+    share = max(border / n, 0.02)
+    return np.quantile(_margins(_distances(points, centers)), share, axis=0) * (border / n / share) / 2
+
+
+def _advance(start: np.ndarray, inner: np.ndarray, near: np.ndarray, reach: float) -> tuple[np.ndarray, float, float]:
+    """Move one restart's centers until they stand still or are farther than `reach` from `start`: (centers, cost, last step).
+
+    `inner` totals the points that stay in their cluster that long; `near` has all others.
+    """
+    centers = start
+    while True:
+        totals = inner + _totals(near, _distances(near, centers[None]))[0]
+        moved = _moved(centers, totals)
+        step = np.sqrt(((moved - centers) ** 2).sum(1)).max()
+        still = _still(centers[None], moved[None])[0]
+        if still or np.sqrt(((moved - start) ** 2).sum(1)).max() > reach:
+            # The inner points' distances were taken from where the centers started.
+            shift, n = start - centers, inner[:, :1]
+            return moved, totals[:, 1].sum() + (2 * shift * (inner[:, 2:] - n * start) + n * shift**2).sum(), 0.0 if still else step
+        centers = moved
+
+
 def archetype_clusters(
-    features: DataFrame, group: str = "position_group", k: int = 4, restarts: int = 20, starts: int = 1_000, features_cols=ARCHETYPE_FEATURES
+    features: DataFrame, group: str = "position_group", k: int = 4, restarts: int = 20, starts: int = 1_000, features_cols=ARCHETYPE_FEATURES,
+    border: int = 5_000,
 ) -> DataFrame:
     """k-means clusters per group on standardized features: (gsis_id, group, cluster, trait).
 
     All groups and restarts advance together, one aggregation over all players
     per step, until no center moves; those that stand still drop out, and each
     group keeps its cheapest restart. Starting centers are clusters of at most
-    ``starts`` players per group, chosen by hash, so few steps are left. A group with
+    ``starts`` players per group, chosen by hash, so few steps are left. Once centers
+    move little, only players between two of them can change cluster: a pass then
+    totals the others and returns these, about ``border`` per group and restart, and
+    many steps are made with them before the next pass. A group with
     up to k distinct players has one cluster for each. ``trait`` names the
     cluster by what its center stands out in, whatever its number.
     """
@@ -121,29 +161,42 @@ def archetype_clusters(
     centers = {g: _settled_centers(p, _first_centers(p, k, restarts)) for g, p in points.items()}
     cost = {g: np.zeros(len(c)) for g, c in centers.items()}
     moving = {g: np.arange(len(c)) for g, c in centers.items()}
-    kind = "g string, r int, c int, " + ", ".join(f"t{i} double" for i in range(len(cols) + 2))
+    reach = {g: np.zeros(len(c)) for g, c in centers.items()}
 
     while moving:
-        now = {g: centers[g][r] for g, r in moving.items()}
+        now = {g: (centers[g][r], reach[g][r]) for g, r in moving.items()}
 
         def sums(batches, now=now):
-            found = {}
+            inner, near = {}, {}
             for batch in batches:
                 for g, rows in batch.groupby(batch["_group"].fillna("")):
-                    found[g] = found.get(g, 0) + _totals(rows[cols].to_numpy(), now[g])
-            out = [(g, r, c, *t[r, c]) for g, t in found.items() for r, c in np.ndindex(t.shape[:2])]
-            yield pd.DataFrame(out, columns=["g", "r", "c", *(f"t{i}" for i in range(len(cols) + 2))])
+                    x, (at, far_off) = rows[cols].to_numpy(), now[g]
+                    far = _distances(x, at)
+                    open_ = np.zeros(far.shape[:2], bool)
+                    if (some_near := far_off > 0).any():
+                        open_[:, some_near] = _margins(far[:, some_near]) <= 2 * far_off[some_near]
+                    inner[g] = inner.get(g, 0) + _totals(x, far, ~open_[..., None])
+                    near.setdefault(g, []).append([x[o].tobytes() for o in open_.T])
+            out = [(g, r, t[r].tobytes(), b"".join(n[r] for n in near[g])) for g, t in inner.items() for r in range(len(t))]
+            yield pd.DataFrame(out, columns=["g", "r", "inner", "near"])
 
         rows = z.select("_group", *cols).where(F.coalesce("_group", F.lit("")).isin(list(now)))
-        totals = {g: np.zeros((*c.shape[:2], len(cols) + 2)) for g, c in now.items()}
-        for g, r, c, *t in rows.mapInPandas(sums, kind).groupBy("g", "r", "c").agg(*(F.sum(f"t{i}") for i in range(len(cols) + 2))).collect():
-            totals[g][r, c] = t
-        for g, r in list(moving.items()):
-            moved = _moved(now[g], totals[g])
-            centers[g][r], cost[g][r] = moved, totals[g][..., 1].sum(1)
-            moving[g] = r[~_still(now[g], moved)]
-            if not len(moving[g]):
+        inner = {g: np.zeros((*at.shape[:2], len(cols) + 2)) for g, (at, _) in now.items()}
+        near = {g: [b""] * len(at) for g, (at, _) in now.items()}
+        for g, r, total, found in rows.mapInPandas(sums, "g string, r int, inner binary, near binary").collect():
+            inner[g][r] += np.frombuffer(total).reshape(inner[g][r].shape)
+            near[g][r] += bytes(found)
+        for g, (at, far_off) in now.items():
+            n = inner[g][0, :, 0].sum() + len(near[g][0]) / 8 / len(cols)
+            steps = np.zeros(len(at))
+            for i, r in enumerate(moving[g]):
+                centers[g][r], cost[g][r], steps[i] = _advance(at[i], inner[g][i], np.frombuffer(near[g][i]).reshape(-1, len(cols)), far_off[i])
+            moving[g], steps = moving[g][steps > 0], steps[steps > 0]
+            if not len(steps):
                 del moving[g]
+                continue
+            next_reach = _reach(points[g], centers[g][moving[g]], n, border)
+            reach[g][moving[g]] = np.where(next_reach > 3 * steps, next_reach, 0)
     best = {g: centers[g][[cost[g].argmin()]] for g in centers}
     names = {g: np.array([archetype_trait(dict(zip(features_cols, center, strict=True))) for center in best[g][0]]) for g in best}
 
